@@ -9,7 +9,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,8 @@ from foldstack.models.boosting import Boosting, TreeModel, fit_trees, load_trees
 from foldstack.models.inputs import FeatureLayout
 from foldstack.operators.columns import titles, with_sql
 from foldstack.operators.splits import FOLDS, HOLDOUT_FOLD, stable_holdout
-from foldstack.sources.storage import exists, publishing, read_json, write_json
+from foldstack.sources.storage import exists, publishing, read_json, require_recorded
+from foldstack.sources.tables import table_of
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,13 @@ class FoldModels:
         as soon as it is fitted, and one that an earlier attempt saved there is not fitted again.
         """
         spark = table.sparkSession
-        if store and not exists(spark, f"{store}/layout.json"):
-            write_json(spark, f"{store}/layout.json", {"task": settings.task, "folds": folds} | asdict(layout))
+        if not layout.rows:
+            if table.isEmpty():
+                return cls(layout, {})
+            raise ValueError("There are rows to score but none to train on")
+        if store:
+            require_recorded(spark, f"{store}/layout.json", asdict(layout))
+            require_recorded(spark, f"{store}/settings.json", asdict(settings) | {"folds": folds})
 
         def fit_fold(fold: int) -> TreeModel:
             if store and exists(spark, f"{store}/fold_{fold}"):
@@ -57,10 +62,10 @@ class FoldModels:
     @classmethod
     def load(cls, spark: SparkSession, store: str) -> Self:
         """Load the models that :meth:`fit` saved."""
-        saved = read_json(spark, f"{store}/layout.json")
-        task, numbers = saved.pop("task"), range(1, saved.pop("folds") + 1)
-        models = map_concurrently(spark, lambda fold: load_trees(f"{store}/fold_{fold}", task), numbers)
-        return cls(FeatureLayout(**saved), dict(zip(numbers, models)))
+        settings = read_json(spark, f"{store}/settings.json")
+        numbers = range(1, settings["folds"] + 1)
+        models = map_concurrently(spark, lambda fold: load_trees(f"{store}/fold_{fold}", settings["task"]), numbers)
+        return cls(FeatureLayout(**read_json(spark, f"{store}/layout.json")), dict(zip(numbers, models)))
 
     def _with_each_prediction(self, table: DataFrame) -> DataFrame:
         for fold, model in self.models.items():
@@ -69,7 +74,7 @@ class FoldModels:
 
     def predict_folds(self, table: DataFrame) -> DataFrame:
         """Swap a training table's ``features`` for its ``prediction``: out-of-fold, or the holdout's mean."""
-        total = " + ".join(f"if(fold IN ({HOLDOUT_FOLD}, {fold}), fold_{fold}, 0D)" for fold in self.models)
+        total = " + ".join(f"if(fold IN ({HOLDOUT_FOLD}, {fold}), fold_{fold}, 0D)" for fold in self.models) or "0D"
         prediction = f"({total}) / if(fold = {HOLDOUT_FOLD}, {len(self.models)}, 1)"
         scored = with_sql(self._with_each_prediction(table), {"prediction": prediction})
         return scored.drop("features", *(f"fold_{fold}" for fold in self.models))
@@ -83,12 +88,8 @@ class FoldModels:
     def importances(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
         """Each ``feature``'s ``importance`` per ``fold``: the number of splits on it, 0 if unused."""
         counts = {fold: split_counts(model, self.layout.features) for fold, model in self.models.items()}
-        rows = [
-            {"feature": name, "fold": fold, "importance": splits[name]}
-            for fold, splits in counts.items()
-            for name in features
-        ]
-        return spark.createDataFrame(pa.Table.from_pylist(rows), "feature string, fold int, importance bigint")
+        rows = ((name, fold, splits[name]) for fold, splits in counts.items() for name in features)
+        return table_of(spark, rows, "feature string, fold int, importance bigint")
 
 
 def repeated_importances(
@@ -117,9 +118,5 @@ def repeated_importances(
 
     seeds = range(settings.seed, settings.seed + fits) if layout.features else ()
     splits = sum(map_concurrently(df.sparkSession, count_splits, seeds), Counter())
-    columns = {
-        "feature": titles(df, features),
-        "position": range(len(features)),
-        "importance": [splits[name] / fits for name in features],
-    }
-    return df.sparkSession.createDataFrame(pa.table(columns), "feature string, position int, importance double")
+    rows = zip(titles(df, features), range(len(features)), (splits[name] / fits for name in features))
+    return table_of(df.sparkSession, rows, "feature string, position int, importance double")

@@ -12,16 +12,17 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldstack.concurrency import run_concurrently
 from foldstack.functions.sqltext import aliased, inline_rows, literal, quote
 from foldstack.operators.cleaning import column_means
+from foldstack.operators.columns import with_sql
 from foldstack.operators.correlation import pair_moments
 from foldstack.operators.encoding import TooManyLevels, Vocabulary
 from foldstack.operators.splits import FOLDS, HOLDOUT_FOLD, SEED
+from foldstack.sources.tables import table_of
 
 # The most terms in one formula. The sums of products that are fetched grow with its square.
 MAX_TERMS = 1_024
@@ -90,23 +91,22 @@ def fit_linear_stack(df: DataFrame, predictors: Sequence[str], label: str) -> Co
     predictor is, and everywhere if there was no row to fit.
     """
     columns = [*predictors, label]
+    pairs = pair_moments(_complete(df, columns), columns).where("n > 0").collect()
+    if not pairs:
+        return F.lit(None).cast("double")
     products, means = np.zeros((len(columns), len(columns))), np.zeros(len(columns))
-    for pair in pair_moments(_complete(df, columns), columns).collect():
-        if not pair.n:
-            break
+    for pair in pairs:
         means[pair.a] = pair.mean_a
         products[pair.a, pair.b] = products[pair.b, pair.a] = 0 if pair.correlation is None else pair.products
-    else:
-        weights = _smallest_solution(products[:-1, :-1], products[:-1, -1])
-        terms = (f"{literal(w)} * ({quote(name)} - {literal(mean)})" for name, w, mean in zip(predictors, weights, means))
-        return F.expr(" + ".join([literal(means[-1]), *terms]))
-    return F.lit(None).cast("double")
+    weights = _smallest_solution(products[:-1, :-1], products[:-1, -1])
+    terms = (f"{literal(w)} * ({quote(name)} - {literal(mean)})" for name, w, mean in zip(predictors, weights, means))
+    return F.expr(" + ".join([literal(means[-1]), *terms]))
 
 
 def _sparse_terms(
     formula: Formula, vocabulary: Vocabulary, means: dict[str, float], numbers: int, categories: int
 ) -> tuple[dict[str, str], int]:
-    """A row's non-zero terms as SQL, and the number of all terms.
+    """The non-zero terms of a row whose categories hold their codes, as SQL, and the number of all terms.
 
     The terms are the intercept, the label, the centred numbers and the levels. Each category is given as the
     place of its one active level. A shorter formula is padded with terms that can't affect the fit.
@@ -116,8 +116,7 @@ def _sparse_terms(
     width = 2 + numbers
     for i in range(categories):
         name = formula.categories[i] if i < len(formula.categories) else None
-        code = f"if({quote(name)} IS NULL, NULL, {vocabulary.code_sql(name)})" if name else "1"
-        cells[f"level_{i}"] = f"{width - 1} + {code}"
+        cells[f"level_{i}"] = f"{width - 1} + {quote(name) if name else 1}"
         width += len(vocabulary.present(name)) if name else 1
     if width > MAX_TERMS:
         raise TooManyLevels(f"{formula} has {width} terms; at most {MAX_TERMS} are supported")
@@ -177,7 +176,8 @@ def cross_validate_linear(
     categories = max(len(formula.categories) for formula in formulas)
     cells, widths = zip(*(_sparse_terms(formula, vocabulary, means, numbers, categories) for formula in formulas))
     label_mean = literal(means.get(label, 0.0))
-    terms = df.select(
+    codes = {name: f"nvl2({quote(name)}, {vocabulary.code_sql(name)}, NULL)" for name in vocabulary.levels}
+    terms = with_sql(df, codes).select(
         *map(quote, [key, label, "fold"]),
         F.expr(f"{quote(label)} - {label_mean} AS centred_label"),
         inline_rows({"model": str(model)} | row for model, row in enumerate(cells)),
@@ -189,9 +189,9 @@ def cross_validate_linear(
         by_fold = {fold: _solve(own[own["fold"] != fold], width) for fold in range(1, folds + 1)}
         # The mean of linear predictions is the prediction of the mean weights.
         by_fold[HOLDOUT_FOLD] = np.mean(list(by_fold.values()), axis=0)
-        fitted += [{"model": model, "fold": fold, "weights": weights} for fold, weights in by_fold.items()]
+        fitted += [(model, fold, weights) for fold, weights in by_fold.items()]
     # One row per model and fold, each with at most MAX_TERMS weights.
-    weights = spark.createDataFrame(pa.Table.from_pylist(fitted), "model int, fold int, weights array<double>")
+    weights = table_of(spark, fitted, "model int, fold int, weights array<double>")
 
     parts = [label_mean, f"weights[{_INTERCEPT}]"]
     parts += [f"weights[{2 + i}] * number_{i}" for i in range(numbers)]

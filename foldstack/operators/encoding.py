@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from foldstack.functions.sqltext import literal, literals, quote
 from foldstack.operators.columns import column_tags, tag_columns, unique_names, with_sql
+from foldstack.operators.joins import broadcast_if_small
 from foldstack.operators.ordering import number_rows
 from foldstack.sources.storage import checkpoint, read_json, write_json, write_table
 
@@ -22,6 +23,8 @@ UNKNOWN_VALUE = "__unknown__"
 
 # The most levels, over all columns, that a vocabulary may hold. Each level becomes a column.
 MAX_LEVELS = 5_000
+# Up to this many levels, searching a constant array for a value's code beats a join.
+MAX_LISTED_CODES = 500
 
 
 class TooManyLevels(ValueError):
@@ -42,11 +45,11 @@ class Vocabulary:
     levels: Mapping[str, Sequence[str | None]]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> Self:
+    def fit(cls, df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> Self:
         """Find the levels of all the columns in one pass."""
-        found = category_values(df, columns).distinct().limit(MAX_LEVELS + 1).collect()
-        if len(found) > MAX_LEVELS:
-            raise TooManyLevels(f"{list(columns)} have over {MAX_LEVELS} levels; use CategoryCodes instead")
+        found = category_values(df, columns).distinct().limit(max_levels + 1).collect()
+        if len(found) > max_levels:
+            raise TooManyLevels(f"{list(columns)} have over {max_levels} levels; use CategoryCodes instead")
         found.sort(key=lambda row: (row.level is None, row.level or ""))
         return cls({name: [row.level for row in found if row.column_name == name] for name in columns})
 
@@ -102,7 +105,7 @@ class CategoryCodes:
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Self:
         """Number the values that occur in ``df``."""
         try:
-            vocabulary = Vocabulary.fit(df, columns)
+            vocabulary = Vocabulary.fit(df, columns, MAX_LISTED_CODES)
         except TooManyLevels:
             table = checkpoint(code_table(df, columns))
             largest = dict(table.groupBy("column_name").count().collect())
@@ -134,7 +137,7 @@ class CategoryCodes:
             return with_sql(df, {f"{name}_code": self.lookup.code_sql(name) for name in self.largest})
         for name in self.largest:
             codes = self.lookup.where(F.col("column_name") == name).selectExpr("level _level", "code _code")
-            joined = df.join(codes, F.expr(f"{quote(name)} <=> _level"), "left")
+            joined = df.join(broadcast_if_small(codes), F.expr(f"{quote(name)} <=> _level"), "left")
             df = with_sql(joined, {f"{name}_code": "int(coalesce(_code, 0))"}).drop("_level", "_code")
         return df
 

@@ -1,22 +1,25 @@
 """Combining tables: stacking them, restricting them to known keys and attaching features."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A table counts as small, and may be copied to every executor, up to these sizes.
-SMALL_ROWS = 500_000
-SMALL_BYTES = 64 * 2**20
+from foldstack.functions.sqltext import aliased, quote
+from foldstack.operators.columns import tag_columns
+from foldstack.sources.storage import checkpoint
 
+# A table is small, and fits one task or a broadcast, if its rows take at most this many bytes as JSON.
+SMALL_BYTES = 256 * 2**20
 
-def small_copy(df: DataFrame) -> DataFrame | None:
-    """An in-memory copy of ``df`` if it proves to be small, else ``None``."""
-    head = df.limit(SMALL_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_ROWS or head.nbytes > SMALL_BYTES:
-        return None
-    return df.sparkSession.createDataFrame(head, df.schema)
+
+def checkpoint_and_size(df: DataFrame) -> tuple[DataFrame, bool]:
+    """``df`` computed once into a checkpoint, and whether it has proved to be small."""
+    saved = checkpoint(df)
+    size = saved.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return saved, size <= SMALL_BYTES
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -25,8 +28,8 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     If it proves to be small it is broadcast, and the other side doesn't move at all. Otherwise the join
     shuffles, and adaptive execution splits its hot keys.
     """
-    copy = small_copy(df)
-    return df if copy is None else F.broadcast(copy)
+    saved, small = checkpoint_and_size(df)
+    return F.broadcast(saved) if small else saved.hint("merge")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -58,17 +61,39 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame | None, key: str) -> DataFra
 
     When the rows are to be grouped by the same key, group first: far fewer rows move, and none is hot.
     """
-    return df if keys is None else df.join(keys.select(F.col(key).alias("_key")), F.col(key) == F.col("_key"), "semi")
+    if keys is None:
+        return df
+    return df.join(keys.selectExpr(f"{quote(key)} AS _key"), F.expr(f"{quote(key)} = _key"), "semi")
+
+
+def _packed(df: DataFrame, key: str, prefix: str) -> tuple[DataFrame, dict[str, str]]:
+    """The table as its key and one array per data type, and the SQL text that gets each column back."""
+    members, unpacked = defaultdict(list), {}
+    for name, kind in df.dtypes:
+        if name != key:
+            members[kind].append(quote(name))
+            unpacked[name] = f"{prefix}_{list(members).index(kind)}[{len(members[kind]) - 1}]"
+    arrays = (f"array({', '.join(names)}) AS {prefix}_{i}" for i, names in enumerate(members.values()))
+    return df.selectExpr(quote(key), *arrays), unpacked
 
 
 def attach_features(base: DataFrame, blocks: Mapping[str, DataFrame], key: str) -> DataFrame:
     """Left-join blocks that have one row per key. Keys without a row get nulls, in counts too.
 
-    A block's column whose name is already in use gets the block's name as a suffix.
+    A block's column whose name is already in use gets the block's name as a suffix. Blocks grow with the
+    base, so none is broadcast; all joins share one partitioning. Each join copies every column that it
+    passes on, so the columns travel packed in arrays and are unpacked once at the end.
     """
-    used = {name.lower() for name in base.columns} - {key.lower()}
-    for suffix, block in blocks.items():
-        names = [f"{name}_{suffix}" if name.lower() in used else name for name in block.columns]
-        used.update(name.lower() for name in names if name != key)
-        base = base.join(block if names == block.columns else block.toDF(*names), key, "left")
-    return base
+    joined, unpacked = _packed(base, key, "_base")
+    columns = {name: unpacked.get(name, quote(key)) for name in base.columns}
+    tags = {field.name: field.metadata for field in base.schema if field.metadata}
+    for number, (suffix, block) in enumerate(blocks.items()):
+        packed, unpacked = _packed(block, key, f"_block_{number}")
+        joined = joined.join(packed.hint("merge"), key, "left")
+        used = {name.lower() for name in columns}
+        for name, text in unpacked.items():
+            final = f"{name}_{suffix}" if name.lower() in used else name
+            if final in columns:
+                raise ValueError(f"Block {suffix!r} would repeat the column {final!r}")
+            columns[final], tags[final] = text, block.schema[name].metadata
+    return tag_columns(joined.select(*aliased(columns)), tags)

@@ -39,18 +39,17 @@ def estimate_key_cardinality(tables: Mapping[str, DataFrame], keys: Sequence[str
 
     HyperLogLog sketches with ``2 ** precision`` registers are merged; the default errs by about 0.8%.
     """
-    sketches = union_all(
-        table.selectExpr(f"{literal(name)} AS source", f"{literal(key)} AS key_column", f"{quote(key)} AS key")
-        for name, table in tables.items()
-        for key in keys
-        if key in table.columns
-    )
-    pairs = [(name, key) for name, table in tables.items() for key in keys if key in table.columns]
-    every_pair = sketches.sparkSession.sql(
-        "VALUES " + ", ".join(f"({literal(name)}, {literal(key)})" for name, key in pairs)
-    ).toDF("source", "key_column")
-    per_table = union_all([sketches, every_pair]).groupBy("source", "key_column")
-    per_table = per_table.agg(F.count("key").alias("key_rows"), F.hll_sketch_agg("key", precision).alias("sketch"))
+
+    def sketch(name: str) -> DataFrame:
+        per_key = (
+            f"""struct({literal(name)} AS source, {literal(key)} AS key_column, count({quote(key)}) AS key_rows,
+            hll_sketch_agg({quote(key)}, {precision}) AS sketch)"""
+            for key in keys
+            if key in tables[name].columns
+        )
+        return tables[name].selectExpr(f"array({', '.join(per_key)}) AS sketches").selectExpr("inline(sketches)")
+
+    per_table = union_all(sketch(name) for name, table in tables.items() if set(keys) & set(table.columns))
     both = per_table.withColumn("table_name", F.explode(F.array("source", F.lit(ALL_TABLES))))
     return both.groupBy("table_name", "key_column").agg(
         F.sum("key_rows").alias("key_rows"),

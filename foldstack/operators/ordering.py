@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 from foldstack.functions.sqltext import aliased, quote
 from foldstack.functions.values import finite_sql
 from foldstack.operators.columns import project, with_sql
-from foldstack.operators.joins import broadcast_if_small, small_copy
+from foldstack.operators.joins import broadcast_if_small, checkpoint_and_size
 from foldstack.sources.storage import checkpoint
 
 BUCKET = "_bucket"
 ROWS = {"rows": "1"}
 
+# A quantile sketch grows with the number of edges, and one task merges the sketches of all the others.
+# Beyond this many buckets, edges that needn't be precise are taken from a sample instead.
+_SKETCHED_BUCKETS = 1_024
+_SAMPLE_PER_BUCKET = 100
+
 
 def bucket_count(spark: SparkSession) -> int:
     """Enough buckets to spread evenly over the session's shuffle partitions."""
@@ -61,14 +66,27 @@ def position_in_group(order: Sequence[Column | str], by: Sequence[str] = ()) ->
     return F.col("rows_earlier") + within_bucket - 1
 
 
+def _edges(values: DataFrame, precise_buckets: int | None) -> list[float]:
+    """Quantiles of ``_value``: for that many buckets with a guaranteed size, or else enough to share the work."""
+    buckets = precise_buckets or bucket_count(values.sparkSession)
+    if not precise_buckets and buckets > _SKETCHED_BUCKETS:
+        values = values.sample(min(1.0, _SAMPLE_PER_BUCKET * buckets / max(1, values.count())), seed=0)
+    shares = ", ".join(f"{step / buckets!r}D" for step in range(1, buckets))
+    return values.selectExpr(f"percentile_approx(_value, array({shares}), {8 * buckets})").first()[0] or [0.0]
+
+
 def _value_buckets(
-    df: DataFrame, value: str, by: Sequence[str], weights: Mapping[str, str], descending: bool, buckets: int
+    df: DataFrame,
+    value: str,
+    by: Sequence[str],
+    weights: Mapping[str, str] = ROWS,
+    descending: bool = False,
+    precise_buckets: int | None = None,
 ) -> DataFrame:
     """Bucket rows by value. Each edge gets a bucket to itself, and so does every frequent value."""
     # Adding to zero turns -0.0 into 0.0, which the bucket search would otherwise tell apart.
     keyed = with_sql(df, {"_value": f"0D {'-' if descending else '+'} {finite_sql(value)}"})
-    shares = ", ".join(f"{step / buckets!r}D" for step in range(1, buckets))
-    edges = keyed.selectExpr(f"percentile_approx(_value, array({shares}), {8 * buckets})").first()[0] or [0.0]
+    edges = _edges(keyed.select("_value").where("_value IS NOT NULL"), precise_buckets)
     splits = sorted({-math.inf, math.inf, *edges, *(math.nextafter(edge, math.inf) for edge in edges)})
     bucketed = Bucketizer(splits=splits, inputCol="_value", outputCol=BUCKET).transform(keyed)
     bucketed = with_sql(bucketed, {BUCKET: f"int({BUCKET})"})
@@ -104,7 +122,7 @@ def running_totals(
     ``<weight>_tied`` (rows with its value, itself included) and ``<weight>_total``. Rows whose value is
     missing count for nothing and get nulls.
     """
-    bucketed = _value_buckets(df, value, by, weights, descending, bucket_count(df.sparkSession))
+    bucketed = _value_buckets(df, value, by, weights, descending)
     added = [f"{name}_{part}" for name in weights for part in ("before", "tied", "total")]
     return project(_totals_by_value(bucketed, by, weights), [*df.columns, *added])
 
@@ -122,7 +140,7 @@ def approximate_ranks(df: DataFrame, value: str, error: float, by: Sequence[str]
     """
     if not 0 < error < 1:
         raise ValueError(f"error must lie between 0 and 1, not {error}")
-    bucketed = _value_buckets(df, value, by, ROWS, False, math.ceil(1 / error))
+    bucketed = _value_buckets(df, value, by, precise_buckets=math.ceil(1 / error))
     return bucketed.selectExpr(*map(quote, df.columns), "rows_earlier + (rows_inside + 1) / 2 AS rank")
 
 
@@ -136,8 +154,7 @@ def group_medians(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     def holds_middle(before: str, size: str) -> str:
         return f"{before} <= rows_total div 2 AND {before} + {size} > (rows_total - 1) div 2"
 
-    rows = project(df, [*by, value])
-    bucketed = _value_buckets(rows, value, by, ROWS, False, bucket_count(df.sparkSession))
+    bucketed = _value_buckets(project(df, [*by, value]), value, by)
     near = _totals_by_value(bucketed.where(holds_middle("rows_earlier", "rows_inside")), by, ROWS)
     middle = near.where(holds_middle("rows_before", "rows_tied"))
     return middle.groupBy(*map(quote, by)).agg(F.expr("min(_value) / 2 + max(_value) / 2 AS median"))
@@ -147,10 +164,10 @@ def number_rows(
     df: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = (), start: int = 1
 ) -> DataFrame:
     """Number the rows of each group in any order, text included. A large table is numbered by ranges."""
-    small = small_copy(df)
-    if small is not None:
+    df, small = checkpoint_and_size(df)
+    if small:
         place = F.row_number().over(Window.partitionBy(*map(quote, by)).orderBy(*order))
-        return small.withColumn(name, place.cast("bigint") + (start - 1))
+        return df.withColumn(name, place.cast("bigint") + (start - 1))
     # Range boundaries are sampled anew on each evaluation, so they are pinned before being used twice.
     ranged = checkpoint(df.repartitionByRange(*map(quote, by), *order).withColumn(BUCKET, F.spark_partition_id()))
     numbered = with_bucket_totals(ranged, by).withColumn(name, position_in_group(order, by) + start)

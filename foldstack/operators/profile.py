@@ -3,13 +3,14 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldstack.functions.sqltext import aliased, inline_rows, literal, literals, quote
 from foldstack.operators.columns import numeric_columns, text_columns, titles
 from foldstack.operators.encoding import category_values
 from foldstack.operators.joins import union_all
+from foldstack.operators.ordering import number_rows, sort_order
 
 # Beyond this many bandwidths a Gaussian kernel is exactly 0 in double precision.
 _KERNEL_REACH = 39
@@ -65,6 +66,24 @@ def category_counts(df: DataFrame) -> DataFrame:
     return values.groupBy("column_name", F.col("level").alias("value")).count()
 
 
+def value_counts(df: DataFrame, column: str, *extra: Column) -> DataFrame:
+    """The ``count`` of each value, null included, beside any ``extra`` aggregates; ``place`` 1 is the commonest."""
+    counts = df.groupBy(quote(column)).agg(F.count("*").alias("count"), *extra)
+    return number_rows(counts, sort_order(["count", column], descending=["count"]), "place")
+
+
+def table_summary(df: DataFrame) -> DataFrame:
+    """One row with the table's size, its numbers of columns by kind, and its ``missing_cells``."""
+    filled = " + ".join(f"count({quote(name)})" for name in df.columns)
+    return df.selectExpr(
+        "count(1) AS row_count",
+        f"{len(df.columns)} AS column_count",
+        f"{len(numeric_columns(df))} AS numeric_columns",
+        f"{len(text_columns(df))} AS text_columns",
+        f"count(1) * {len(df.columns)} - ({filled}) AS missing_cells",
+    )
+
+
 def _varies(name: str, beside: str) -> str:
     """Rounding can leave a constant column a tiny variance, so its extremes are compared instead."""
     shared = f"if({quote(beside)} IS NULL, NULL, {quote(name)})"

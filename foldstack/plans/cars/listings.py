@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldstack.functions.sqltext import quote
 from foldstack.operators.cleaning import null_missing
+from foldstack.operators.columns import rename_columns
+from foldstack.sources.csv_files import number_file_rows, read_csv_typed
 from foldstack.sources.tables import read_table
 
 CAR, PRICE = "car_id", "price"
@@ -41,9 +44,16 @@ ATTRIBUTES = {
 }
 
 
+def read_car_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read listings from CSV with hyphens in the headings and ``?`` for gaps. The id is the row's number."""
+    schema = ", ".join(f"{quote(name.replace('_', '-'))} {kind}" for name, kind in ATTRIBUTES.items())
+    numbered = number_file_rows(read_csv_typed(spark, path, schema, missing="?"), CAR, per_file=False)
+    return rename_columns(numbered.drop("file_name"), lambda name: name.replace("-", "_"))
+
+
 def read_raw_cars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings as they are stored."""
-    return read_table(spark, data_dir, "cars")
+    """The listings as they are stored, in Parquet or in CSV."""
+    return read_table(spark, data_dir, "cars", read_car_csv)
 
 
 def read_cars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ import random
 from collections.abc import Sequence
 from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from foldstack.operators.splits import HOLDOUT_FOLD, SEED, assign_folds, exact_h
 from foldstack.plans.cars.listings import CAR, PRICE, read_priced_cars
 from foldstack.plans.cars.preparation import HOLDOUT, PRICE_FORMULA
 from foldstack.sources.storage import checkpoint, output_folder, write_table
+from foldstack.sources.tables import table_of
 
 POOL_SIZE = 15
 ENCODINGS = ("native", "binary")
@@ -171,7 +171,9 @@ def car_price_stacking(
     """
     folder = output_folder(spark, output_dir, "car-prices")
     cars = with_shared_folds(read_priced_cars(spark, data_dir))
-    trees, ols = run_concurrently(spark, lambda: bagged_pool(cars, models, settings), lambda: subspace_pool(cars, models))
+    trees, ols = run_concurrently(
+        spark, lambda: bagged_pool(cars, models, settings), lambda: subspace_pool(cars, models)
+    )
     predictions = write_table(union_tagged({"trees": trees, "ols": ols}, "pool"), f"{folder}/predictions")
 
     out_of_fold = with_pooled_fold(predictions.where(f"fold <> {HOLDOUT_FOLD}"))
@@ -192,13 +194,12 @@ def car_early_stopping_curve(
     _, table = _tree_inputs(cars, CategoryCodes.fit(cars, text_columns(cars)), "native")
     train, valid = table.where(f"fold <> {HOLDOUT_FOLD}"), table.where(f"fold = {HOLDOUT_FOLD}")
     model, errors = grow_until_stalled(train, valid, replace(settings, metric="rmse"))
-    curve = {
-        "round_no": range(1, len(errors) + 1),
-        "train_rmse": errors_by_length(model, train, "rmse")[: len(errors)],
-        "valid_rmse": errors,
-    }
-    rows = spark.createDataFrame(pa.table(curve), "round_no int, train_rmse double, valid_rmse double")
-    return rows.selectExpr("*", f"round_no = {errors.index(min(errors)) + 1} AS is_best", f"{settings.trees} AS budget")
+    best = errors.index(min(errors))
+    rows = (
+        (place + 1, *pair, place == best, settings.trees)
+        for place, pair in enumerate(zip(errors_by_length(model, train, "rmse"), errors))
+    )
+    return table_of(spark, rows, "round_no int, train_rmse double, valid_rmse double, is_best boolean, budget int")
 
 
 def price_importance_summary(

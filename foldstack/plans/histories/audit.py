@@ -1,15 +1,21 @@
-"""Checks of the keys that tie the credit tables together, to run before features are built."""
+"""Checks of the credit tables and of the keys that tie them together, to run before features are built."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldstack.operators.joins import union_all
+from foldstack.functions.sqltext import aliased
+from foldstack.functions.values import MISSING_TOKENS
+from foldstack.operators.cleaning import null_missing
+from foldstack.operators.joins import union_all, union_tagged
 from foldstack.operators.keys import audit_key, estimate_key_cardinality
+from foldstack.operators.profile import table_summary
 from foldstack.plans.credit_tables import (
     APPLICATION_TABLES,
     CLIENT,
     CREDIT_TABLES,
     LOAN,
     OUTSIDE_CREDIT,
+    SPLIT,
+    SPLITS,
     read_credit_tables,
 )
 
@@ -21,6 +27,20 @@ def _read(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return dict(zip(CREDIT_TABLES, read_credit_tables(spark, data_dir, CREDIT_TABLES)))
 
 
+def credit_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the shape of every credit table and the number of its cells that are missing."""
+    tables = _read(spark, data_dir)
+    summaries = {name: table_summary(null_missing(table, MISSING_TOKENS)) for name, table in tables.items()}
+    return union_tagged(summaries, "table_name")
+
+
+def known_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each applicant once with the tables that they are in. One in both would leak into the test set."""
+    applications = union_tagged(dict(zip(SPLITS, read_credit_tables(spark, data_dir, APPLICATION_TABLES))), SPLIT)
+    sides = {f"in_{split}": f"bool_or({SPLIT} = '{split}')" for split in SPLITS}
+    return applications.groupBy(CLIENT).agg(*aliased(sides))
+
+
 def credit_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the size, null keys, skew and dangling keys of every credit table."""
     tables = _read(spark, data_dir)

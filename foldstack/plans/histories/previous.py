@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from foldstack.functions.arithmetic import ratio
 from foldstack.functions.sqltext import aliased, inline_rows
 from foldstack.functions.values import MISSING_TOKENS, boolean_token, differs_from
-from foldstack.operators.cleaning import null_missing
+from foldstack.operators.cleaning import fill_missing, null_missing
 from foldstack.operators.columns import text_columns
 from foldstack.operators.encoding import MISSING_LEVEL, Vocabulary, one_hot
 from foldstack.operators.joins import restrict_to_keys
-from foldstack.operators.ordering import number_rows
+from foldstack.operators.profile import value_counts
 from foldstack.operators.rollup import Rollup, features_as_rows, roll_up, shares_as_rows
 from foldstack.plans.credit_tables import CLIENT, NO_DAY, read_with_clients
 from foldstack.sources.storage import output_folder, write_table
@@ -85,11 +85,9 @@ def clean_previous_applications(spark: SparkSession, data_dir: str, output_dir:
 def previous_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cleaned earlier applications and their clients by outcome, the most frequent first."""
     rows = clean_previous(*read_with_clients(spark, data_dir, "previous_application"))
-    counts = rows.groupBy(F.coalesce(STATUS, F.lit(MISSING_LEVEL)).alias("status")).agg(
-        F.count("*").alias("applications"), F.count_distinct(CLIENT).alias("client_count")
-    )
-    numbered = number_rows(counts, [F.desc("applications"), "status"], "place")
-    return numbered.withColumn("place", F.col("place").cast("int"))
+    clients = F.count_distinct(CLIENT).alias("client_count")
+    counts = value_counts(fill_missing(rows, {STATUS: MISSING_LEVEL}), STATUS, clients)
+    return counts.selectExpr(f"{STATUS} AS status", "count AS applications", "client_count", "int(place) AS place")
 
 
 def previous_features(spark: SparkSession, data_dir: str) -> DataFrame:

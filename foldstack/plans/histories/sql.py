@@ -226,6 +226,22 @@ FROM (
 LEFT JOIN ({CLEAN_PREVIOUS_APPLICATIONS}) USING (sk_id_prev)
 """
 
+LOAN_TERMINATION_COUNTS = f"""
+SELECT *, row_number() OVER (ORDER BY count DESC, days_termination) AS place
+FROM (
+    SELECT coalesce(days_termination, 0) AS days_termination, count(*) AS count
+    FROM ({LOAN_PAYMENT_TOTALS})
+    GROUP BY 1)
+"""
+
+RUNNING_LOANS = f"""
+SELECT sk_id_prev, sk_id_curr, name_contract_type, COLUMNS('^amt_'), cnt_payment, days_decision,
+    days_first_drawing, days_first_due, days_last_due_1st_version, days_last_due
+FROM ({CLEAN_PREVIOUS_APPLICATIONS})
+WHERE name_contract_status = 'Approved' AND days_termination IS NULL
+    AND name_contract_type IS DISTINCT FROM 'Revolving loans'
+"""
+
 OPEN_LOAN_PROGRESS = f"""
 WITH per_loan AS (
     SELECT sk_id_prev, {_statistics("instal_prev", "dpd dbd payment_perc payment_diff", "max mean sum min std")},
@@ -238,9 +254,7 @@ SELECT sk_id_prev, sk_id_curr, per_loan.* EXCLUDE (sk_id_prev), amt_credit, cnt_
     instal_prev_amt_payment_sum / nullif(amt_credit, 0) AS ratio_due_prev,
     instal_prev_num_instalment_number_max / nullif(cnt_payment, 0) AS ratio_num_inst,
     cnt_payment - instal_prev_num_instalment_number_max AS diff_num_inst
-FROM per_loan JOIN ({CLEAN_PREVIOUS_APPLICATIONS}) USING (sk_id_prev)
-WHERE name_contract_status = 'Approved' AND days_termination IS NULL
-    AND name_contract_type IS DISTINCT FROM 'Revolving loans'
+FROM per_loan JOIN ({RUNNING_LOANS}) USING (sk_id_prev)
 """
 
 OPEN_LOAN_FEATURES = f"""
@@ -267,3 +281,22 @@ CREDIT_KEY_AUDIT = " UNION ALL ".join(
     for key, home, tables in _KEYS
     for table in tables.split()
 )
+
+CREDIT_TABLE_SUMMARY = " UNION ALL ".join(
+    f"""
+    SELECT table_name, (SELECT count(*) FROM {table}) AS row_count, count(*)::INT AS column_count,
+        (count(*) FILTER (data_type <> 'VARCHAR'))::INT AS numeric_columns,
+        (count(*) FILTER (data_type = 'VARCHAR'))::INT AS text_columns,
+        (SELECT list_sum([*COLUMNS(*)]) FROM (SELECT count(*) - count(COLUMNS(*)) FROM {cleaned(table)}))::BIGINT
+            AS missing_cells
+    FROM information_schema.columns
+    WHERE table_name = '{table}'
+    GROUP BY table_name"""
+    for table in f"application_train application_test bureau bureau_balance {_LOAN_TABLES}".split()
+)
+
+CLIENT_SIDES = f"""
+SELECT sk_id_curr, sk_id_curr IN (SELECT sk_id_curr FROM application_train) AS in_train,
+    sk_id_curr IN (SELECT sk_id_curr FROM application_test) AS in_test
+FROM {KNOWN_CLIENTS}
+"""

@@ -21,7 +21,7 @@ FILE, PREDICTION = "file_name", "prediction"
 OUT_OF_FOLD_MARK, SUBMISSION_MARK = "train_5x", "submission_5x"
 
 # Its groups are the run of an out-of-fold output or of a submission, the score's digits, and the minute.
-_REGULAR_NAME = r"(?s)\A(?:train_(.+)-oof|submission_(.+))_([0-9])([0-9]*)_((?!0000)[0-9]{4}(?:-[0-9]{2}){4})\.csv\.gz\z"
+_REGULAR_NAME = r"(?s)\A(?:train_(.+)-oof|submission_(.+))_(\d)(\d*)_((?!0000)\d{4}(?:-\d\d){4})\.csv\.gz\z"
 
 
 def read_runs(spark: SparkSession, data_dir: str, containing: str = "") -> DataFrame:

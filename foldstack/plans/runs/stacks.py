@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from foldstack.plans.credit_tables import CLIENT, LABEL
 from foldstack.plans.runs.blends import rank_columns
 from foldstack.plans.runs.catalog import FILE, OUT_OF_FOLD_MARK, PREDICTION, SUBMISSION_MARK, read_runs
 from foldstack.sources.storage import checkpoint
+from foldstack.sources.tables import table_of
 
 # The rank that stands in where a run didn't score a client.
 NEUTRAL_RANK = 0.5
@@ -81,10 +81,9 @@ def logistic_stack_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame
     runs = read_runs(spark, data_dir, OUT_OF_FOLD_MARK)
     files = model_names(runs, FILE)
     fits = fit_penalty_path(_training_ranks(runs, files), _ranks(len(files)), LABEL) if files else []
-    rows = [
-        {"c_no": number, "term": term, "c": fit.c, "weight": weight, "objective": fit.objective}
+    rows = (
+        (number, term, fit.c, weight, fit.objective)
         for number, fit in enumerate(fits)
         for term, weight in zip(["intercept", *files], [fit.intercept, *fit.weights])
-    ]
-    schema = "c_no int, term string, c double, weight double, objective double"
-    return spark.createDataFrame(pa.Table.from_pylist(rows) if rows else [], schema)
+    )
+    return table_of(spark, rows, "c_no int, term string, c double, weight double, objective double")

@@ -4,10 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that the jobs also give a session which they didn't build, unless its owner has chosen otherwise.
+RUNTIME_DEFAULTS = {
+    # Wide tables make generated methods that the JVM refuses to compile above this size, and interprets
+    # about six times more slowly. With the limit, Spark splits the work over small methods instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+SETTINGS = RUNTIME_DEFAULTS | {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One pass over the feature matrix generates more classes than the default of 100 can keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression slows down the building of wide plans.
@@ -21,3 +30,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("foldstack").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def apply_runtime_defaults(spark: SparkSession) -> None:
+    """Set those of the ``RUNTIME_DEFAULTS`` that are still unset. None of them changes any result."""
+    for key, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

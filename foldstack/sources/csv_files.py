@@ -5,14 +5,21 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from foldstack.functions.csv_fields import matches_sql
 from foldstack.functions.sqltext import aliased, quote
 from foldstack.functions.values import MISSING_TOKENS
 from foldstack.operators.cleaning import null_missing, parse_boolean_tokens, parse_dates
 from foldstack.operators.columns import columns_except, with_sql
+from foldstack.operators.ordering import BUCKET, with_bucket_totals
+from foldstack.sources.storage import checkpoint
 
 # Spark's writer trims text unless told not to.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# The spellings of numbers that inference accepts.
+_INTEGER = " *[-+]?[0-9]+ *"
+_NUMBER = "(?i) *[-+]?(?:(?:[0-9]++[.]?[0-9]*|[.][0-9]+)(?:e[-+]?[0-9]+)?|inf|infinity|nan) *"
+
 
 def write_gzip_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a folder of compressed parts, one or more per task, each with the header."""
@@ -29,14 +36,30 @@ def read_csv_encoded(spark: SparkSession, path: str, encoding: str) -> DataFrame
     return spark.read.options(**DIALECT).csv(path, encoding=encoding, multiLine=True)
 
 
+def number_file_rows(scan: DataFrame, name: str, per_file: bool) -> DataFrame:
+    """Put ``file_name`` and a row number from 1 in front of a file scan's columns, without sorting the rows.
+
+    A large file is read in blocks by many tasks. Each counts its own rows and adds those of earlier blocks:
+    of the same file, or without ``per_file`` of all files in the order of their paths.
+    """
+    marked = scan.selectExpr(
+        "*",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        f"struct(_metadata.file_path, _metadata.file_block_start) AS {BUCKET}",
+        "monotonically_increasing_id() AS _counter",
+    )
+    by = ["file_name"] if per_file else []
+    blocks = with_bucket_totals(checkpoint(marked), by, extra={"_first": "min(_counter)"})
+    number = f"rows_earlier + _counter - _first + 1 AS {quote(name)}"
+    return blocks.selectExpr("file_name", number, *map(quote, scan.columns))
+
+
 def infer_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cast each text column to bigint or else double if all its values fit. An empty one is double."""
     verdicts = {
         name: f"""CASE WHEN count({text}) = 0 THEN 'double'
-            WHEN count(try_cast(if({text} RLIKE '^ *[-+]?[0-9]+ *$', {text}, NULL) AS bigint)) = count({text})
-            THEN 'bigint'
-            WHEN bool_and({text} RLIKE '(?i)^ *[-+]?(([0-9]+[.]?[0-9]*|[.][0-9]+)(e[-+]?[0-9]+)?|inf(inity)?|nan) *$')
-            THEN 'double' END"""
+            WHEN count(try_cast(if({matches_sql(text, _INTEGER)}, {text}, NULL) AS bigint)) = count({text})
+            THEN 'bigint' WHEN bool_and({matches_sql(text, _NUMBER)}) THEN 'double' END"""
         for name, text in zip(columns, map(quote, columns))
     }
     if not verdicts:

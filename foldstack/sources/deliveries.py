@@ -15,7 +15,6 @@ from foldstack.functions.csv_fields import present_sql, split_fields, typed_sql
 from foldstack.functions.sqltext import aliased, literal, quote
 from foldstack.operators.columns import with_sql
 from foldstack.operators.joins import broadcast_if_small, union_all
-from foldstack.operators.ordering import BUCKET, with_bucket_totals
 from foldstack.sources.storage import checkpoint, exists
 
 LINE_KEY = ["file_name", "line_no"]
@@ -33,18 +32,8 @@ class Field:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the text files in a folder, numbered within each file without sorting them.
-
-    A large file is read in blocks by many tasks. Each counts its own lines and adds those of earlier blocks.
-    """
-    lines = spark.read.text(folder).selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        f"_metadata.file_block_start AS {BUCKET}",
-        "monotonically_increasing_id() AS _counter",
-        "value AS line_text",
-    )
-    blocks = with_bucket_totals(checkpoint(lines), ["file_name"], extra={"_first": "min(_counter)"})
-    return blocks.selectExpr("file_name", "rows_earlier + _counter - _first + 1 AS line_no", "line_text")
+    """The numbered lines of the text files in a folder."""
+    return number_file_rows(spark.read.text(folder), "line_no", per_file=True).withColumnRenamed("value", "line_text")
 
 
 def split_lines(lines: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from foldstack.operators.columns import rename_columns
 from foldstack.operators.joins import union_all
 from foldstack.sources.csv_files import read_csv_typed, write_gzip_csv
 from foldstack.sources.storage import exists, list_names, move, staging_area
+from foldstack.sources.tables import table_of
 
 MINUTE_FORMAT = "%Y-%m-%d-%H-%M"
 OUT_OF_FOLD_PREFIX = "train_"
@@ -84,5 +85,5 @@ def read_run_files(spark: SparkSession, folder: str, containing: str = "") -> Da
         return rows.withColumn("file_name", F.lit(unquote(entry)))
 
     entries = [e for e in list_names(spark, folder) if e.endswith((".csv", ".csv.gz")) and containing in unquote(e)]
-    layout = spark.createDataFrame([], f"file_name string, {OUT_OF_FOLD_SCHEMA}, fold bigint").limit(0)
+    layout = table_of(spark, [], f"file_name string, {OUT_OF_FOLD_SCHEMA}, fold bigint")
     return union_all([layout, *map_concurrently(spark, read, entries)])

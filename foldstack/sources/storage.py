@@ -159,8 +159,14 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def recorded(spark: SparkSession, path: str, content: Any) -> Any:
-    """The document at ``path``, which is ``content`` unless an earlier attempt has recorded another."""
+def recorded(spark: SparkSession, path: str, make: Callable[[], Any]) -> Any:
+    """The document at ``path``, which is made only if no earlier attempt has recorded it."""
     if not exists(spark, path):
-        write_json(spark, path, content)
+        write_json(spark, path, make())
     return read_json(spark, path)
+
+
+def require_recorded(spark: SparkSession, path: str, arguments: Mapping[str, Any]) -> None:
+    """Record the arguments of a resumable job, and refuse to resume one that was begun with others."""
+    if (earlier := recorded(spark, path, lambda: arguments)) != arguments:
+        raise ValueError(f"{path} records {earlier}, not {arguments}; use a new output folder")

@@ -1,9 +1,12 @@
-"""Finding a named table in an input folder, as Parquet or as CSV."""
+"""Where tables come from: an input folder, as Parquet or as CSV, or a fitted model's parameters."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from foldstack.session import apply_runtime_defaults
 from foldstack.sources.csv_files import read_csv_inferred
 from foldstack.sources.storage import exists, list_names
 
@@ -15,9 +18,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, read_files: Reader
 
     Otherwise ``<name>.csv``, ``<name>.csv.gz`` or the folder ``<name>``, in any case, goes to ``read_files``.
     """
+    apply_runtime_defaults(spark)
     if exists(spark, f"{data_dir}/{name}.parquet"):
         return spark.read.parquet(f"{data_dir}/{name}.parquet")
     for entry in list_names(spark, data_dir):
         if entry.lower() in (f"{name}.csv", f"{name}.csv.gz", name):
             return read_files(spark, f"{data_dir}/{entry}")
     raise FileNotFoundError(f"{data_dir} has no table {name}")
+
+
+def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of a few rows, such as one per feature. Sent as Arrow, it needs no Python worker to be read."""
+    fields, rows = StructType.fromDDL(schema), list(rows)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)

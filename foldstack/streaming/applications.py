@@ -97,6 +97,8 @@ def train_scorer(train: DataFrame, path: str, settings: Boosting = DEFAULT_BOOST
     encoded = one_hot(enricher.enrich(labelled), vocabulary, missing_level=False)
     features = [name for name in numeric_columns(encoded, [CLIENT, LABEL, "fold"]) if not name.endswith("_code")]
     layout = FeatureLayout.fit(encoded, features)
+    if not layout.rows:
+        raise ValueError("There are no labelled applications to train on")
     table = layout.training_table(encoded, CLIENT, LABEL, keep=["fold"])
     with publishing(spark, path) as folder:
         enricher.save(spark, f"{folder}/enricher")

@@ -18,8 +18,8 @@ def car_line_report(lines: DataFrame) -> DataFrame:
     counts = {"records": "count(1)"}
     for place, (name, kind) in enumerate(ATTRIBUTES.items()):
         value = present_sql(f"get(fields, {place})", CAR_MISSING_TOKENS)
-        counts[f"{name}_missing"] = f"count_if({value} IS NULL)"
-        counts[f"{name}_invalid"] = f"count_if(NOT {matches_sql(value, SPELLINGS[kind])})" if kind in SPELLINGS else "0L"
+        valid = matches_sql(value, SPELLINGS[kind]) if kind in SPELLINGS else "true"
+        counts |= {f"{name}_missing": f"count_if({value} IS NULL)", f"{name}_invalid": f"count_if(NOT {valid})"}
     totals = records.where(f"array_size(fields) = {len(ATTRIBUTES)}").agg(*aliased(counts))
     rows = (
         {

@@ -41,7 +41,8 @@ def _snapshot_features(spark: SparkSession, output_dir: str) -> StoredRollup:
 
 def merge_snapshots(snapshots: DataFrame, delivery: str, output_dir: str) -> bool:
     """Merge a named delivery of monthly loan snapshots into the stored features. False if it is a repeat."""
-    return _snapshot_features(snapshots.sparkSession, output_dir).merge(delivery, with_progress(null_missing(snapshots)))
+    table = _snapshot_features(snapshots.sparkSession, output_dir)
+    return table.merge(delivery, with_progress(null_missing(snapshots)))
 
 
 def read_snapshot_features(spark: SparkSession, output_dir: str) -> DataFrame:
