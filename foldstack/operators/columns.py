@@ -75,7 +75,8 @@ def tag_columns(df: DataFrame, tags: Mapping[str, Mapping[str, Any]]) -> DataFra
     if not tags:
         return df
     fields = [StructField(f.name, f.dataType, True, f.metadata | tags.get(f.name, {})) for f in df.schema]
-    return df.to(StructType(fields))
+    # The optimizer keeps metadata only where it sits on an alias, so the columns are named once more.
+    return df.to(StructType(fields)).toDF(*df.columns)
 
 
 def column_tags(df: DataFrame, tag: str) -> dict[str, Any]:

@@ -44,10 +44,10 @@ ATTRIBUTES = {
 }
 
 
-def read_car_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_car_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Read listings from CSV with hyphens in the headings and ``?`` for gaps. The id is the row's number."""
     schema = ", ".join(f"{quote(name.replace('_', '-'))} {kind}" for name, kind in ATTRIBUTES.items())
-    numbered = number_file_rows(read_csv_typed(spark, path, schema, missing="?"), CAR, per_file=False)
+    numbered = number_file_rows(read_csv_typed(spark, path, schema, "?", line_breaks), CAR, per_file=False)
     return rename_columns(numbered.drop("file_name"), lambda name: name.replace("-", "_"))
 
 

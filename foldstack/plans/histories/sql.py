@@ -1,6 +1,6 @@
 """The history jobs' results in DuckDB SQL, for the tests to compare with."""
 
-from foldstack.plans.sql import KNOWN_CLIENTS, cleaned, yes_or_no
+from foldstack.plans.sql import APPLICANT_KEYS, cleaned, yes_or_no
 
 _AGGREGATES = {
     "max": "max({})::DOUBLE",
@@ -47,7 +47,7 @@ SELECT * REPLACE (
     nullif(days_last_due, 365243) AS days_last_due,
     nullif(days_termination, 365243) AS days_termination)
 FROM {cleaned("previous_application")}
-WHERE name_contract_status IS DISTINCT FROM 'Canceled' AND sk_id_curr IN {KNOWN_CLIENTS}
+WHERE name_contract_status IS DISTINCT FROM 'Canceled' AND sk_id_curr IN {APPLICANT_KEYS}
 """
 
 PREVIOUS_STATUS_COUNTS = f"""
@@ -195,7 +195,7 @@ SELECT *, amt_payment / nullif(amt_instalment, 0) AS payment_perc, amt_instalmen
     if(days_entry_payment > days_instalment, days_entry_payment - days_instalment, 0) AS dpd,
     if(days_instalment > days_entry_payment, days_instalment - days_entry_payment, 0) AS dbd
 FROM {cleaned("installments_payments")}
-WHERE sk_id_curr IN {KNOWN_CLIENTS}
+WHERE sk_id_curr IN {APPLICANT_KEYS}
 """
 
 INSTALLMENT_FEATURES = f"""
@@ -263,7 +263,7 @@ SELECT sk_id_curr, avg(COLUMNS(* EXCLUDE (sk_id_prev, sk_id_curr))) FROM ({OPEN_
 
 _LOAN_TABLES = "previous_application installments_payments pos_cash_balance credit_card_balance"
 _KEYS = [
-    ("sk_id_curr", KNOWN_CLIENTS, f"application_train application_test bureau {_LOAN_TABLES}"),
+    ("sk_id_curr", APPLICANT_KEYS, f"application_train application_test bureau {_LOAN_TABLES}"),
     ("sk_id_prev", "(SELECT sk_id_prev FROM previous_application)", _LOAN_TABLES),
     ("sk_id_bureau", "(SELECT sk_id_bureau FROM bureau)", "bureau bureau_balance"),
 ]
@@ -295,8 +295,8 @@ CREDIT_TABLE_SUMMARY = " UNION ALL ".join(
     for table in f"application_train application_test bureau bureau_balance {_LOAN_TABLES}".split()
 )
 
-CLIENT_SIDES = f"""
+KNOWN_CLIENTS = f"""
 SELECT sk_id_curr, sk_id_curr IN (SELECT sk_id_curr FROM application_train) AS in_train,
     sk_id_curr IN (SELECT sk_id_curr FROM application_test) AS in_test
-FROM {KNOWN_CLIENTS}
+FROM {APPLICANT_KEYS}
 """

@@ -8,7 +8,7 @@ CREDIT_TOKENS = "('', 'NA', 'XNA', 'XPA', 'XAP', 'nan')"
 CAR_TOKENS = "('', '?')"
 YES, NO = "('Y', 'F', 'Yes', 'True')", "('N', 'M', 'No', 'False')"
 
-KNOWN_CLIENTS = "(SELECT sk_id_curr FROM application_train UNION SELECT sk_id_curr FROM application_test)"
+APPLICANT_KEYS = "(SELECT sk_id_curr FROM application_train UNION SELECT sk_id_curr FROM application_test)"
 
 
 def finite(value: str) -> str:

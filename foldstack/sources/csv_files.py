@@ -1,8 +1,12 @@
-"""Reading and writing CSV files that have a header and double their inner quotes."""
+"""Reading and writing CSV files that have a header and double their inner quotes.
+
+A file can be split among tasks only if every record is one line. Pass ``line_breaks`` for files whose quoted
+fields may span lines; each of those is then read by one task.
+"""
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from foldstack.functions.csv_fields import matches_sql
@@ -26,13 +30,19 @@ def write_gzip_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     df.write.partitionBy(*partition_by).options(**DIALECT).csv(path, compression="gzip")
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, missing: str = "") -> DataFrame:
+def _strict_reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
+    return spark.read.options(**DIALECT, multiLine=line_breaks, mode="FAILFAST", enforceSchema=False)
+
+
+def read_csv_typed(
+    spark: SparkSession, path: str, schema: StructType | str, missing: str = "", line_breaks: bool = False
+) -> DataFrame:
     """Read files by a declared schema. A wrong header or a value that doesn't fit fails the read."""
-    return spark.read.options(**DIALECT).csv(path, schema, nullValue=missing, mode="FAILFAST", enforceSchema=False)
+    return _strict_reader(spark, line_breaks).csv(path, schema, nullValue=missing)
 
 
 def read_csv_encoded(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """Read files in another encoding as text. Fields may hold line breaks, so each file is one task."""
+    """Read files of free text in another encoding, line breaks included."""
     return spark.read.options(**DIALECT).csv(path, encoding=encoding, multiLine=True)
 
 
@@ -75,6 +85,7 @@ def read_csv_inferred(
     dates: Collection[str] = ("date",),
     text: Collection[str] = (),
     booleans: bool = True,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read files and infer each column's type from all of its values.
 
@@ -82,7 +93,7 @@ def read_csv_inferred(
     text. Columns named in ``dates`` become timestamps, and those in ``text``, in any case, stay as they are.
     With ``booleans``, columns that hold only yes and no tokens become booleans.
     """
-    raw = null_missing(spark.read.options(**DIALECT).csv(path, enforceSchema=False), missing)
+    raw = null_missing(_strict_reader(spark, line_breaks).csv(path), missing)
     kept = {name.lower() for name in text}
     typed = infer_numbers(raw, [name for name in columns_except(raw, dates) if name.lower() not in kept])
     typed = parse_dates(typed, dates)

@@ -15,6 +15,7 @@ from foldstack.functions.csv_fields import present_sql, split_fields, typed_sql
 from foldstack.functions.sqltext import aliased, literal, quote
 from foldstack.operators.columns import with_sql
 from foldstack.operators.joins import broadcast_if_small, union_all
+from foldstack.sources.csv_files import number_file_rows
 from foldstack.sources.storage import checkpoint, exists
 
 LINE_KEY = ["file_name", "line_no"]

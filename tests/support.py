@@ -7,6 +7,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -69,3 +70,13 @@ def read_csv_parts(folder) -> tuple[set[str], list[str]]:
     """The headers and the records of a folder of compressed CSV parts."""
     parts = [gzip.decompress(path.read_bytes()).decode().splitlines() for path in Path(folder).glob("part-*.csv.gz")]
     return {lines[0] for lines in parts}, [line for lines in parts for line in lines[1:]]
+
+
+def pairwise_auc(labels, scores) -> float:
+    """ROC AUC by its definition, over every pair of a positive and a negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return (np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2
+
+
+def root_mean_square(errors) -> float:
+    return math.sqrt(np.nanmean(np.square(errors)))
