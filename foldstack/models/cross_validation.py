@@ -81,7 +81,7 @@ class FoldModels:
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``fold_1``, ... and their mean ``prediction`` to new rows, static or streaming."""
-        scored = self._with_each_prediction(df.select("*", self.layout.vector())).drop("features")
+        scored = self._with_each_prediction(self.layout.with_vectors(df)).drop("features")
         total = " + ".join(f"fold_{fold}" for fold in self.models)
         return with_sql(scored, {"prediction": f"({total}) / {len(self.models)}"})
 
@@ -109,7 +109,7 @@ def repeated_importances(
     if label not in df.columns:
         raise ValueError("Importances can't be measured without labels")
     layout = FeatureLayout.fit(df, features)
-    table = layout.training_table(df, key, label)
+    table = layout.training_table(df, key, label, fits=fits)
 
     def count_splits(seed: int) -> Counter[str]:
         held_out = stable_holdout(key, validation, seed) if settings.patience else F.lit(False)

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldstack.functions.sqltext import aliased, literal, quote
@@ -18,9 +19,18 @@ BINS = 32
 MAX_NATIVE_LEVELS = 256
 
 # The cells, rows times features, that one training task should hold.
-_MIN_TASK_CELLS = 2**21
+_MIN_TASK_CELLS = 2**18
 _MAX_TASK_CELLS = 2**24
 
+_SUMMARY = {
+    "rows": "count(1)",
+    "gaps": "count(1) - count(value)",
+    "zeros": "count_if(value = 0)",
+    "mean": "avg(value)",
+    "low": "min(value)",
+    "high": "max(value)",
+}
+
 
 @dataclass(frozen=True)
 class FeatureLayout:
@@ -29,9 +39,13 @@ class FeatureLayout:
     Trees can't take nulls. Gaps that are common enough to fill a bin are put below all values, where one
     split sets them apart; rarer gaps take the mean. Columns with fewer than two values are left out.
     ``arities`` gives the number of codes, from 0, of the columns that trees split as categories.
+
+    The ``shifted`` columns have more gaps than zeros and are measured from their fill. Trees don't notice,
+    and the vectors become sparse, which makes them cheaper to store and for MLlib to check.
     """
 
     fills: Mapping[str, float]
+    shifted: Sequence[str]
     arities: Mapping[str, int]
     rows: int
 
@@ -40,35 +54,45 @@ class FeatureLayout:
         """Learn the layout from training rows, in one pass."""
         cells = ", ".join(f"double({quote(name)})" for name in features)
         values = df.selectExpr(f"posexplode(CAST(array({cells}) AS array<double>)) AS (place, value)")
-        measures = {"rows": "count(1)", "present": "count(value)", "mean": "avg(value)"}
-        found = values.groupBy("place").agg(*aliased(measures | {"low": "min(value)", "high": "max(value)"}))
-        fills, rows = {}, 0
-        for place, rows, present, mean, low, high in sorted(found.collect()):
-            if present and low < high:
-                fills[features[place]] = low - (high - low) if (rows - present) * BINS >= rows else mean
+        summaries = sorted(values.groupBy("place").agg(*aliased(_SUMMARY)).collect())
+        varying = {features[s.place]: s for s in summaries if s.gaps < s.rows and s.low < s.high}
+        rows = summaries[0].rows if summaries else 0
         # MLlib also needs more rows than levels in every fit.
-        limit = min(MAX_NATIVE_LEVELS, rows // 3)
-        return cls(fills, {name: n for name, n in (arities or {}).items() if name in fills and n <= limit}, rows)
+        most_levels = min(MAX_NATIVE_LEVELS, rows // 3)
+        return cls(
+            fills={name: 2 * s.low - s.high if s.gaps * BINS >= rows else s.mean for name, s in varying.items()},
+            shifted=[name for name, s in varying.items() if s.gaps > s.zeros],
+            arities={name: n for name, n in (arities or {}).items() if name in varying and n <= most_levels},
+            rows=rows,
+        )
 
     @property
     def features(self) -> list[str]:
+        """The columns in the order of the vector."""
         return list(self.fills)
 
-    def vector(self) -> Column:
-        """The ``features`` column."""
-        cells = [f"coalesce(double({quote(name)}), {literal(fill)})" for name, fill in self.fills.items()] or ["0D"]
+    def with_vectors(self, df: DataFrame) -> DataFrame:
+        """Add the ``features`` column to static or streaming rows."""
+        cells = [
+            f"coalesce(double({quote(name)}) - {literal(fill)}, 0D)"
+            if name in self.shifted
+            else f"coalesce(double({quote(name)}), {literal(fill)})"
+            for name, fill in self.fills.items()
+        ] or ["0D"]
         nominal = [{"idx": self.features.index(name), "num_vals": n} for name, n in self.arities.items()]
         metadata = {"ml_attr": {"num_attrs": len(cells), "attrs": {"nominal": nominal} if nominal else {}}}
-        return array_to_vector(F.expr(f"array({', '.join(cells)})")).alias("features", metadata=metadata)
+        dense = df.select("*", array_to_vector(F.expr(f"array({', '.join(cells)})")).alias("_dense", metadata=metadata))
+        return VectorAssembler(inputCols=["_dense"], outputCol="features").transform(dense).drop("_dense")
 
-    def training_table(self, df: DataFrame, key: str, label: str, keep: Sequence[str] = ()) -> DataFrame:
-        """``key``, ``keep``, ``label`` and ``features``, checkpointed once for all the fits that read them.
+    def training_table(self, df: DataFrame, key: str, label: str, keep: Sequence[str] = (), fits: int = 5) -> DataFrame:
+        """``key``, ``keep``, ``label`` and ``features``, checkpointed once for the ``fits`` that run together.
 
-        Every tree level is a Spark job, so tasks are sized by their work rather than left as they came.
-        Rows are placed by key, which makes the fits independent of how the input was partitioned.
+        Every tree level is a Spark job, so there are only as many tasks as it takes to hold the rows and to
+        keep the cores busy. Rows are placed by key, which makes the fits independent of the input's layout.
         """
         cells = self.rows * len(self.fills)
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, math.ceil(cells / _MAX_TASK_CELLS), min(cores, cells // _MIN_TASK_CELLS))
-        rows = df.select(*map(quote, [key, *keep]), F.expr(f"double({quote(label)}) AS label"), self.vector())
+        busy = math.ceil(2 * df.sparkSession.sparkContext.defaultParallelism / (fits + 1))
+        tasks = max(1, math.ceil(cells / _MAX_TASK_CELLS), min(busy, cells // _MIN_TASK_CELLS))
+        vectors = self.with_vectors(df)
+        rows = vectors.selectExpr(*map(quote, [key, *keep]), f"double({quote(label)}) AS label", "features")
         return checkpoint(rows.repartition(tasks, quote(key)).sortWithinPartitions(quote(key)))

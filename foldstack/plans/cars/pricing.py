@@ -19,7 +19,7 @@ from foldstack.operators.encoding import CategoryCodes, Vocabulary, one_hot
 from foldstack.operators.importance import importance_summary
 from foldstack.operators.joins import broadcast_if_small, union_all, union_tagged
 from foldstack.operators.metrics import rmse, with_pooled_fold
-from foldstack.operators.splits import HOLDOUT_FOLD, SEED, assign_folds, exact_holdout
+from foldstack.operators.splits import FOLDS, HOLDOUT_FOLD, SEED, assign_folds, exact_holdout
 from foldstack.plans.cars.listings import CAR, PRICE, read_priced_cars
 from foldstack.plans.cars.preparation import HOLDOUT, PRICE_FORMULA
 from foldstack.sources.storage import checkpoint, output_folder, write_table
@@ -27,6 +27,8 @@ from foldstack.sources.tables import table_of
 
 POOL_SIZE = 15
 ENCODINGS = ("native", "binary")
+# Each running fit caches its own copy of the training rows.
+_MODELS_AT_ONCE = 3
 
 # Every level of every tree is a pass over the data, so the defaults are a few trees at a high rate.
 PRICE_BOOSTING = Boosting(REGRESSION, trees=20, learning_rate=0.4, max_depth=5, metric="rmse", patience=50)
@@ -65,14 +67,14 @@ def with_shared_folds(cars: DataFrame) -> DataFrame:
     return checkpoint(assign_folds(cars, CAR, holdout=HOLDOUT).drop("row_no"))
 
 
-def _tree_inputs(cars: DataFrame, codes: CategoryCodes, encoding: str) -> tuple[FeatureLayout, DataFrame]:
+def _tree_inputs(cars: DataFrame, codes: CategoryCodes, encoding: str, fits: int) -> tuple[FeatureLayout, DataFrame]:
     """The numeric attributes, with the text ones as ``native`` categories or as ``binary`` digits."""
     features = numeric_columns(cars, [CAR, PRICE, "fold"])
     arities = {f"{name}_code": largest + 1 for name, largest in codes.largest.items()}
     features += arities if encoding == "native" else [bit for name in codes.largest for bit in codes.bit_names(name)]
     encoded = codes.with_bits(cars)
     layout = FeatureLayout.fit(encoded.where(f"fold <> {HOLDOUT_FOLD}"), features, arities)
-    return layout, layout.training_table(encoded, CAR, PRICE, keep=[PRICE, "fold"])
+    return layout, layout.training_table(encoded, CAR, PRICE, keep=[PRICE, "fold"], fits=fits)
 
 
 def boosted_pool(cars: DataFrame, members: Sequence[tuple[str, Boosting]]) -> DataFrame:
@@ -80,7 +82,8 @@ def boosted_pool(cars: DataFrame, members: Sequence[tuple[str, Boosting]]) -> Da
     spark = cars.sparkSession
     codes = CategoryCodes.fit(cars, text_columns(cars))
     encodings = sorted({encoding for encoding, _ in members})
-    inputs = dict(zip(encodings, map_concurrently(spark, lambda e: _tree_inputs(cars, codes, e), encodings)))
+    fits = FOLDS * min(len(members), _MODELS_AT_ONCE)
+    inputs = dict(zip(encodings, map_concurrently(spark, lambda e: _tree_inputs(cars, codes, e, fits), encodings)))
 
     def cross_validate(model: int) -> DataFrame:
         encoding, settings = members[model]
@@ -88,7 +91,7 @@ def boosted_pool(cars: DataFrame, members: Sequence[tuple[str, Boosting]]) -> Da
         scored = FoldModels.fit(table, layout, settings).predict_folds(table)
         return scored.selectExpr(f"{model} AS model", CAR, f"'{encoding}' AS encoding", PRICE, "fold", "prediction")
 
-    return union_all(map_concurrently(spark, cross_validate, range(len(members)), limit=3))
+    return union_all(map_concurrently(spark, cross_validate, range(len(members)), limit=_MODELS_AT_ONCE))
 
 
 def bagged_pool(cars: DataFrame, models: int = POOL_SIZE, settings: Boosting = POOL_BOOSTING) -> DataFrame:
@@ -191,7 +194,7 @@ def car_early_stopping_curve(
     """Track training and validation error tree by tree, to learn how many trees the price model needs."""
     cars = read_priced_cars(spark, data_dir)
     cars = cars.withColumn("fold", F.when(exact_holdout(cars, CAR, validation), HOLDOUT_FOLD).otherwise(1))
-    _, table = _tree_inputs(cars, CategoryCodes.fit(cars, text_columns(cars)), "native")
+    _, table = _tree_inputs(cars, CategoryCodes.fit(cars, text_columns(cars)), "native", fits=1)
     train, valid = table.where(f"fold <> {HOLDOUT_FOLD}"), table.where(f"fold = {HOLDOUT_FOLD}")
     model, errors = grow_until_stalled(train, valid, replace(settings, metric="rmse"))
     best = errors.index(min(errors))
