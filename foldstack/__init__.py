@@ -1,3 +1 @@
 """Feature engineering, cross-validation and model stacking on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -111,11 +111,12 @@ def grow_until_stalled(train: DataFrame, valid: DataFrame, settings: Boosting) -
     MLlib's own rule gives up at the first tree that doesn't help, and it can't add trees to a model. So the
     length is doubled until the errors stall. With a fixed seed each attempt starts with the same trees.
     """
-    length = min(settings.trees, 2 * settings.patience)
+    patience = settings.patience or settings.trees
+    length = min(settings.trees, 2 * patience)
     while True:
         model = _grow(train, settings, length)
         errors = errors_by_length(model, valid, settings.metric)
-        _, stalled = until_stalled(errors, settings.patience)
+        _, stalled = until_stalled(errors, patience)
         if stalled or length == settings.trees:
             return model, errors[:stalled]
         length = min(settings.trees, 2 * length)

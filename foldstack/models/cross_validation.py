@@ -109,7 +109,7 @@ def repeated_importances(
     if label not in df.columns:
         raise ValueError("Importances can't be measured without labels")
     layout = FeatureLayout.fit(df, features)
-    table = layout.training_table(df, key, label, fits=fits)
+    table = layout.training_table(layout.with_vectors(df), key, label, fits=fits)
 
     def count_splits(seed: int) -> Counter[str]:
         held_out = stable_holdout(key, validation, seed) if settings.patience else F.lit(False)

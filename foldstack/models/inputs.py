@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldstack.functions.sqltext import aliased, literal, quote
+from foldstack.operators.splits import FOLDS
 from foldstack.sources.storage import checkpoint
 
 # Trees look for splits between this many quantile bins of each number.
@@ -84,15 +85,17 @@ class FeatureLayout:
         dense = df.select("*", array_to_vector(F.expr(f"array({', '.join(cells)})")).alias("_dense", metadata=metadata))
         return VectorAssembler(inputCols=["_dense"], outputCol="features").transform(dense).drop("_dense")
 
-    def training_table(self, df: DataFrame, key: str, label: str, keep: Sequence[str] = (), fits: int = 5) -> DataFrame:
-        """``key``, ``keep``, ``label`` and ``features``, checkpointed once for the ``fits`` that run together.
+    def training_table(
+        self, vectors: DataFrame, key: str, label: str, keep: Sequence[str] = (), fits: int = FOLDS
+    ) -> DataFrame:
+        """Checkpoint ``key``, ``keep``, ``label`` and ``features`` of rows that went through :meth:`with_vectors`.
 
-        Every tree level is a Spark job, so there are only as many tasks as it takes to hold the rows and to
-        keep the cores busy. Rows are placed by key, which makes the fits independent of the input's layout.
+        Every tree level is a Spark job, so there are only as many tasks as it takes to hold the rows, and to
+        keep the cores busy with ``fits`` running together. Rows are placed by key, which makes the fits
+        independent of how the input was partitioned.
         """
         cells = self.rows * len(self.fills)
-        busy = math.ceil(2 * df.sparkSession.sparkContext.defaultParallelism / (fits + 1))
+        busy = math.ceil(2 * vectors.sparkSession.sparkContext.defaultParallelism / (fits + 1))
         tasks = max(1, math.ceil(cells / _MAX_TASK_CELLS), min(busy, cells // _MIN_TASK_CELLS))
-        vectors = self.with_vectors(df)
         rows = vectors.selectExpr(*map(quote, [key, *keep]), f"double({quote(label)}) AS label", "features")
         return checkpoint(rows.repartition(tasks, quote(key)).sortWithinPartitions(quote(key)))

@@ -97,6 +97,7 @@ def _totals_by_value(bucketed: DataFrame, by: Sequence[str], weights: Mapping[st
     """Refine bucket totals to single values.
 
     A bucket with only one value needs no refining, so its rows are salted instead of being brought together.
+    The salt is the input partition, which a retried task repeats and which bounds the size of each piece.
     """
     salted = with_sql(bucketed, {"_salt": "if(_mixed, 0, spark_partition_id())"})
     piece = [BUCKET, "_salt", *by]

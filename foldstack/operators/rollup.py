@@ -14,10 +14,11 @@ from foldstack.functions.sqltext import aliased, literals, quote
 from foldstack.operators.columns import column_tags, columns_except, tag_columns, titles, unique_names
 
 # Statistics skip missing values. The sum of no values is 0; var and std are the sample forms.
+# Mean and std are spelled through other aggregates, which Spark then computes only once.
 STATISTICS = {
     "min": "min({0})",
     "max": "max({0})",
-    "mean": "avg({0})",
+    "mean": "try_divide(sum(double({0})), count({0}))",
     "sum": "coalesce(sum(double({0})), 0D)",
     "var": "var_samp({0})",
     "std": "sqrt(var_samp({0}))",

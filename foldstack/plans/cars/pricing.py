@@ -74,7 +74,7 @@ def _tree_inputs(cars: DataFrame, codes: CategoryCodes, encoding: str, fits: int
     features += arities if encoding == "native" else [bit for name in codes.largest for bit in codes.bit_names(name)]
     encoded = codes.with_bits(cars)
     layout = FeatureLayout.fit(encoded.where(f"fold <> {HOLDOUT_FOLD}"), features, arities)
-    return layout, layout.training_table(encoded, CAR, PRICE, keep=[PRICE, "fold"], fits=fits)
+    return layout, layout.training_table(layout.with_vectors(encoded), CAR, PRICE, keep=[PRICE, "fold"], fits=fits)
 
 
 def boosted_pool(cars: DataFrame, members: Sequence[tuple[str, Boosting]]) -> DataFrame:
@@ -194,15 +194,15 @@ def car_early_stopping_curve(
     """Track training and validation error tree by tree, to learn how many trees the price model needs."""
     cars = read_priced_cars(spark, data_dir)
     cars = cars.withColumn("fold", F.when(exact_holdout(cars, CAR, validation), HOLDOUT_FOLD).otherwise(1))
-    _, table = _tree_inputs(cars, CategoryCodes.fit(cars, text_columns(cars)), "native", fits=1)
+    layout, table = _tree_inputs(cars, CategoryCodes.fit(cars, text_columns(cars)), "native", fits=1)
+    schema = "round_no int, train_rmse double, valid_rmse double, is_best boolean, budget int"
+    if not layout.rows:
+        return table_of(spark, [], schema)
     train, valid = table.where(f"fold <> {HOLDOUT_FOLD}"), table.where(f"fold = {HOLDOUT_FOLD}")
     model, errors = grow_until_stalled(train, valid, replace(settings, metric="rmse"))
-    best = errors.index(min(errors))
-    rows = (
-        (place + 1, *pair, place == best, settings.trees)
-        for place, pair in enumerate(zip(errors_by_length(model, train, "rmse"), errors))
-    )
-    return table_of(spark, rows, "round_no int, train_rmse double, valid_rmse double, is_best boolean, budget int")
+    best = errors.index(min(errors)) + 1
+    curve = enumerate(zip(errors_by_length(model, train, "rmse"), errors), start=1)
+    return table_of(spark, ((length, *pair, length == best, settings.trees) for length, pair in curve), schema)
 
 
 def price_importance_summary(

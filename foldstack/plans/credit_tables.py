@@ -15,6 +15,7 @@ from foldstack.sources.tables import read_table
 
 CLIENT, LOAN, OUTSIDE_CREDIT = "sk_id_curr", "sk_id_prev", "sk_id_bureau"
 LABEL = "target"
+LABELLED = f"{LABEL} IN (0, 1)"
 SPLIT, SPLITS = "split", ("train", "test")
 
 # The day offset that stands for "does not apply".

@@ -11,7 +11,7 @@ from foldstack.models.logistic import LogisticFit, fit_by_accuracy, fit_penalty_
 from foldstack.operators.blending import align_predictions, model_names
 from foldstack.operators.cleaning import fill_missing
 from foldstack.operators.splits import assign_stratified_folds
-from foldstack.plans.credit_tables import CLIENT, LABEL
+from foldstack.plans.credit_tables import CLIENT, LABEL, LABELLED
 from foldstack.plans.runs.blends import rank_columns
 from foldstack.plans.runs.catalog import FILE, OUT_OF_FOLD_MARK, PREDICTION, SUBMISSION_MARK, read_runs
 from foldstack.sources.storage import checkpoint
@@ -25,7 +25,7 @@ def paired_runs(runs: DataFrame) -> dict[str, str]:
     """The submission of each five-fold out-of-fold file that has one, in the order of the latter's names."""
     names = model_names(runs, FILE)
     partners = {
-        name: SUBMISSION_MARK + "".join(name.removeprefix(OUT_OF_FOLD_MARK).rsplit("-oof", 1))
+        name: SUBMISSION_MARK + name.removeprefix(OUT_OF_FOLD_MARK).replace("-oof", "")
         for name in names
         if name.startswith(OUT_OF_FOLD_MARK)
     }
@@ -41,7 +41,7 @@ def _rank_features(runs: DataFrame, files: Sequence[str], score: str) -> DataFra
 
 
 def _training_ranks(runs: DataFrame, files: Sequence[str]) -> DataFrame:
-    return checkpoint(_rank_features(runs, files, PREDICTION).where(f"{LABEL} IN (0, 1)"))
+    return checkpoint(_rank_features(runs, files, PREDICTION).where(LABELLED))
 
 
 def saved_runs_linear_stack(spark: SparkSession, data_dir: str) -> DataFrame:

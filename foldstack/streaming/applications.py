@@ -21,8 +21,8 @@ from foldstack.operators.joins import broadcast_if_small
 from foldstack.operators.splits import assign_stratified_folds
 from foldstack.plans.applications.categories import with_unknowns
 from foldstack.plans.applications.cleaning import clean
-from foldstack.plans.applications.features import EMPLOYER, PeerStatistics, with_derived_features
-from foldstack.plans.credit_tables import CLIENT, LABEL
+from foldstack.plans.applications.features import PeerStatistics, with_derived_features
+from foldstack.plans.credit_tables import CLIENT, LABEL, LABELLED
 from foldstack.plans.default_risk.scoring import DEFAULT_BOOSTING
 from foldstack.sources.storage import publishing, read_json, write_json
 from foldstack.streaming.files import append_once
@@ -63,8 +63,7 @@ class Enricher:
 
     def enrich(self, applications: DataFrame) -> DataFrame:
         """Clean raw applications, and add the derived features and each category's ``<column>_code``."""
-        coded = self.codes.with_codes(with_unknowns(with_derived_features(clean(applications), self.peers)))
-        return coded.withColumnRenamed(f"{EMPLOYER}_code", "organization_code")
+        return self.codes.with_codes(with_unknowns(with_derived_features(clean(applications), self.peers)))
 
 
 @dataclass(frozen=True)
@@ -89,17 +88,18 @@ class Scorer:
 
 def train_scorer(train: DataFrame, path: str, settings: Boosting = DEFAULT_BOOSTING) -> None:
     """Fit the fold models on raw training applications, and store them with their categories and fills."""
-    spark = train.sparkSession
-    enricher = Enricher.fit(train)
-    enriched = enricher.enrich(train)
-    vocabulary = Vocabulary.fit(enriched, text_columns(enriched))
-    labelled = assign_stratified_folds(train.where(f"{LABEL} IN (0, 1)"), CLIENT, LABEL)
-    encoded = one_hot(enricher.enrich(labelled), vocabulary, missing_level=False)
-    features = [name for name in numeric_columns(encoded, [CLIENT, LABEL, "fold"]) if not name.endswith("_code")]
+    spark, cleaned = train.sparkSession, clean(train)
+    categories = text_columns(cleaned)
+    enricher, vocabulary = run_concurrently(
+        spark, lambda: Enricher.fit(train), lambda: Vocabulary.fit(with_unknowns(cleaned), categories)
+    )
+    encoded = one_hot(enricher.enrich(train.where(LABELLED)), vocabulary, missing_level=False)
+    features = numeric_columns(encoded, [CLIENT, LABEL, *(f"{name}_code" for name in categories)])
     layout = FeatureLayout.fit(encoded, features)
     if not layout.rows:
         raise ValueError("There are no labelled applications to train on")
-    table = layout.training_table(encoded, CLIENT, LABEL, keep=["fold"])
+    folded = assign_stratified_folds(layout.with_vectors(encoded).select(CLIENT, LABEL, "features"), CLIENT, LABEL)
+    table = layout.training_table(folded, CLIENT, LABEL, keep=["fold"])
     with publishing(spark, path) as folder:
         enricher.save(spark, f"{folder}/enricher")
         write_json(spark, f"{folder}/vocabulary.json", vocabulary.levels)

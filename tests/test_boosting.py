@@ -34,7 +34,7 @@ def rows(spark):
 
 def prepared(rows, label):
     layout = FeatureLayout.fit(rows, FEATURES, arities={"code": 8})
-    return layout, layout.training_table(rows, "id", label, keep=["fold"])
+    return layout, layout.training_table(layout.with_vectors(rows), "id", label, keep=["fold"])
 
 
 def test_gaps_and_categories_are_each_set_apart_by_one_split(rows):
@@ -115,5 +115,6 @@ def test_incomplete_requests_are_refused(rows):
     with pytest.raises(ValueError, match="labels"):
         repeated_importances(rows, "id", None, FEATURES, CLASSIFIER)
     layout = FeatureLayout.fit(rows.limit(0), FEATURES)
+    table = layout.training_table(layout.with_vectors(rows), "id", "outcome", keep=["fold"])
     with pytest.raises(ValueError, match="none to train on"):
-        FoldModels.fit(layout.training_table(rows, "id", "outcome", keep=["fold"]), layout, CLASSIFIER)
+        FoldModels.fit(table, layout, CLASSIFIER)

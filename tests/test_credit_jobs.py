@@ -57,11 +57,13 @@ def test_train_and_test_are_stored_with_one_layout(spark, hostile_dir, tmp_path,
 
 def test_categories_can_be_fitted_on_training_alone_or_as_bits(spark, hostile_dir):
     applications = read_applications(spark, hostile_dir)
-    everything = categories.encode_categories(applications)
-    assert len(categories.encode_categories(applications, fit_on=TRAINING_ROWS).columns) < len(everything.columns)
-    assert text_columns(categories.encode_categories(applications, "binary")) == ["split"]
+    on_all = categories.fit_encoder(applications, "one_hot")(applications)
+    on_training = categories.fit_encoder(applications.where(TRAINING_ROWS), "one_hot")(applications)
+    assert len(on_training.columns) < len(on_all.columns)
+    bits = categories.fit_encoder(applications, "binary")(applications)
+    assert text_columns(bits) == ["split"] and "organization_type_0" in bits.columns
     with pytest.raises(ValueError, match="encoding"):
-        categories.encode_categories(applications, "ordinal")
+        categories.fit_encoder(applications, "ordinal")
 
 
 def test_estimated_medians_split_each_group_in_half(spark, small_dir):

@@ -149,7 +149,7 @@ def test_arrivals_are_enriched_once_from_training_statistics(spark, hostile_dir,
     spread = test.filter(like="ext_source").std(axis=1).fillna(train.filter(like="ext_source").std(axis=1).mean())
     assert enriched["sk_id_curr"].tolist() == test["sk_id_curr"].tolist()
     assert codes.isna().any()
-    np.testing.assert_array_equal(enriched["organization_code"], codes.fillna(0))
+    np.testing.assert_array_equal(enriched["organization_type_code"], codes.fillna(0))
     np.testing.assert_allclose(enriched["new_inc_by_org"], test["organization_type"].map(medians))
     np.testing.assert_allclose(enriched["new_scores_std"], spread)
 
