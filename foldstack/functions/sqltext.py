@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Constant = str | int | float | bool | None
+Constant = str | int | float | bool | list | None
 
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9 _.,:/?+()&-]*")
 
@@ -28,6 +28,8 @@ def literal(value: Constant) -> str:
         return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(X'{value.encode().hex()}')"
     if isinstance(value, float):
         return f"double('{float(value)!r}')"
+    if isinstance(value, list):
+        return f"array({literals(value)})"
     return str(value)
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldstack.functions.sqltext import literal, literals, quote
+from foldstack.functions.sqltext import literal, quote
 from foldstack.operators.splits import FOLDS
 
 # The candidates for the inverse penalty strength: ten equal steps on a log scale from 1e-4 to 1e4.
@@ -103,6 +103,20 @@ def fit_penalty_path(
     return _minimize(_as_numbers(df, "0", label, predictors), [(c, _NO_FOLD) for c in grid], base_rate)
 
 
+def _summed_accuracies(
+    df: DataFrame, predictors: Sequence[str], label: str, fits_by_fold: Sequence[Sequence[LogisticFit]]
+) -> list[Fraction]:
+    """Each candidate's accuracy, summed over the folds as exact fractions so that equal ones tie."""
+    points = literal([[[fit.intercept, *fit.weights] for fit in fits] for fits in fits_by_fold])
+    margin = " + ".join(["_point[0]", *(f"_point[{i + 1}] * {quote(name)}" for i, name in enumerate(predictors))])
+    judged = df.selectExpr("*", f"posexplode({points}[fold - 1]) AS (_candidate, _point)")
+    correct = F.count_if(F.expr(f"({margin} > 0) = ({quote(label)} = 1)"))
+    accuracies = [Fraction()] * len(fits_by_fold[0])
+    for candidate, _, right, size in judged.groupBy("_candidate", "fold").agg(correct, F.count("*")).collect():
+        accuracies[candidate] += Fraction(right, size)
+    return accuracies
+
+
 def fit_by_accuracy(
     df: DataFrame, predictors: Sequence[str], label: str, grid: Sequence[float] = PENALTY_GRID, folds: int = FOLDS
 ) -> LogisticFit | None:
@@ -114,21 +128,8 @@ def fit_by_accuracy(
     positives, total = df.selectExpr(f"count_if({quote(label)} = 1)", "count(1)").first()
     if min(positives, total - positives) < folds:
         return None
-    numbers = range(1, folds + 1)
+    grid, numbers = sorted(grid), range(1, folds + 1)
     problems = [(c, fold) for c in grid for fold in (_NO_FOLD, *numbers)]
-    rows = _as_numbers(df, "fold", label, predictors)
-    fits = dict(zip(problems, _minimize(rows, problems, positives / total)))
-
-    def array(items: Sequence[str]) -> str:
-        return f"array({', '.join(items)})"
-
-    by_fold = array(
-        [array([f"array({literals([fits[c, k].intercept, *fits[c, k].weights])})" for c in grid]) for k in numbers]
-    )
-    margin = " + ".join(["_point[0]", *(f"_point[{i + 1}] * {quote(name)}" for i, name in enumerate(predictors))])
-    judged = df.selectExpr("*", f"posexplode({by_fold}[fold - 1]) AS (_choice, _point)").groupBy("_choice", "fold")
-    correct = F.count_if(F.expr(f"({margin} > 0) = ({quote(label)} = 1)"))
-    accuracy = dict.fromkeys(sorted(grid), Fraction())
-    for choice, _, right, size in judged.agg(correct, F.count(F.lit(1))).collect():
-        accuracy[grid[choice]] += Fraction(right, size)
-    return fits[max(accuracy, key=accuracy.get), _NO_FOLD]
+    fits = dict(zip(problems, _minimize(_as_numbers(df, "fold", label, predictors), problems, positives / total)))
+    accuracies = _summed_accuracies(df, predictors, label, [[fits[c, fold] for c in grid] for fold in numbers])
+    return fits[grid[accuracies.index(max(accuracies))], _NO_FOLD]

@@ -6,7 +6,8 @@ unless named otherwise: tied predictions enter together and nothing is binned.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from foldstack.functions.sqltext import aliased, literal, quote
 from foldstack.functions.values import finite_sql
@@ -73,9 +74,10 @@ def approximate_roc_auc(
     summary = {"members": "count(1)", "quantiles": f"percentile_approx(score, array({shares}), {5 * size})"}
     classes = _outcomes(df, label, prediction, by).groupBy(*groups, "hit").agg(*aliased(summary))
     sample = classes.selectExpr(*groups, "hit", "members", "explode(quantiles) AS score")
-    within = f"PARTITION BY {', '.join(groups)}" if by else ""
-    misses = f"count_if(NOT hit) OVER ({within} ORDER BY score {{}})"
-    beaten = with_sql(sample, {"beaten": f"(1 + ({misses.format('ASC')} - {misses.format('DESC')}) / {size}) / 2"})
+    # A group has only twice ``size`` rows here. The share of negatives that a score beats counts ties as half.
+    group, misses = Window.partitionBy(*groups), F.count_if(~F.col("hit"))
+    at_most, at_least = misses.over(group.orderBy("score")), misses.over(group.orderBy(F.desc("score")))
+    beaten = sample.withColumn("beaten", (at_most + size - at_least) / (2 * size))
     estimate = {
         "positives": "max(if(hit, members, 0))",
         "negatives": "max(if(hit, 0, members))",

@@ -3,6 +3,9 @@
 The order is cut into buckets. A small table holds each bucket's total and the total of the buckets before
 it, so a window only ever has to run within one bucket. The edges are approximate quantiles; they balance
 the work but have no effect on the results.
+
+The input is scanned for the edges, for the totals and for the result. Checkpoint it first if it is costly to
+compute, or could come out differently each time.
 """
 
 import math

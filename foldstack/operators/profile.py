@@ -11,6 +11,7 @@ from foldstack.operators.columns import numeric_columns, text_columns, titles
 from foldstack.operators.encoding import category_values
 from foldstack.operators.joins import union_all
 from foldstack.operators.ordering import number_rows, sort_order
+from foldstack.sources.tables import table_of
 
 # Beyond this many bandwidths a Gaussian kernel is exactly 0 in double precision.
 _KERNEL_REACH = 39
@@ -157,7 +158,7 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 100) -> DataFra
     }
     if not bounds:
         schema = "feature string, bin int, lower_edge double, upper_edge double, count bigint, density double"
-        return df.sparkSession.createDataFrame([], schema)
+        return table_of(df.sparkSession, [], schema)
     places = (
         {
             "feature": literal(name),
@@ -184,7 +185,7 @@ def density_curves(df: DataFrame, columns: Sequence[str], points: int = 100) ->
             first, step = low - 3 * width, (high - low + 6 * width) / (points - 1)
             grids.append({"feature": name, "total": count, "bandwidth": width, "first": first, "step": step})
     if not grids:
-        return spark.createDataFrame([], "feature string, point int, x double, density double, bandwidth double")
+        return table_of(spark, [], "feature string, point int, x double, density double, bandwidth double")
 
     grid = aliased({part: f"array({literals(each[part] for each in grids)})[curve]" for part in grids[0]})
     cells = inline_rows({"curve": str(i), "value": f"double({quote(g['feature'])})"} for i, g in enumerate(grids))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from foldstack.concurrency import run_concurrently
 from foldstack.functions.csv_fields import present_sql, split_fields, typed_sql
 from foldstack.functions.sqltext import aliased, literal, quote
-from foldstack.operators.columns import with_sql
+from foldstack.operators.columns import project, with_sql
 from foldstack.operators.joins import broadcast_if_small, union_all
 from foldstack.sources.csv_files import number_file_rows
 from foldstack.sources.storage import checkpoint, exists
@@ -47,18 +47,26 @@ def split_lines(lines: DataFrame) -> DataFrame:
 def _checked(
     records: DataFrame, fields: Sequence[Field], places: Mapping[str, str], width: str, missing: Sequence[str]
 ) -> DataFrame:
-    """Type the fields at the given places, and say for each bad line what is wrong with it."""
-    texts = {f"_{f.name}": present_sql(f"get(fields, {places[f.name]})", missing) for f in fields}
-    typed = with_sql(with_sql(records, texts), {f.name: typed_sql(quote(f"_{f.name}"), f.type) for f in fields})
-    misfits = " ".join(
-        f"WHEN {quote(f.name)} IS NULL AND ({f.required} OR {quote('_' + f.name)} IS NOT NULL) THEN {literal(f.name)}"
-        for f in fields
-    )
-    judged = with_sql(typed, {"column_name": f"CASE WHEN NOT array_size(fields) <=> {width} THEN NULL {misfits} END"})
-    reason = f"""CASE WHEN {width} IS NULL THEN 'header' WHEN fields IS NULL THEN 'quoting'
-        WHEN array_size(fields) <> {width} THEN 'field_count' WHEN column_name IS NOT NULL THEN 'type' END"""
-    names = [quote(f.name) for f in fields]
-    return judged.selectExpr(*LINE_KEY, *names, f"{reason} AS reason", "column_name", "line_text")
+    """Type the fields, and say for each bad line what is wrong with it.
+
+    ``places`` has the SQL text of each field's position in a line, and ``width`` that of the expected count.
+    """
+    texts, values, misfits = {}, {}, []
+    for field in fields:
+        text = quote(f"_text_{field.name}")
+        texts[f"_text_{field.name}"] = present_sql(f"get(fields, {places[field.name]})", missing)
+        values[field.name] = typed_sql(text, field.type)
+        expected = "true" if field.required else f"{text} IS NOT NULL"
+        misfits.append(f"WHEN {expected} AND {quote(field.name)} IS NULL THEN {literal(field.name)}")
+
+    first_misfit = f"if(array_size(fields) = {width}, CASE {' '.join(misfits)} END, NULL)"
+    reason = f"""CASE WHEN {width} IS NULL THEN 'header'
+        WHEN fields IS NULL THEN 'quoting'
+        WHEN array_size(fields) <> {width} THEN 'field_count'
+        WHEN column_name IS NOT NULL THEN 'type' END"""
+    for step in (texts, values, {"column_name": first_misfit}, {"reason": reason}):
+        records = with_sql(records, step)
+    return project(records, [*LINE_KEY, *values, "reason", "column_name", "line_text"])
 
 
 def parse_by_position(lines: DataFrame, fields: Sequence[Field], missing: Sequence[str]) -> DataFrame:

@@ -2,45 +2,56 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldstack.functions.sqltext import aliased, quote
+from foldstack.operators.cleaning import fill_missing
 from foldstack.operators.joins import restrict_to_keys
 from foldstack.operators.rollup import Rollup, feature_name
 from foldstack.sources.storage import read_json, replacing, versions, write_json
 
-# The running values kept for a column: how a delivery gives each, and how the stored (old) and the
-# delivered (new) ones combine. Squared deviations combine as in Chan, Golub and LeVeque (1979).
-_RUNNING = {
-    "min": ("min({0})", "least(old.{min}, new.{min})"),
-    "max": ("max({0})", "greatest(old.{max}, new.{max})"),
-    "n": ("count({0})", "coalesce(old.{n}, 0) + new.{n}"),
-    "sum": ("coalesce(sum(double({0})), 0D)", "coalesce(old.{sum}, 0D) + new.{sum}"),
-    "squares": (
-        "coalesce(var_pop({0}) * count({0}), 0D)",
+
+class _RunningValue(NamedTuple):
+    """How a delivery's ``{column}`` gives a value, and how the stored ``old`` and delivered ``new`` combine."""
+
+    measured: str | None
+    combined: str
+
+
+# Squared deviations combine as in Chan, Golub and LeVeque (1979). Distinct values are counted apart.
+_RUNNING_VALUES = {
+    "min": _RunningValue("min({column})", "least(old.{min}, new.{min})"),
+    "max": _RunningValue("max({column})", "greatest(old.{max}, new.{max})"),
+    "n": _RunningValue("count({column})", "coalesce(old.{n}, 0) + new.{n}"),
+    "sum": _RunningValue("coalesce(sum(double({column})), 0D)", "coalesce(old.{sum}, 0D) + new.{sum}"),
+    "squares": _RunningValue(
+        "coalesce(var_pop({column}) * count({column}), 0D)",
         """coalesce(old.{squares}, 0D) + new.{squares} + coalesce(
             pow(try_divide(old.{sum}, old.{n}) - try_divide(new.{sum}, new.{n}), 2)
             * old.{n} * try_divide(new.{n}, old.{n} + new.{n}), 0D)""",
     ),
+    "distinct": _RunningValue(None, "coalesce(old.{distinct}, 0) + new.{distinct}"),
 }
 
 # Each statistic in terms of the running values.
-_FINISHED = {
+_VARIANCE = "CASE WHEN {n} < 2 THEN NULL WHEN {min} = {max} THEN 0D ELSE {squares} / ({n} - 1) END"
+_STATISTICS = {
     "min": "{min}",
     "max": "{max}",
     "sum": "{sum}",
     "mean": "try_divide({sum}, {n})",
-    "var": "CASE WHEN {n} < 2 THEN NULL WHEN {min} = {max} THEN 0D ELSE {squares} / ({n} - 1) END",
-    "std": "CASE WHEN {n} < 2 THEN NULL WHEN {min} = {max} THEN 0D ELSE sqrt({squares} / ({n} - 1)) END",
+    "var": _VARIANCE,
+    "std": f"sqrt({_VARIANCE})",
     "nunique": "{distinct}",
     "size": "_rows",
 }
 
 
-def _running_names(column: str) -> dict[str, str]:
-    return {part: quote(f"_{column}_{part}") for part in [*_RUNNING, "distinct"]}
+def _for_column(template: str, column: str) -> str:
+    return template.format(column=quote(column), **{value: quote(f"_{column}_{value}") for value in _RUNNING_VALUES})
 
 
 @dataclass(frozen=True)
@@ -67,18 +78,18 @@ class StoredRollup:
         return self._history()[0]
 
     def read(self) -> DataFrame:
-        """The features, equal to those of one roll-up over all delivered rows."""
+        """The statistics of the roll-up's measures, as one pass over all delivered rows would give them."""
         _, live = self._history()
         if not live:
             raise FileNotFoundError(f"No delivery has been merged into {self.folder}")
         features = {
-            feature_name(self.rollup.prefix, column, statistic): _FINISHED[statistic].format(**_running_names(column))
+            feature_name(self.rollup.prefix, column, statistic): _for_column(_STATISTICS[statistic], column)
             for column, statistics in self.rollup.measures.items()
             for statistic in statistics
         }
         if self.rollup.count_rows:
             features[feature_name(self.rollup.prefix, "count")] = "_rows"
-        return self._latest(self._stored(live, "rows")).select(self.key, *aliased(features))
+        return self._newest(self._stored(live, "rows")).select(self.key, *aliased(features))
 
     def merge(self, delivery: str, rows: DataFrame, keys: DataFrame | None = None) -> bool:
         """Update and insert the keys in ``rows`` that are among ``keys``. False if it was merged before."""
@@ -86,29 +97,17 @@ class StoredRollup:
         if delivery in merged:
             return False
         rows = rows.where(F.col(self.key).isNotNull())
-        fresh, combined = {"_rows": "count(1)"}, {"_rows": "coalesce(old._rows, 0) + new._rows"}
-        for column, statistics in self.rollup.measures.items():
-            for part, (start, combine) in _RUNNING.items():
-                if any(f"{{{part}}}" in _FINISHED[statistic] for statistic in statistics):
-                    fresh[f"_{column}_{part}"] = start.format(quote(column))
-                    combined[f"_{column}_{part}"] = combine.format(**_running_names(column))
-        changes = restrict_to_keys(rows.groupBy(self.key).agg(*aliased(fresh)), keys, self.key)
-
         with replacing(self.spark, self.folder) as version:
-            for column in self._distinct_columns():
-                name = f"_{column}_distinct"
-                unseen = self._store_unseen_values(rows, keys, column, live, version)
-                changes = changes.join(unseen.groupBy(self.key).agg(F.count("*").alias(name)), self.key, "left")
-                changes = changes.fillna({quote(name): 0})
-                combined[name] = f"coalesce(old.{quote(name)}, 0) + new.{quote(name)}"
+            changes = restrict_to_keys(self._measure(rows), keys, self.key)
+            for column in self._columns_needing("distinct"):
+                counts = self._count_unseen_values(rows, keys, column, live, version)
+                changes = fill_missing(changes.join(counts, self.key, "left"), {f"_{column}_distinct": 0})
             changes = changes.withColumn("_merge", F.lit(len(merged)))
             if live:
-                touched = rows.select(self.key).distinct()
-                old = self._latest(restrict_to_keys(self._stored(live, "rows", changes), touched, self.key))
-                joined = changes.alias("new").join(old.alias("old"), self.key, "left")
-                changes = joined.select(self.key, *aliased(combined), "new._merge")
+                stored, touched = self._stored(live, "rows", changes), rows.select(self.key).distinct()
+                changes = self._combine(self._newest(restrict_to_keys(stored, touched, self.key)), changes)
             changes.write.parquet(f"{version}/rows")
-            write_json(self.spark, f"{version}/log.json", {"deliveries": [*merged, delivery], "live": len(live) + 1})
+            self._write_log(version, [*merged, delivery], len(live) + 1)
         if len(live) >= self.compact_every:
             self.compact()
         return True
@@ -119,38 +118,64 @@ class StoredRollup:
         if len(live) < 2:
             return
         with replacing(self.spark, self.folder) as version:
-            self._latest(self._stored(live, "rows")).write.parquet(f"{version}/rows")
-            for column in self._distinct_columns():
+            self._newest(self._stored(live, "rows")).write.parquet(f"{version}/rows")
+            for column in self._columns_needing("distinct"):
                 self._stored(live, f"values_{column}").write.parquet(f"{version}/values_{column}")
-            write_json(self.spark, f"{version}/log.json", {"deliveries": merged, "live": 1})
+            self._write_log(version, merged, 1)
 
-    def _history(self) -> tuple[list[str], list[str]]:
-        """The merged deliveries, and the versions that together hold the table."""
-        found = versions(self.spark, self.folder)
-        if not found:
-            return [], []
-        log = read_json(self.spark, f"{found[-1]}/log.json")
-        return log["deliveries"], found[-log["live"] :]
-
-    def _distinct_columns(self) -> list[str]:
-        return [column for column, statistics in self.rollup.measures.items() if "nunique" in statistics]
-
-    def _stored(self, live: Sequence[str], part: str, like: DataFrame | None = None) -> DataFrame:
-        reader = self.spark.read if like is None else self.spark.read.schema(like.schema)
-        return reader.parquet(*(f"{version}/{part}" for version in live))
+    def _columns_needing(self, value: str) -> list[str]:
+        return [
+            column
+            for column, statistics in self.rollup.measures.items()
+            if any(f"{{{value}}}" in _STATISTICS[statistic] for statistic in statistics)
+        ]
+
+    def _measure(self, rows: DataFrame) -> DataFrame:
+        measured = {
+            f"_{column}_{name}": _for_column(value.measured, column)
+            for name, value in _RUNNING_VALUES.items()
+            for column in self._columns_needing(name)
+            if value.measured
+        }
+        return rows.groupBy(self.key).agg(F.count("*").alias("_rows"), *aliased(measured))
 
-    def _latest(self, stored: DataFrame) -> DataFrame:
-        """Each key's newest row. A key has at most one row per version."""
-        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_merge")))
-        return stored.withColumn("_age", age).where("_age = 1").drop("_age")
+    def _combine(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        combined = {
+            f"_{column}_{name}": _for_column(value.combined, column)
+            for name, value in _RUNNING_VALUES.items()
+            for column in self._columns_needing(name)
+        }
+        combined |= {"_rows": "coalesce(old._rows, 0) + new._rows", "_merge": "new._merge"}
+        return new.alias("new").join(old.alias("old"), self.key, "left").select(self.key, *aliased(combined))
 
-    def _store_unseen_values(
+    def _count_unseen_values(
         self, rows: DataFrame, keys: DataFrame | None, column: str, live: Sequence[str], version: str
     ) -> DataFrame:
-        """An exact distinct count needs the values themselves. They are kept as rows, not as a set per key."""
+        """Store and count each key's values that are new. They are kept as rows, so no key's set has to fit a task."""
         values = rows.select(self.key, F.col(quote(column)).alias("value")).where("value IS NOT NULL").distinct()
         values = restrict_to_keys(values, keys, self.key)
         if live:
             values = values.join(self._stored(live, f"values_{column}", values), [self.key, "value"], "anti")
         values.write.parquet(f"{version}/values_{column}")
-        return self._stored([version], f"values_{column}", values)
+        unseen = self._stored([version], f"values_{column}", values)
+        return unseen.groupBy(self.key).agg(F.count("*").alias(f"_{column}_distinct"))
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        """Each key's last row. A key has at most one per version."""
+        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_merge")))
+        return stored.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _stored(self, live: Sequence[str], part: str, like: DataFrame | None = None) -> DataFrame:
+        reader = self.spark.read if like is None else self.spark.read.schema(like.schema)
+        return reader.parquet(*(f"{version}/{part}" for version in live))
+
+    def _write_log(self, version: str, deliveries: Sequence[str], live_versions: int) -> None:
+        write_json(self.spark, f"{version}/log.json", {"deliveries": deliveries, "live_versions": live_versions})
+
+    def _history(self) -> tuple[list[str], list[str]]:
+        """The merged deliveries, and the live versions: those that together hold the table."""
+        found = versions(self.spark, self.folder)
+        if not found:
+            return [], []
+        log = read_json(self.spark, f"{found[-1]}/log.json")
+        return log["deliveries"], found[-log["live_versions"] :]

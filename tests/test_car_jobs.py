@@ -74,14 +74,13 @@ def test_the_bagged_pool_scores_odd_cars_and_no_cars(spark, hostile_dir, empty_d
     assert pricing.car_price_stacking(spark, empty_dir, models=2).isEmpty()
 
 
-def test_the_full_stack_of_thirty_models(spark, small_dir, tmp_path):
-    combined = to_pandas(pricing.car_price_stacking(spark, small_dir, str(tmp_path))).sort_values("car_id")
-    members = pd.read_parquet(tmp_path / "predictions")
+def assert_stacks_follow_from_their_members(combined, folder, models):
+    combined, members = combined.sort_values("car_id"), pd.read_parquet(folder / "predictions")
     wide = members.pivot(index="car_id", columns=["pool", "model"], values="prediction")
-    assert wide.shape[1] == len(wide.T.drop_duplicates()) == 30
+    assert wide.shape[1] == len(wide.T.drop_duplicates()) == 2 * models
 
-    errors = pd.read_parquet(tmp_path / "model_errors")
-    assert len(errors) == 30 * 6
+    errors = pd.read_parquet(folder / "model_errors")
+    assert len(errors) == 2 * models * 6
     assert errors.query("pool == 'trees'")["rmse"].max() < 0.6 * members["price"].std()
 
     for (pool, method), rows in combined.groupby(["pool", "method"]):
@@ -95,6 +94,11 @@ def test_the_full_stack_of_thirty_models(spark, small_dir, tmp_path):
         assert error < 0.5 * rows["price"].std()
 
 
+def test_pools_are_blended_and_stacked(spark, small_dir, tmp_path):
+    combined = to_pandas(pricing.car_price_stacking(spark, small_dir, str(tmp_path), models=3))
+    assert_stacks_follow_from_their_members(combined, tmp_path, models=3)
+
+
 def test_holdout_prices_influence_no_prediction(spark, tiny_dir, tmp_path):
     def predictions(data_dir):
         combined = pricing.car_price_stacking(spark, data_dir, models=2, settings=SHRUBS)

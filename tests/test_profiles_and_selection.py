@@ -125,7 +125,8 @@ def test_a_fraction_on_the_threshold_is_not_flagged(table):
 
 def test_indicators_can_be_correlated_and_then_kept_or_dropped(table):
     rules = PruningRules(correlation_threshold=0.999, correlate_indicators=True)
-    verdicts = judge_features(table.select("id", "x", "c"), "id", None, rules, ["collinear"])
+    verdicts = judge_features(table.select("id", "x", "c"), "id", None, rules, ["collinear", "single_unique"])
+    assert verdicts.remove(["single_unique"]).columns == ["id", "x", "c"]
     assert verdicts.remove().columns == ["id", "x", "c", "c_a"]
     assert verdicts.remove(keep_indicators=False).columns == ["id", "x", "c"]
 
