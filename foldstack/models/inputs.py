@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldstack.functions.sqltext import aliased, literal, quote
+from foldstack.operators.columns import stack_numbers
 from foldstack.operators.splits import FOLDS
 from foldstack.sources.storage import checkpoint
 
@@ -53,9 +54,7 @@ class FeatureLayout:
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str], arities: Mapping[str, int] | None = None) -> Self:
         """Learn the layout from training rows, in one pass."""
-        cells = ", ".join(f"double({quote(name)})" for name in features)
-        values = df.selectExpr(f"posexplode(CAST(array({cells}) AS array<double>)) AS (place, value)")
-        summaries = sorted(values.groupBy("place").agg(*aliased(_SUMMARY)).collect())
+        summaries = sorted(stack_numbers(df, features).groupBy("place").agg(*aliased(_SUMMARY)).collect())
         varying = {features[s.place]: s for s in summaries if s.gaps < s.rows and s.low < s.high}
         rows = summaries[0].rows if summaries else 0
         # MLlib also needs more rows than levels in every fit.

@@ -8,10 +8,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from foldstack.functions.sqltext import aliased, literals, quote
-from foldstack.operators.columns import column_tags, columns_except, tag_columns, titles, unique_names
+from foldstack.operators.columns import column_tags, columns_except, stack_numbers, tag_columns, titles, unique_names
 
 # Statistics skip missing values. The sum of no values is 0; var and std are the sample forms.
 # Mean and std are spelled through other aggregates, which Spark then computes only once.
@@ -93,10 +92,8 @@ def roll_up(df: DataFrame, key: str, rollup: Rollup) -> DataFrame:
 def _to_long(
     df: DataFrame, key: str, columns: Sequence[str], headings: Mapping[str, Iterable[str]], value: str
 ) -> DataFrame:
-    cells = ", ".join(f"double({quote(name)})" for name in columns)
-    exploded = df.select(quote(key), F.expr(f"posexplode(array({cells})) AS (_place, {value})"))
-    described = aliased({name: f"array({literals(texts)})[_place]" for name, texts in headings.items()})
-    return exploded.select(quote(key), *described, value)
+    described = aliased({name: f"array({literals(texts)})[place]" for name, texts in headings.items()})
+    return stack_numbers(df, columns, [key]).select(quote(key), *described, *aliased({value: "value"}))
 
 
 def features_as_rows(df: DataFrame, key: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 
 # Settings that the jobs also give a session which they didn't build, unless its owner has chosen otherwise.
 RUNTIME_DEFAULTS = {
-    # Wide tables make generated methods that the JVM refuses to compile above this size, and interprets
-    # about six times more slowly. With the limit, Spark splits the work over small methods instead.
+    # Wide tables make generated methods that the JVM only interprets, because they exceed this size. With the
+    # limit, Spark splits such a stage over small methods instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 

@@ -14,7 +14,7 @@ from foldstack.concurrency import run_concurrently
 from foldstack.functions.csv_fields import present_sql, split_fields, typed_sql
 from foldstack.functions.sqltext import aliased, literal, quote
 from foldstack.operators.columns import project, with_sql
-from foldstack.operators.joins import broadcast_if_small, union_all
+from foldstack.operators.joins import broadcast_if_small
 from foldstack.sources.csv_files import number_file_rows
 from foldstack.sources.storage import checkpoint, exists
 
@@ -135,22 +135,20 @@ def infer_file_schemas(lines: DataFrame, missing: Sequence[str], date_heading: s
     headers = _headers(lines)
     widths = broadcast_if_small(headers.selectExpr("file_name", "array_size(fields) AS width"))
     records = split_lines(lines.where("line_no <> 1")).join(widths, "file_name").where("array_size(fields) = width")
-    cells = union_all(
-        [
-            records.selectExpr("file_name", "posexplode(fields) AS (place, field)"),
-            headers.selectExpr("file_name", "posexplode(fields) AS (place, heading)"),
-        ]
+    cells = records.selectExpr("file_name", "posexplode(fields) AS (place, field)")
+    value, kinds = present_sql("field", missing), ("boolean", "bigint", "double")
+    counts = {"records": "count(1)", "present": f"count({value})"}
+    counts |= {f"fitting_{kind}": f"count({typed_sql(value, kind)})" for kind in kinds}
+    tallies = cells.groupBy("file_name", "place").agg(*aliased(counts))
+
+    columns = headers.selectExpr("file_name", "posexplode(fields) AS (place, column_name)")
+    first_fit = " ".join(f"WHEN fitting_{kind} = present THEN '{kind}'" for kind in kinds)
+    return columns.join(tallies, ["file_name", "place"], "left").fillna(0).selectExpr(
+        "file_name",
+        "place + 1 AS column_no",
+        "column_name",
+        f"""CASE WHEN column_name = {literal(date_heading)} THEN 'timestamp'
+            WHEN present = 0 THEN 'empty' {first_fit} ELSE 'string' END AS inferred_type""",
+        "records",
+        "records - present AS missing",
     )
-    value = present_sql("field", missing)
-    fitting = " ".join(
-        f"WHEN count({typed_sql(value, kind)}) = count({value}) THEN '{kind}'"
-        for kind in ("boolean", "bigint", "double")
-    )
-    verdict = {
-        "column_name": "max(heading)",
-        "inferred_type": f"""CASE WHEN max(heading) = {literal(date_heading)} THEN 'timestamp'
-            WHEN count({value}) = 0 THEN 'empty' {fitting} ELSE 'string' END""",
-        "records": "count(field)",
-        "missing": f"count(field) - count({value})",
-    }
-    return cells.groupBy("file_name", F.expr("place + 1 AS column_no")).agg(*aliased(verdict))
