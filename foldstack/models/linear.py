@@ -42,6 +42,7 @@ class Formula:
 
     @property
     def predictors(self) -> list[str]:
+        """The categories and then the numbers."""
         return [*self.categories, *self.numbers]
 
 

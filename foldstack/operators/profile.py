@@ -166,7 +166,8 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 100) -> DataFra
         }
         for name, (low, high) in bounds.items()
     )
-    binned = df.select(inline_rows(places)).selectExpr("feature", f"int(place - int(place >= {bins})) AS bin")
+    closed_at_top = f"int(if(place >= {bins}, {bins - 1}, place))"
+    binned = df.select(inline_rows(places)).selectExpr("feature", f"{closed_at_top} AS bin")
     return count_bins(binned, bounds, bins)
 
 

@@ -50,10 +50,12 @@ class RunName:
 
     @property
     def out_of_fold(self) -> str:
+        """The name of the output with the training rows' labels and predictions."""
         return f"train_{self.run}-oof_{self.digits}_{self.minute}.csv.gz"
 
     @property
     def submission(self) -> str:
+        """The name of the output with the test rows' predictions."""
         return f"submission_{self.run}_{self.digits}_{self.minute}.csv.gz"
 
 

@@ -185,6 +185,19 @@ def test_the_selection_run_stores_what_no_method_flags(spark, tiny_dir, tmp_path
     assert json.loads((tmp_path / "flag_counts.json").read_text())["missing"] == report["too_missing"].sum()
 
 
+@pytest.mark.parametrize(
+    ("change", "complaint"),
+    [
+        ({"cumulative_importance": None}, "cumulative_importance"),
+        ({"boosting": None}, "boosting"),
+        ({"boosting": replace(STUMPS, metric=None, patience=None)}, "metric"),
+    ],
+)
+def test_the_selection_run_refuses_incomplete_rules(spark, tiny_dir, change, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        selection.feature_selection_run(spark, tiny_dir, rules=replace(selection.RULES, **change))
+
+
 @pytest.mark.parametrize("keep_indicators", [True, False])
 def test_the_pruned_matrix_keeps_train_and_test_alike(spark, tiny_dir, tmp_path, keep_indicators):
     rules = replace(MATRIX_RULES, boosting=STUMPS, fits=2)
