@@ -189,7 +189,7 @@ def decode(ids: Column, tokenizer_json: str) -> Column:
         return F.array_join(F.transform(ids, lambda number: F.get(table, number)), separator)
 
     if config.get("decoder") is None:
-        return joined(tokens, " ")
+        return joined(tokens, " ").alias("text")
     if config["decoder"]["type"] != "ByteLevel":
         raise ValueError(f"The decoder {config['decoder']['type']} is not supported")
     alphabet = _byte_alphabet()
@@ -198,4 +198,4 @@ def decode(ids: Column, tokenizer_json: str) -> Column:
         return bytes(map(alphabet.get, token)) if alphabet.keys() >= set(token) else token.encode()
 
     hex_digits = joined({number: as_bytes(token).hex() for number, token in tokens.items()}, "")
-    return F.make_valid_utf8(F.unhex(hex_digits).cast("string"))
+    return F.make_valid_utf8(F.unhex(hex_digits).cast("string")).alias("text")
