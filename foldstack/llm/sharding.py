@@ -5,7 +5,6 @@ bytes per slot. When data grows or the number of shards changes, the map is edit
 the records of the slots that moved belong somewhere else.
 """
 
-import heapq
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -48,6 +47,25 @@ class SlotLoads:
         return cls(rows, sizes)
 
 
+def _even_out(held: Sequence[set[int]], sizes: Sequence[int], tolerance: float) -> None:
+    """Move slots from the heaviest shard to the lightest, each time the one that best fills the nearer to even."""
+    loads = {shard: sum(sizes[slot] for slot in slots) for shard, slots in enumerate(held)}
+    while True:
+        heavy, light, even = max(loads, key=loads.get), min(loads, key=loads.get), sum(loads.values()) / len(loads)
+        gap, wanted = loads[heavy] - loads[light], min(loads[heavy] - even, even - loads[light])
+        if gap <= tolerance * even:
+            return
+        helpful = [(abs(sizes[slot] - wanted), slot) for slot in held[heavy] if 0 < sizes[slot] < gap]
+        if not helpful:
+            del loads[heavy]
+            continue
+        _, slot = min(helpful)
+        held[heavy].remove(slot)
+        held[light].add(slot)
+        loads[heavy] -= sizes[slot]
+        loads[light] += sizes[slot]
+
+
 @dataclass(frozen=True)
 class SlotMap:
     """The shard, from 0 to ``shards - 1``, that owns each slot."""
@@ -61,35 +79,27 @@ class SlotMap:
         """A first map for slots of these sizes."""
         return cls(0, [-1] * len(sizes), version=0).rebalanced(sizes, shards)
 
-    def rebalanced(self, sizes: Sequence[int], shards: int | None = None, slack: float = 0.005) -> "SlotMap":
+    def rebalanced(self, sizes: Sequence[int], shards: int | None = None, tolerance: float = 0.005) -> "SlotMap":
         """The next version, for new slot sizes or a new number of shards, with few bytes changing owner.
 
-        A shard keeps as many of its slots as fit into an even share plus ``slack``. The other slots go, largest first,
-        to whichever shard is then the lightest. Empty ones go to the shard with the fewest slots, to fill evenly later.
+        Slots without a shard go, largest first, to whichever is then the lightest; empty ones go to that with the
+        fewest slots, to fill evenly later. Heavy shards then hand slots to light ones until they differ by no more
+        than ``tolerance`` of an even share, or no slot is small enough to help.
         """
         shards = self.shards if shards is None else shards
         if len(sizes) != len(self.owners) or not 0 < shards <= len(sizes):
             raise ValueError(f"Can't deal {len(sizes)} slots to {shards} shards with a map of {len(self.owners)} slots")
-        limit = (1 + slack) * sum(sizes) / shards
-        owners, loads, held, homeless = list(self.owners), [0] * shards, [0] * shards, []
-        for slot in sorted(range(len(sizes)), key=lambda slot: -sizes[slot]):
-            owner = owners[slot]
-            if 0 <= owner < shards and (loads[owner] + sizes[slot] <= limit or not (loads[owner] and sizes[slot])):
-                loads[owner] += sizes[slot]
-                held[owner] += 1
-            else:
-                homeless.append(slot)
-
-        def deal(weights: dict[int, int], burdens: Sequence[int]) -> None:
-            lightest = sorted((burden, shard) for shard, burden in enumerate(burdens))
-            for slot, weight in weights.items():
-                burden, owners[slot] = lightest[0]
-                held[owners[slot]] += 1
-                heapq.heapreplace(lightest, (burden + weight, owners[slot]))
-
-        deal({slot: sizes[slot] for slot in homeless if sizes[slot]}, loads)
-        deal({slot: 1 for slot in homeless if not sizes[slot]}, held)
-        return SlotMap(shards, owners, self.version + 1)
+        held, loads = [set() for _ in range(shards)], [0] * shards
+        homeless_last = sorted(range(len(sizes)), key=lambda slot: (not 0 <= self.owners[slot] < shards, -sizes[slot]))
+        for slot in homeless_last:
+            if not 0 <= (shard := self.owners[slot]) < shards:
+                burdens = loads if sizes[slot] else list(map(len, held))
+                shard = burdens.index(min(burdens))
+            held[shard].add(slot)
+            loads[shard] += sizes[slot]
+        _even_out(held, sizes, tolerance)
+        owners = {slot: shard for shard, slots in enumerate(held) for slot in slots}
+        return SlotMap(shards, [owners[slot] for slot in range(len(sizes))], self.version + 1)
 
     def moves_from(self, earlier: "SlotMap") -> dict[int, tuple[int, int]]:
         """The old and the new shard of each slot that has changed owner."""
