@@ -55,7 +55,12 @@ _FORMS = {
     ),
 }
 _IDLE_CUES = ("token ~", "password ~", "secret ^~", "call ~", "key = ~", "contact ^~", "phone ~", "dr ~", "ms ^~")
-_FILLER = ("~",) * 12 + ("^~", "^~", "~,", "~.", "~. ^~", "~~", "^^^^!!", "~:", '"~"', "~é", "É~")
+_FILLER = (
+    *("~",) * 12,
+    *("^~", "^~", "~,", "~.", "~~", "^^^^!!", "~:", '"~"', "~é", "É~"),
+    # Abbreviations and very short sentences look like titles.
+    *("~. ^~", "^. ^~", "^. ^~.", "^~. ^~", "^a. ^~ ^~", "^. ^."),
+)
 
 
 def _fill(form: str, rng: random.Random) -> str:
