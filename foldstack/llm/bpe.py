@@ -5,14 +5,13 @@ token, and the state of the next longer prefix is the one token that ends there
 begins. A depth-first walk over a trie of words keeps these states on a stack, and a prefix is encoded once however many
 words share it. The work is linear in a word's length.
 
-Each task does this for the words that it hasn't met yet; nothing is shuffled. The ``tokenizers`` library only
+Each worker does this for the words that it hasn't met yet; nothing is shuffled. The ``tokenizers`` library only
 normalizes and splits words, so that they follow its Unicode tables exactly.
 """
 
 import json
 import math
 import re
-from array import array
 from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
@@ -22,7 +21,7 @@ from tokenizers import Tokenizer
 
 from foldstack.llm.batches import Batches, blocks_of, map_batches
 from foldstack.llm.corpus import text_or_empty
-from foldstack.llm.pieces import may_cut_at_words, piecewise, word_splitter
+from foldstack.llm.pieces import PieceEncoder, may_cut_at_words, plain_word_speller, word_splitter, worker_encoder
 
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _PIECES_PER_TRIE = 50_000
@@ -123,22 +122,24 @@ class TrieEncoder:
         return encoded
 
 
-def _piece_encoder(tables: Mapping, splitter_json: str, specials: Mapping[str, int]):
-    """A function from pieces of text to their packed ids. Special tokens are matched before anything is normalized."""
-    trie, split = TrieEncoder(**tables), word_splitter(Tokenizer.from_str(splitter_json))
+def _piece_encoder(tables: Mapping, splitter_json: str, specials: Mapping[str, int]) -> PieceEncoder:
+    """Encodes pieces with the trie. Special tokens are matched before anything is normalized."""
+    splitter = Tokenizer.from_str(splitter_json)
+    trie, split, spell = TrieEncoder(**tables), word_splitter(splitter), plain_word_speller(splitter)
     special = re.compile(f"({'|'.join(map(re.escape, sorted(specials, key=len, reverse=True))) or '(?!)'})")
 
     def units(piece: str) -> list[str | int]:
+        if word := spell(piece):
+            return [word]
         parts = special.split(piece)
         return [unit for part in parts for unit in ([specials[part]] if part in specials else split(part))]
 
-    def encode(pieces: list[str]) -> Iterator[bytes]:
+    def encode(pieces: list[str]) -> Iterator[list[int]]:
         for block in blocks_of(len(pieces), _PIECES_PER_TRIE):
             parsed = list(map(units, pieces[block]))
             ids = trie.encode({unit for piece in parsed for unit in piece if isinstance(unit, str)})
             ids.update((number, [number]) for number in specials.values())
-            for piece in parsed:
-                yield array("i", [number for unit in piece for number in ids[unit]]).tobytes()
+            yield from ([number for unit in piece for number in ids[unit]] for piece in parsed)
 
     return encode
 
@@ -156,10 +157,11 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     specials = {token["content"]: token["id"] for token in added}
     splitter_json = json.dumps(config | {"model": {"type": "BPE", "vocab": specials, "merges": []}})
     at_words = may_cut_at_words(Tokenizer.from_str(splitter_json))
-    tables = docs.sparkSession.sparkContext.broadcast(merge_tables(config["model"]))
+    arguments = (merge_tables(config["model"]), splitter_json, specials)
+    encoder = worker_encoder(docs.sparkSession, _piece_encoder, arguments, at_words)
 
     def encode(batches: Batches) -> Batches:
-        encode_texts = piecewise(_piece_encoder(tables.value, splitter_json, specials), at_words)
+        encode_texts = encoder()
         for batch in batches:
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encode_texts(batch["text"])})
 

@@ -7,19 +7,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from foldstack.llm.batches import Words, expand_ranges, offsets_of
+from foldstack.llm.batches import Words, expand_ranges, mix, offsets_of
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.iinfo(np.uint64).max
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit numbers, one to one, with the SplitMix64 finalizer."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 class ShingleSets(NamedTuple):
     """The distinct shingles of each text, as sorted 64-bit hashes: ``hashes[offsets[i]:offsets[i + 1]]``."""
 

@@ -1,4 +1,4 @@
-"""Tokenizing texts piece by piece, so that each distinct piece is encoded only once in a task.
+"""Tokenizing texts piece by piece, so that each distinct piece is encoded about once by a worker.
 
 Tokenizers that first split a text into words never let a token cross a word's border. Cutting at some of those borders
 beforehand therefore changes nothing, and the pieces recur so often that most of the work goes away.
@@ -7,24 +7,31 @@ beforehand therefore changes nothing, and the pieces recur so often that most of
 import os
 import re
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from foldstack.llm.batches import Memo, Words, expand_ranges, flat_bytes, lists_of, offsets_of
+from foldstack.llm.batches import expand_ranges, flat_bytes, lists_of, mix, offsets_of
 
-ID_TYPE = np.dtype("<i4")
+PieceEncoder = Callable[[list[str]], Iterable[Sequence[int]]]
 
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
+# The signs that special tokens are written with are never cut at.
+_PUNCTUATION = "".join(sign for sign in string.punctuation if sign not in "<>|_/")
+_UNCUT_SPECIAL = re.compile(r"<[\w|/]*>")
 _ENDS_WORD = np.isin(np.arange(256), list(_ALPHANUMERIC))
-_FOLLOWS_WORD = np.isin(np.arange(256), list(b" \n.,;:!?"))
+_FOLLOWS_WORD = np.isin(np.arange(256), list(f" \n{_PUNCTUATION}".encode())).tobytes()
 # No character that begins with one of these bytes is white space.
 _BEGINS_WORD = np.isin(np.arange(256), [*_ALPHANUMERIC, *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
-_UNCUT_SPECIAL = re.compile(r"<[^\s.,;:!?]*>")
-_PROBE = "It's 12, or  3.5; Été: où?\n\n Yes!! ok \n end\n"
+_PROBE = "It's 12, or  3.5; Été: où?\n\n Yes!! ok \n end\n" + "".join(f"a{sign}1{sign}" for sign in _PUNCTUATION)
+# The Latin, Greek and Cyrillic letters. None of them combines with a neighbour when it is normalized.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x391, 0x3CA), *range(0x410, 0x450)])))
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -41,12 +48,26 @@ def word_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
     return lambda text: [word for word, _ in split(normalize(text))]
 
 
+def plain_word_speller(tokenizer: Tokenizer) -> Callable[[str], str | None]:
+    """A shortcut through :func:`word_splitter` for a run of common letters, perhaps after a space; else ``None``.
+
+    It spells the word letter by letter as the tokenizer would, provided that the tokenizer itself treats them so.
+    """
+    split = word_splitter(tokenizer)
+    letters = "".join(letter for letter in _LETTERS if len(split(letter)) == 1)
+    spellings = {ord(sign): "".join(split(sign)) for sign in f" {letters}"}
+    if not may_cut_at_words(tokenizer) or any(split(w) != [w.translate(spellings)] for w in (letters, f" {letters}")):
+        return lambda piece: None
+    is_plain = re.compile(f" ?[{letters}]+").fullmatch
+    return lambda piece: is_plain(piece) and piece.translate(spellings)
+
+
 def cut_into_pieces(texts: pa.Array, at_words: bool = True) -> pa.ListArray:
     """Cut before each space that a word follows, and between a word and its punctuation. No byte is lost."""
     data, offsets = flat_bytes(texts)
     opens = np.zeros(len(data) + 1, bool)
     if at_words:
-        places = np.flatnonzero(_FOLLOWS_WORD.take(data[1:-1])) + 1
+        places = np.flatnonzero(np.frombuffer(data[1:-1].tobytes().translate(_FOLLOWS_WORD), bool)) + 1
         opens[places] = _ENDS_WORD[data[places - 1]] | ((data[places] == 32) & _BEGINS_WORD[data[places + 1]])
         # A text's last space is followed by the next text, not by a word of its own.
         opens[offsets - 1] = False
@@ -64,16 +85,70 @@ def may_cut_at_words(tokenizer: Tokenizer) -> bool:
     return plain and split(_PROBE) == [word for piece in pieces for word in split(piece)]
 
 
-def piecewise(encode: Callable[[list[str]], Iterable[bytes]], at_words: bool) -> Callable[[pa.Array], pa.ListArray]:
-    """Turn an encoder of pieces, which gives each one's ids as packed ``ID_TYPE``, into an encoder of texts."""
-    remembered = Memo(encode)
-
-    def encode_texts(texts: pa.Array) -> pa.ListArray:
-        pieces = Words.of(cut_into_pieces(texts, at_words))
-        packed = remembered(pieces.distinct)
-        ids = np.frombuffer(b"".join(packed), ID_TYPE)
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-        used = lengths[pieces.codes]
-        return lists_of(ids[expand_ranges(offsets_of(lengths)[pieces.codes], used)], offsets_of(used)[pieces.offsets])
-
-    return encode_texts
+class TextEncoder:
+    """Encodes batches of texts with an encoder of pieces, behind a cache of fixed size that is searched with NumPy.
+
+    A piece of under 24 bytes has one slot, which holds its bytes and where its ids lie in a pool. A newcomer takes the
+    slot over, and when the pool is full the cache starts afresh. Longer pieces are encoded once per batch.
+    """
+
+    _KEY_BYTES = 24
+
+    def __init__(self, encode: PieceEncoder, at_words: bool, slot_bits: int = 21, pool_ids: int = 2**23):
+        self._encode, self._at_words, self._slot_bits = encode, at_words, slot_bits
+        self._keys = np.zeros((2**slot_bits, self._KEY_BYTES // 8), np.uint64)
+        self._ranges = np.zeros((2**slot_bits, 2), np.int32)
+        self._pool, self._pool_ids, self._used = np.empty(pool_ids, np.int32), pool_ids, 0
+
+    def _keys_of(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each piece's first bytes, filled up with 0xFF, which UTF-8 never uses; and whether they are all of it."""
+        data, offsets = flat_bytes(pieces)
+        lengths = np.minimum(np.diff(offsets), self._KEY_BYTES)
+        padded = np.concatenate([data, np.zeros(self._KEY_BYTES, np.uint8)])
+        filling = np.triu(np.full((self._KEY_BYTES + 1, self._KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+        keys = sliding_window_view(padded, self._KEY_BYTES)[offsets[:-1]].view(np.uint64)
+        return keys | filling.take(lengths, axis=0), lengths < self._KEY_BYTES
+
+    def _add_to_pool(self, pieces: list[str]) -> np.ndarray:
+        """Encode pieces, and return the start and length of each one's ids."""
+        encoded = list(self._encode(pieces))
+        offsets = self._used + offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        if offsets[-1] > len(self._pool):
+            self._pool = np.pad(self._pool, (0, offsets[-1] - len(self._pool)))
+        self._pool[self._used : offsets[-1]] = np.fromiter(chain.from_iterable(encoded), np.int32)
+        self._used = offsets[-1]
+        return np.column_stack([offsets[:-1], np.diff(offsets)])
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. The texts must not be null."""
+        if self._used >= self._pool_ids:
+            self._keys[:], self._used = 0, 0
+        cut = cut_into_pieces(texts, self._at_words)
+        keys, short = self._keys_of(cut.values)
+        slots = (mix(keys[:, 0] + mix(keys[:, 1] + 3 * keys[:, 2])) >> (64 - self._slot_bits)).astype(np.int64)
+        differing, ranges = self._keys.take(slots, axis=0) ^ keys, self._ranges.take(slots, axis=0)
+        missing = np.flatnonzero(differing[:, 0] | differing[:, 1] | differing[:, 2] | ~short)
+
+        new = cut.values.take(missing).dictionary_encode()
+        ranges[missing] = self._add_to_pool(new.dictionary.to_numpy(zero_copy_only=False).tolist())[new.indices]
+        storable = missing[short[missing]]
+        taken, first = np.unique(slots[storable], return_index=True)
+        self._keys[taken], self._ranges[taken] = keys[storable[first]], ranges[storable[first]]
+        return lists_of(self._pool.take(expand_ranges(*ranges.T)), offsets_of(ranges[:, 1])[cut.offsets])
+
+
+def worker_encoder(
+    spark: SparkSession, build: Callable[..., PieceEncoder], arguments: tuple, at_words: bool
+) -> Callable[[], TextEncoder]:
+    """A function for tasks that gives their worker's encoder, whose pieces go to ``build(*arguments)``.
+
+    A worker keeps a broadcast value from one task to the next, so an encoder that is stored in it keeps its cache.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def encoder() -> TextEncoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(build(*shared.value["arguments"]), at_words)
+        return shared.value["encoder"]
+
+    return encoder

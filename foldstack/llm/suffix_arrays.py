@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from foldstack.llm.minhash import mix
+from foldstack.llm.batches import mix
 
 # Shorter fingerprints are cheaper to shuffle. One that collides only makes a run be examined in vain.
 _FINGERPRINT_BITS = 48

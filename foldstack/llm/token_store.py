@@ -7,8 +7,8 @@ indexed, so a filter on ``doc_id`` or ``offset`` skips nearly everything, and me
 is encoded once and written straight away, and no task needs to know about the others.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 import numpy as np
@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from foldstack.llm.batches import Batches, blocks_of, lists_of, map_batches, offsets_of
+from foldstack.llm.batches import Batches, lists_of, map_batches, offsets_of
 from foldstack.llm.corpus import joinable, text_or_empty
-from foldstack.llm.pieces import ID_TYPE, may_cut_at_words, piecewise
+from foldstack.llm.pieces import PieceEncoder, may_cut_at_words, plain_word_speller, worker_encoder
 from foldstack.sources.storage import publishing
 
 _SCHEMA = "doc_id bigint, part int, offset bigint, n_tokens bigint, ids array<int>"
-_PIECES_PER_CALL = 1_000
 
 
 @dataclass(frozen=True)
@@ -53,30 +52,28 @@ class Layout:
         }
 
 
-def _piece_encoder(tokenizer_json: str):
-    """A function from pieces of text to their packed ids, by the ``tokenizers`` library."""
+def _piece_encoder(tokenizer_json: str) -> PieceEncoder:
+    """Encodes pieces with the ``tokenizers`` library. Plain words go straight to its model, which is far quicker."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    spell, tokenize = plain_word_speller(tokenizer), tokenizer.model.tokenize
 
-    def encode(pieces: list[str]) -> Iterator[bytes]:
-        for block in blocks_of(len(pieces), _PIECES_PER_CALL):
-            encoding = tokenizer.encode(pieces[block], is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, ID_TYPE).tobytes()
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=block.stop - block.start)
-            borders = (offsets_of(lengths) * ID_TYPE.itemsize).tolist()
-            yield from [packed[start:end] for start, end in zip(borders, borders[1:])]
+    def encode(piece: str) -> list[int]:
+        if word := spell(piece):
+            return [token.id for token in tokenize(word)]
+        return tokenizer.encode(piece, add_special_tokens=False).ids
 
-    return encode
+    return partial(map, encode)
 
 
 def _token_rows(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """The rows of ``tokens/``, each partition being one part. Texts are smaller than ids, so they are what is sorted."""
     at_words = may_cut_at_words(Tokenizer.from_str(tokenizer_json))
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    encoder = worker_encoder(docs.sparkSession, _piece_encoder, (tokenizer_json,), at_words)
 
     def encode(batches: Batches) -> Batches:
-        encode_texts, written = piecewise(_piece_encoder(shared.value), at_words), 0
+        encode_texts, written = encoder(), 0
         for batch in batches:
             encoded = encode_texts(batch["text"])
             ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
