@@ -3,20 +3,21 @@
 The tables here have the columns ``label`` and ``features``; see :class:`~foldstack.models.inputs.FeatureLayout`.
 """
 
-import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from foldstack.functions.sqltext import literals
 from foldstack.models.inputs import BINS
 from foldstack.operators.metrics import roc_auc
+from foldstack.sources.storage import checkpoint, shared_folder, staging_area
 
 TreeModel = GBTClassificationModel | GBTRegressionModel
 
@@ -28,8 +29,10 @@ METRICS = {CLASSIFICATION: ("logloss", "auc"), REGRESSION: ("rmse", "mae")}
 class Boosting:
     """How to grow an ensemble of up to ``trees`` trees.
 
-    With ``patience``, growth stops once that many trees in a row fail to improve ``metric`` on the
-    validation rows, and the ensemble is cut back to its best length. ``column_sample`` applies per split.
+    With ``patience``, growth stops once that many trees in a row have together lowered the ``metric`` on the
+    validation rows by no more than the share ``min_gain``, and the ensemble is cut back to its best length.
+    ``expected_trees`` is a guess at where that happens; it affects only the time taken. ``column_sample`` applies
+    per split.
     """
 
     task: str
@@ -38,6 +41,8 @@ class Boosting:
     max_depth: int
     metric: str | None = None
     patience: int | None = None
+    min_gain: float = 0.0
+    expected_trees: int | None = None
     column_sample: float = 1.0
     row_sample: float = 1.0
     min_leaf_rows: int = 20
@@ -50,42 +55,70 @@ class Boosting:
             raise ValueError(f"Early stopping needs a metric among {METRICS[self.task]}, not {self.metric!r}")
 
 
-def _grow(train: DataFrame, settings: Boosting, trees: int) -> TreeModel:
+def _with_enough_rows(train: DataFrame, levels: int) -> DataFrame:
+    """Add a ``weight``. MLlib refuses a category with more levels than there are rows, so weightless ones fill up."""
+    rows = train.select("label", "features", F.lit(1.0).alias("weight"))
+    lacking = levels and levels - train.limit(levels).count()
+    if not lacking:
+        return rows
+    width = train.schema["features"].metadata["ml_attr"]["num_attrs"]
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), width))
+    return rows.union(train.sparkSession.range(lacking, numPartitions=1).select(F.lit(0.0), blank, F.lit(0.0)))
+
+
+def _estimator(train: DataFrame, settings: Boosting) -> tuple[GBTClassifier | GBTRegressor, DataFrame]:
+    """The MLlib estimator for these settings, but for its length, and the rows to give it."""
     categories = train.schema["features"].metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
+    levels = max((category["num_vals"] for category in categories), default=0)
     regression = settings.task == REGRESSION
     estimator = (GBTRegressor if regression else GBTClassifier)(
-        maxIter=trees,
         # MLlib fits regression trees to twice the residual.
         stepSize=settings.learning_rate / 2 if regression else settings.learning_rate,
         maxDepth=settings.max_depth,
-        maxBins=max([BINS, *(category["num_vals"] for category in categories)]),
+        maxBins=max(BINS, levels),
         featureSubsetStrategy="all" if settings.column_sample == 1 else str(settings.column_sample),
         subsamplingRate=settings.row_sample,
         minInstancesPerNode=settings.min_leaf_rows,
+        weightCol="weight",
         seed=settings.seed,
     )
-    return estimator.fit(train)
+    return estimator, _with_enough_rows(train, levels)
+
+
+def _nodes(model: TreeModel) -> list[Row]:
+    """Each node's ``tree``, ``prediction`` and split ``feature`` (-1 for a leaf), in depth-first order.
+
+    PySpark shows a model's nodes only as the table that it saves.
+    """
+    spark = SparkSession.active()
+    with staging_area(spark, shared_folder(spark)) as path:
+        model.save(path)
+        columns = ["treeID AS tree", "nodeData.id", "nodeData.prediction", "nodeData.split.featureIndex AS feature"]
+        return sorted(spark.read.parquet(f"{path}/data").selectExpr(*columns).collect())
 
 
-def _auc_by_length(model: GBTClassificationModel, rows: DataFrame) -> list[float]:
-    """The exact ROC AUC after each tree, from the leaf that each row reaches in each of them."""
-    trees = re.split(r"^ *Tree \d+ ", model.toDebugString, flags=re.MULTILINE)[1:]
+def _auc_by_length(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
+    """The exact ROC ``auc`` after each number of ``trees``, from the leaf that each row reaches in each of them."""
+    trees = groupby((node for node in _nodes(model) if node.feature < 0), key=lambda node: node.tree)
     leaves = ", ".join(
-        f"array({literals(weight * float(value) for value in re.findall(r'Predict: (.+)', tree))})"
-        for tree, weight in zip(trees, model.treeWeights)
+        f"array({literals(weight * leaf.prediction for leaf in tree)})"
+        for (_, tree), weight in zip(trees, model.treeWeights)
     )
-    reached = model.transform(rows, {model.leafCol: "leaves"}).select("label", vector_to_array("leaves").alias("at"))
+    outputs = {model.leafCol: "leaves", model.probabilityCol: "", model.predictionCol: "", model.rawPredictionCol: ""}
+    reached = model.transform(rows, outputs).select("label", vector_to_array("leaves").alias("at"))
     margins = f"""aggregate(transform(at, (leaf, tree) -> array({leaves})[tree][int(leaf)]), array(0D),
         (sums, step) -> array_append(sums, element_at(sums, -1) + step))"""
-    staged = reached.selectExpr("label", f"posexplode({margins}) AS (trees, margin)").where("trees > 0")
-    scores = dict(roc_auc(staged, "label", "margin", ["trees"]).selectExpr("trees", "coalesce(auc, 0.5D)").collect())
-    return [scores[length] for length in sorted(scores)]
+    staged = checkpoint(reached.selectExpr("label", f"{margins} AS margins"))
+    staged = staged.selectExpr("label", "posexplode(margins) AS (trees, margin)").where("trees > 0")
+    return roc_auc(staged, "label", "margin", ["trees"])
 
 
 def errors_by_length(model: TreeModel, rows: DataFrame, metric: str) -> list[float]:
     """The error on ``rows`` after each tree. For ``auc`` that is one minus the AUC."""
     if metric == "auc":
-        return [1 - score for score in _auc_by_length(model, rows)]
+        scores = _auc_by_length(model, rows).selectExpr("trees", "coalesce(auc, 0.5D)").collect()
+        return [1 - score for _, score in sorted(scores)]
+    rows = rows.withColumn("weight", F.lit(1.0))
     if metric == "logloss":
         # MLlib reports the deviance, which is twice the log loss.
         return [deviance / 2 for deviance in model.evaluateEachIteration(rows)]
@@ -94,32 +127,39 @@ def errors_by_length(model: TreeModel, rows: DataFrame, metric: str) -> list[flo
     return [squared**0.5 for squared in model.evaluateEachIteration(rows, "squared")]
 
 
-def until_stalled(errors: Sequence[float], patience: int) -> tuple[int, int | None]:
+def until_stalled(errors: Sequence[float], patience: int, min_gain: float = 0.0) -> tuple[int, int | None]:
     """The best length, and the length at which ``patience`` runs out; ``None`` if it never does."""
-    best = 1
+    best = last_gain = 1
     for length, error in enumerate(errors, start=1):
         if error < errors[best - 1]:
             best = length
-        if length - best >= patience:
+        if error < (1 - min_gain) * errors[last_gain - 1]:
+            last_gain = length
+        if length - last_gain >= patience:
             return best, length
     return best, None
 
 
-def grow_until_stalled(train: DataFrame, valid: DataFrame, settings: Boosting) -> tuple[TreeModel, list[float]]:
+def grow_until_stalled(
+    train: DataFrame, valid: DataFrame, settings: Boosting, lengths: list[int] | None = None
+) -> tuple[TreeModel, list[float]]:
     """An ensemble, and its validation errors up to the tree where the patience or the budget ends.
 
-    MLlib's own rule gives up at the first tree that doesn't help, and it can't add trees to a model. So the
-    length is doubled until the errors stall. With a fixed seed each attempt starts with the same trees.
+    MLlib's own rule gives up at the first tree that doesn't help, and it can't add trees to a model. So a length is
+    tried that should suffice, and doubled if it doesn't. With a fixed seed each attempt starts with the same trees.
+    Similar fits can share a list of ``lengths``: each adds where it stalled, and starts from what most have needed.
     """
-    patience = settings.patience or settings.trees
-    length = min(settings.trees, 2 * patience)
+    patience, lengths = settings.patience or settings.trees, [] if lengths is None else lengths
+    estimator, rows = _estimator(train, settings)
+    length = sorted(lengths)[len(lengths) * 9 // 10] if lengths else settings.expected_trees or 2 * patience
     while True:
-        model = _grow(train, settings, length)
+        model = estimator.setMaxIter(min(length, settings.trees)).fit(rows)
         errors = errors_by_length(model, valid, settings.metric)
-        _, stalled = until_stalled(errors, patience)
-        if stalled or length == settings.trees:
+        _, stalled = until_stalled(errors, patience, settings.min_gain)
+        if stalled or length >= settings.trees:
+            lengths.append(stalled or settings.trees)
             return model, errors[:stalled]
-        length = min(settings.trees, 2 * length)
+        length *= 2
 
 
 def first_trees(model: TreeModel, length: int) -> TreeModel:
@@ -131,12 +171,13 @@ def first_trees(model: TreeModel, length: int) -> TreeModel:
     return type(model)(model._new_java_obj(whole.getClass().getName(), *parts))
 
 
-def fit_trees(train: DataFrame, valid: DataFrame, settings: Boosting) -> TreeModel:
-    """Fit on ``train``. With patience and any ``valid`` rows, return the length that suits those best."""
-    if not settings.patience or valid.isEmpty():
-        return _grow(train, settings, settings.trees)
-    model, errors = grow_until_stalled(train, valid, settings)
-    return first_trees(model, until_stalled(errors, settings.patience)[0])
+def fit_trees(train: DataFrame, valid: DataFrame, settings: Boosting, lengths: list[int] | None = None) -> TreeModel:
+    """Fit on ``train``. With patience, return the length that suits ``valid`` best, or ``train`` if that is empty."""
+    if not settings.patience:
+        estimator, rows = _estimator(train, settings)
+        return estimator.setMaxIter(settings.trees).fit(rows)
+    model, errors = grow_until_stalled(train, train if valid.isEmpty() else valid, settings, lengths)
+    return first_trees(model, errors.index(min(errors)) + 1)
 
 
 def load_trees(path: str, task: str) -> TreeModel:
@@ -154,4 +195,4 @@ def with_prediction(df: DataFrame, model: TreeModel, name: str) -> DataFrame:
 
 def split_counts(model: TreeModel, features: Sequence[str]) -> Counter[str]:
     """How often the model splits on each of the features of its layout."""
-    return Counter(features[int(place)] for place in re.findall(r"If \(feature (\d+) ", model.toDebugString))
+    return Counter(features[node.feature] for node in _nodes(model) if node.feature >= 0)

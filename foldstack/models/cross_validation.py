@@ -30,12 +30,19 @@ class FoldModels:
 
     @classmethod
     def fit(
-        cls, table: DataFrame, layout: FeatureLayout, settings: Boosting, folds: int = FOLDS, store: str | None = None
+        cls,
+        table: DataFrame,
+        layout: FeatureLayout,
+        settings: Boosting,
+        folds: int = FOLDS,
+        store: str | None = None,
+        lengths: list[int] | None = None,
     ) -> Self:
         """Fit all folds side by side on the layout's training table, which must have kept ``fold``.
 
         Each fit stops early on the fold that it leaves out. With a ``store`` folder, every model is saved
-        as soon as it is fitted, and one that an earlier attempt saved there is not fitted again.
+        as soon as it is fitted, and one that an earlier attempt saved there is not fitted again. For ``lengths``, see
+        :func:`~foldstack.models.boosting.grow_until_stalled`.
         """
         spark = table.sparkSession
         if not layout.rows:
@@ -50,7 +57,7 @@ class FoldModels:
             if store and exists(spark, f"{store}/fold_{fold}"):
                 return load_trees(f"{store}/fold_{fold}", settings.task)
             others = table.where(f"fold NOT IN ({HOLDOUT_FOLD}, {fold})")
-            model = fit_trees(others, table.where(f"fold = {fold}"), settings)
+            model = fit_trees(others, table.where(f"fold = {fold}"), settings, lengths)
             if store:
                 with publishing(spark, f"{store}/fold_{fold}") as staging:
                     model.save(staging)
@@ -87,8 +94,8 @@ class FoldModels:
 
     def importances(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
         """Each ``feature``'s ``importance`` per ``fold``: the number of splits on it, 0 if unused."""
-        counts = {fold: split_counts(model, self.layout.features) for fold, model in self.models.items()}
-        rows = ((name, fold, splits[name]) for fold, splits in counts.items() for name in features)
+        counts = map_concurrently(spark, lambda model: split_counts(model, self.layout.features), self.models.values())
+        rows = ((name, fold, splits[name]) for fold, splits in zip(self.models, counts) for name in features)
         return table_of(spark, rows, "feature string, fold int, importance bigint")
 
 
@@ -109,7 +116,7 @@ def repeated_importances(
     if label not in df.columns:
         raise ValueError("Importances can't be measured without labels")
     layout = FeatureLayout.fit(df, features)
-    table = layout.training_table(layout.with_vectors(df), key, label, fits=fits)
+    table = layout.training_table(layout.with_vectors(df), key, label)
 
     def count_splits(seed: int) -> Counter[str]:
         held_out = stable_holdout(key, validation, seed) if settings.patience else F.lit(False)

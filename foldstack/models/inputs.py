@@ -3,43 +3,56 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldstack.functions.sqltext import aliased, literal, quote
-from foldstack.operators.columns import stack_numbers
-from foldstack.operators.splits import FOLDS
+from foldstack.functions.sqltext import literal, quote
 from foldstack.sources.storage import checkpoint
 
 # Trees look for splits between this many quantile bins of each number.
 BINS = 32
-# A category with more levels is treated as a number, because the bins of every feature would grow with it.
-MAX_NATIVE_LEVELS = 256
 
 # The cells, rows times features, that one training task should hold.
-_MIN_TASK_CELLS = 2**18
+_MIN_TASK_CELLS = 2**20
 _MAX_TASK_CELLS = 2**24
 
-_SUMMARY = {
-    "rows": "count(1)",
-    "gaps": "count(1) - count(value)",
-    "zeros": "count_if(value = 0)",
-    "mean": "avg(value)",
-    "low": "min(value)",
-    "high": "max(value)",
-}
+
+class _Summary(NamedTuple):
+    low: float
+    high: float
+    gaps: float
+    zeros: float
+
+
+def _summarize(df: DataFrame, features: Sequence[str]) -> tuple[int, dict[str, _Summary]]:
+    """The number of rows and each column's summary, from one aggregate however many columns there are."""
+
+    def vector(cell: str) -> Column:
+        return array_to_vector(F.expr(f"transform(cells, value -> {cell})"))
+
+    cells = df.selectExpr(f"array({', '.join(f'double({quote(name)})' for name in features) or '0D'}) AS cells")
+    found = cells.groupBy(F.lit(True)).agg(
+        F.count("*"),
+        Summarizer.min(vector("coalesce(value, double('inf'))")),
+        Summarizer.max(vector("coalesce(value, double('-inf'))")),
+        Summarizer.numNonZeros(vector("double(value IS NULL)")),
+        Summarizer.numNonZeros(vector("double(value <=> 0)")),
+    )
+    _, rows, *vectors = found.first() or (None, 0)
+    return rows, dict(zip(features, map(_Summary._make, zip(*(values.toArray().tolist() for values in vectors)))))
 
 
 @dataclass(frozen=True)
 class FeatureLayout:
     """Which columns enter a model, in which order, and what stands in for their gaps.
 
-    Trees can't take nulls. Gaps that are common enough to fill a bin are put below all values, where one
-    split sets them apart; rarer gaps take the mean. Columns with fewer than two values are left out.
+    Trees can't take nulls. Gaps, however few, are put below all of a column's values, where a split can set them
+    apart. Only a column that is constant even then is left out, so one whose only signal is its presence stays.
     ``arities`` gives the number of codes, from 0, of the columns that trees split as categories.
 
     The ``shifted`` columns have more gaps than zeros and are measured from their fill. Trees don't notice,
@@ -54,15 +67,12 @@ class FeatureLayout:
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str], arities: Mapping[str, int] | None = None) -> Self:
         """Learn the layout from training rows, in one pass."""
-        summaries = sorted(stack_numbers(df, features).groupBy("place").agg(*aliased(_SUMMARY)).collect())
-        varying = {features[s.place]: s for s in summaries if s.gaps < s.rows and s.low < s.high}
-        rows = summaries[0].rows if summaries else 0
-        # MLlib also needs more rows than levels in every fit.
-        most_levels = min(MAX_NATIVE_LEVELS, rows // 3)
+        rows, summaries = _summarize(df, features)
+        varying = {name: s for name, s in summaries.items() if s.low < s.high or 0 < s.gaps < rows}
         return cls(
-            fills={name: 2 * s.low - s.high if s.gaps * BINS >= rows else s.mean for name, s in varying.items()},
+            fills={name: s.low - max(s.high - s.low, abs(s.low), 1.0) for name, s in varying.items()},
             shifted=[name for name, s in varying.items() if s.gaps > s.zeros],
-            arities={name: n for name, n in (arities or {}).items() if name in varying and n <= most_levels},
+            arities={name: levels for name, levels in (arities or {}).items() if name in varying},
             rows=rows,
         )
 
@@ -84,17 +94,14 @@ class FeatureLayout:
         dense = df.select("*", array_to_vector(F.expr(f"array({', '.join(cells)})")).alias("_dense", metadata=metadata))
         return VectorAssembler(inputCols=["_dense"], outputCol="features").transform(dense).drop("_dense")
 
-    def training_table(
-        self, vectors: DataFrame, key: str, label: str, keep: Sequence[str] = (), fits: int = FOLDS
-    ) -> DataFrame:
+    def training_table(self, vectors: DataFrame, key: str, label: str, keep: Sequence[str] = ()) -> DataFrame:
         """Checkpoint ``key``, ``keep``, ``label`` and ``features`` of rows that went through :meth:`with_vectors`.
 
-        Every tree level is a Spark job, so there are only as many tasks as it takes to hold the rows, and to
-        keep the cores busy with ``fits`` running together. Rows are placed by key, which makes the fits
-        independent of how the input was partitioned.
+        Every tree level is a Spark job, so tasks are few: their number and their size grow together until the size
+        reaches its limit. Rows are placed by key. The fits thus depend neither on how the input was partitioned nor on
+        the size of the cluster.
         """
         cells = self.rows * len(self.fills)
-        busy = math.ceil(2 * vectors.sparkSession.sparkContext.defaultParallelism / (fits + 1))
-        tasks = max(1, math.ceil(cells / _MAX_TASK_CELLS), min(busy, cells // _MIN_TASK_CELLS))
+        tasks = max(1, math.isqrt(cells // _MIN_TASK_CELLS), math.ceil(cells / _MAX_TASK_CELLS))
         rows = vectors.selectExpr(*map(quote, [key, *keep]), f"double({quote(label)}) AS label", "features")
         return checkpoint(rows.repartition(tasks, quote(key)).sortWithinPartitions(quote(key)))
