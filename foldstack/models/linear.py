@@ -3,29 +3,34 @@
 A least-squares fit depends on the rows only through their sums of products. One aggregation gives those sums
 for every model and fold at once, and leaving out a fold is just leaving out its sums. A pool of
 cross-validated models thus costs one pass over the table, where MLlib would make one for each fit.
+
+Each model's largest category is absorbed: the other terms are fitted to the variation within its levels, and a level's
+effect is then its mean residual. That is the same fit, but those levels stay in Spark and may be any number.
 """
 
 import random
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
+from typing import Self
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldstack.concurrency import run_concurrently
 from foldstack.functions.sqltext import aliased, inline_rows, literal, quote
 from foldstack.operators.cleaning import column_means
-from foldstack.operators.columns import with_sql
 from foldstack.operators.correlation import pair_moments
-from foldstack.operators.encoding import TooManyLevels, Vocabulary
+from foldstack.operators.encoding import CategoryCodes, TooManyLevels, Vocabulary
+from foldstack.operators.joins import broadcast_if_small
 from foldstack.operators.splits import FOLDS, HOLDOUT_FOLD, SEED
+from foldstack.sources.storage import checkpoint, read_json, write_json, write_tables
 from foldstack.sources.tables import table_of
 
-# The most terms in one formula. The sums of products that are fetched grow with its square.
-MAX_TERMS = 1_024
+# The most terms in one formula, its largest category aside. The system that is solved grows with its square.
+MAX_TERMS = 4_096
 
 # Directions with less than this share of the largest variance are taken as exact collinearity.
 _RANK_TOLERANCE = 1e-12
@@ -85,117 +90,213 @@ def _smallest_solution(products: np.ndarray, with_label: np.ndarray) -> np.ndarr
     return weights - free @ np.linalg.lstsq(free, weights)[0]
 
 
+@dataclass(frozen=True)
+class LinearStack:
+    """A fitted combination: ``mean`` plus each predictor's weight times its distance from its centre."""
+
+    mean: float | None
+    weights: Mapping[str, float]
+    centres: Mapping[str, float]
+
+    @classmethod
+    def fit(cls, df: DataFrame, predictors: Sequence[str], label: str) -> Self:
+        """Fit ``label`` on the rows where it and all predictors are present.
+
+        Among equally good fits the one with the smallest weights is taken.
+        """
+        columns = [*predictors, label]
+        pairs = pair_moments(_complete(df, columns), columns).where("n > 0").collect()
+        if not pairs:
+            return cls(None, {}, {})
+        products, means = np.zeros((len(columns), len(columns))), [0.0] * len(columns)
+        for pair in pairs:
+            means[pair.a] = pair.mean_a
+            products[pair.a, pair.b] = products[pair.b, pair.a] = 0 if pair.correlation is None else pair.products
+        weights = _smallest_solution(products[:-1, :-1], products[:-1, -1])
+        return cls(means[-1], dict(zip(predictors, weights.tolist())), dict(zip(predictors, means)))
+
+    def prediction(self) -> Column:
+        """The fitted expression. It is null where a predictor is, and everywhere if there was no row to fit."""
+        terms = (f"{literal(w)} * ({quote(name)} - {literal(self.centres[name])})" for name, w in self.weights.items())
+        return F.expr(" + ".join([f"double({literal(self.mean)})", *terms]))
+
+
 def fit_linear_stack(df: DataFrame, predictors: Sequence[str], label: str) -> Column:
-    """Fit ``label`` on the rows where it and all predictors are present, and return the fitted expression.
+    """Fit a :class:`LinearStack` and return its prediction."""
+    return LinearStack.fit(df, predictors, label).prediction()
 
-    Among equally good fits the one with the smallest weights is taken. The expression is null where a
-    predictor is, and everywhere if there was no row to fit.
-    """
-    columns = [*predictors, label]
-    pairs = pair_moments(_complete(df, columns), columns).where("n > 0").collect()
-    if not pairs:
-        return F.lit(None).cast("double")
-    products, means = np.zeros((len(columns), len(columns))), np.zeros(len(columns))
-    for pair in pairs:
-        means[pair.a] = pair.mean_a
-        products[pair.a, pair.b] = products[pair.b, pair.a] = 0 if pair.correlation is None else pair.products
-    weights = _smallest_solution(products[:-1, :-1], products[:-1, -1])
-    terms = (f"{literal(w)} * ({quote(name)} - {literal(mean)})" for name, w, mean in zip(predictors, weights, means))
-    return F.expr(" + ".join([literal(means[-1]), *terms]))
-
-
-def _sparse_terms(
-    formula: Formula, vocabulary: Vocabulary, means: dict[str, float], numbers: int, categories: int
-) -> tuple[dict[str, str], int]:
-    """The non-zero terms of a row whose categories hold their codes, as SQL, and the number of all terms.
-
-    The terms are the intercept, the label, the centred numbers and the levels. Each category is given as the
-    place of its one active level. A shorter formula is padded with terms that can't affect the fit.
-    """
-    values = [f"{quote(name)} - {literal(means.get(name, 0.0))}" for name in formula.numbers]
-    cells = {f"number_{i}": value for i, value in enumerate(values + ["0D"] * (numbers - len(values)))}
-    width = 2 + numbers
-    for i in range(categories):
-        name = formula.categories[i] if i < len(formula.categories) else None
-        cells[f"level_{i}"] = f"{width - 1} + {quote(name) if name else 1}"
-        width += len(vocabulary.present(name)) if name else 1
-    if width > MAX_TERMS:
-        raise TooManyLevels(f"{formula} has {width} terms; at most {MAX_TERMS} are supported")
-    return cells, width
-
-
-def _sums_of_products(terms: DataFrame, numbers: int, categories: int) -> pd.DataFrame:
-    """The ``total`` of term ``i`` times term ``j >= i``, per ``model`` and ``fold``.
-
-    Rows are first reduced to one per combination of levels; only those few are spread over the matrix.
+
+@dataclass(frozen=True)
+class _Terms:
+    """How rows become the terms of some formulas: the intercept, the label, the centred numbers and the levels.
+
+    All formulas get the same columns; a shorter one is padded with terms that can't affect its fit.
     """
-    values = {_INTERCEPT: "1D", _LABEL: "centred_label"} | {2 + i: f"number_{i}" for i in range(numbers)}
-    levels = [f"level_{i}" for i in range(categories)]
-    pairs = list(combinations_with_replacement(values, 2))
-    rows = _complete(terms.where(f"fold <> {HOLDOUT_FOLD}"), [*list(values.values())[1:], *levels])
-    sums = {f"sum_{i}_{j}": f"sum({values[i]} * {values[j]})" for i, j in pairs}
-    cells = rows.groupBy("model", "fold", *levels).agg(*aliased(sums))
 
-    entries = [(i, j, f"sum_{i}_{j}") for i, j in pairs]
-    entries += [(i, level, f"sum_{_INTERCEPT}_{i}") for i in values for level in levels]
-    entries += [(*pair, f"sum_{_INTERCEPT}_{_INTERCEPT}") for pair in combinations_with_replacement(levels, 2)]
-    spread = cells.select("model", "fold", inline_rows({"i": i, "j": j, "total": s} for i, j, s in entries))
-    return spread.groupBy("model", "fold", "i", "j").agg(F.sum("total").alias("total")).toArrow().to_pandas()
+    formulas: Sequence[Formula]
+    codes: CategoryCodes
+    means: Mapping[str, float]
+
+    @property
+    def numbers(self) -> dict[int, str]:
+        """The column of each number, by its place among the terms."""
+        return {2 + i: f"number_{i}" for i in range(max(len(formula.numbers) for formula in self.formulas))}
+
+    @property
+    def levels(self) -> list[str]:
+        """The columns that each hold the place of one category's active level."""
+        return [f"level_{i}" for i in range(max(len(formula.categories) for formula in self.formulas) - 1)]
+
+    def centred(self, name: str) -> str:
+        """SQL text for a number less its mean."""
+        return f"{quote(name)} - {literal(self.means.get(name, 0.0))}"
+
+    def of(self, formula: Formula) -> tuple[dict[str, str], int]:
+        """The SQL text of each column, ``absorbed`` being the code of the largest category, and the number of terms."""
+
+        def code(name: str | None) -> str:
+            return f"nvl2({quote(name)}, {quote(name + '_code')}, NULL)" if name else "0"
+
+        categories = sorted(formula.categories, key=self.codes.largest.get)
+        cells = dict(zip(self.numbers.values(), [*map(self.centred, formula.numbers), *["0D"] * len(self.numbers)]))
+        cells["absorbed"], width = code(categories.pop() if categories else None), 2 + len(self.numbers)
+        for column, name in zip(self.levels, categories + [None] * len(self.levels)):
+            cells[column] = f"{width} + {code(name)}"
+            width += self.codes.largest.get(name, 0) + 1
+        if width > MAX_TERMS:
+            raise TooManyLevels(f"{formula} has {width} terms beside its largest category; the limit is {MAX_TERMS}")
+        return cells, width
+
+    def table(self, df: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
+        """One row per row of ``df`` and ``model``."""
+        rows = ({"model": str(model)} | self.of(formula)[0] for model, formula in enumerate(self.formulas))
+        return self.codes.with_codes(df).select(*keep, inline_rows(rows))
+
+
+def _cells(df: DataFrame, label: str, terms: _Terms, folds: int) -> DataFrame:
+    """The sums ``sum_<i>_<j>`` of the numeric terms for each combination of levels, listed under each fit that uses it.
+
+    A fit is known by its ``model`` and the ``fold`` that it leaves out.
+    """
+    values = {_INTERCEPT: "1D", _LABEL: "centred_label"} | terms.numbers
+    rows = terms.table(df, ["fold", F.expr(f"{terms.centred(label)} AS centred_label")])
+    rows = _complete(rows.where(f"fold <> {HOLDOUT_FOLD}"), [*list(values.values())[1:], "absorbed", *terms.levels])
+    sums = {f"sum_{i}_{j}": f"sum({values[i]} * {values[j]})" for i, j in combinations_with_replacement(values, 2)}
+    cells = checkpoint(rows.groupBy("model", "fold", "absorbed", *terms.levels).agg(*aliased(sums)))
+    return cells.withColumn("fold", F.expr(f"explode(array_remove(sequence(1, {folds}), int(fold)))"))
+
+
+def _sums_of_products(cells: DataFrame, terms: _Terms) -> pd.DataFrame:
+    """For each fit and terms ``i <= j``, the ``total`` of their products and the part ``between`` absorbed levels."""
+    places, count = [_INTERCEPT, _LABEL, *terms.numbers], f"sum_{_INTERCEPT}_{_INTERCEPT}"
+    entries = [(i, j, f"sum_{i}_{j}") for i, j in combinations_with_replacement(places, 2)]
+    entries += [(i, level, f"sum_{_INTERCEPT}_{i}") for i in places for level in terms.levels]
+    entries += [(*pair, count) for pair in combinations_with_replacement(terms.levels, 2)]
+    spread = cells.select("model", "fold", "absorbed", inline_rows({"i": i, "j": j, "total": s} for i, j, s in entries))
+
+    sums = spread.where(f"i = {_INTERCEPT}").groupBy("model", "fold", "absorbed", "j").agg(F.sum("total").alias("total"))
+    own = aliased({"size": f"sum(total) FILTER (WHERE j = {_INTERCEPT})", "sums": "collect_list(struct(j, total))"})
+    pairs = sums.groupBy("model", "fold", "absorbed").agg(*own).selectExpr("*", "explode(sums) AS a")
+    pairs = pairs.selectExpr("*", "explode(sums) AS b").where("a.j <= b.j")
+    between = pairs.selectExpr("model", "fold", "a.j AS i", "b.j AS j", "0D AS total", "a.total * b.total / size AS between")
+    both = spread.drop("absorbed").withColumn("between", F.lit(0.0)).unionByName(between)
+    totals = aliased({"total": "sum(total)", "between": "sum(between)"})
+    return both.groupBy("model", "fold", "i", "j").agg(*totals).toArrow().to_pandas()
 
 
 def _solve(entries: pd.DataFrame, width: int) -> np.ndarray:
-    """The weight of every term, from the sums of products of some folds. An unseen level gets 0."""
-    sums = np.zeros((width, width))
-    np.add.at(sums, (entries["i"].to_numpy(int), entries["j"].to_numpy(int)), entries["total"].to_numpy())
-    sums += np.triu(sums, 1).T
-    means = sums[_INTERCEPT] / max(sums[_INTERCEPT, _INTERCEPT], 1)
-    centred = sums - np.outer(sums[_INTERCEPT], means)
-    varying = [i for i in range(2, width) if centred[i, i] > _RANK_TOLERANCE * sums[i, i]]
+    """The weight of every term, from one fit's sums of products. An unseen level gets 0."""
+    sums, within = np.zeros((2, width, width))
+    i, j = entries["i"].to_numpy(int), entries["j"].to_numpy(int)
+    sums[i, j] = entries["total"]
+    within[i, j] = within[j, i] = entries["total"] - entries["between"]
+    varying = [term for term in range(2, width) if within[term, term] > _RANK_TOLERANCE * sums[term, term]]
     weights = np.zeros(width)
-    weights[varying] = _smallest_solution(centred[np.ix_(varying, varying)], centred[varying, _LABEL])
+    weights[varying] = _smallest_solution(within[np.ix_(varying, varying)], within[varying, _LABEL])
+    means = sums[_INTERCEPT] / max(sums[_INTERCEPT, _INTERCEPT], 1)
     weights[_INTERCEPT] = means[_LABEL] - weights @ means
     return weights
 
 
-def cross_validate_linear(
-    df: DataFrame, key: str, label: str, formulas: Sequence[Formula], folds: int = FOLDS
-) -> DataFrame:
-    """Cross-validate each formula on a table that has a ``fold`` column.
-
-    The result has ``model`` (the formula's position), ``key``, ``label``, ``fold`` and ``prediction``, which
-    is out-of-fold or, for the holdout, the mean over the fold models. A row that lacks a predictor enters
-    none of that model's fits and gets null. Coinciding and unseen categories are no obstacle.
-    """
-    spark = df.sparkSession
-    used_numbers = sorted({label}.union(*(formula.numbers for formula in formulas)))
-    vocabulary, means = run_concurrently(
-        spark,
-        lambda: Vocabulary.fit(df, sorted(set().union(*(formula.categories for formula in formulas)))),
-        lambda: column_means(df.where(f"fold <> {HOLDOUT_FOLD}"), used_numbers),
-    )
-    numbers = max(len(formula.numbers) for formula in formulas)
-    categories = max(len(formula.categories) for formula in formulas)
-    cells, widths = zip(*(_sparse_terms(formula, vocabulary, means, numbers, categories) for formula in formulas))
-    label_mean = literal(means.get(label, 0.0))
-    codes = {name: f"nvl2({quote(name)}, {vocabulary.code_sql(name)}, NULL)" for name in vocabulary.levels}
-    terms = with_sql(df, codes).select(
-        *map(quote, [key, label, "fold"]),
-        F.expr(f"{quote(label)} - {label_mean} AS centred_label"),
-        inline_rows({"model": str(model)} | row for model, row in enumerate(cells)),
-    )
-
-    entries, fitted = _sums_of_products(terms, numbers, categories), []
-    for model, width in enumerate(widths):
-        own = entries[entries["model"] == model]
-        by_fold = {fold: _solve(own[own["fold"] != fold], width) for fold in range(1, folds + 1)}
+def _weights(cells: DataFrame, terms: _Terms, folds: int) -> DataFrame:
+    """One row per ``model`` and ``fold``, each with at most ``MAX_TERMS`` ``weights``."""
+    entries, fitted = _sums_of_products(cells, terms), []
+    for model, formula in enumerate(terms.formulas):
+        own, (_, width) = entries[entries["model"] == model], terms.of(formula)
+        by_fold = {fold: _solve(own[own["fold"] == fold], width) for fold in range(1, folds + 1)}
         # The mean of linear predictions is the prediction of the mean weights.
         by_fold[HOLDOUT_FOLD] = np.mean(list(by_fold.values()), axis=0)
         fitted += [(model, fold, weights) for fold, weights in by_fold.items()]
-    # One row per model and fold, each with at most MAX_TERMS weights.
-    weights = table_of(spark, fitted, "model int, fold int, weights array<double>")
-
-    parts = [label_mean, f"weights[{_INTERCEPT}]"]
-    parts += [f"weights[{2 + i}] * number_{i}" for i in range(numbers)]
-    parts += [f"weights[level_{i}]" for i in range(categories)]
-    scored = terms.join(F.broadcast(weights), ["model", "fold"])
-    return scored.selectExpr("model", quote(key), quote(label), "fold", f"{' + '.join(parts)} AS prediction")
+    return table_of(cells.sparkSession, fitted, "model int, fold int, weights array<double>")
+
+
+def _effects(cells: DataFrame, weights: DataFrame, terms: _Terms, folds: int) -> DataFrame:
+    """The ``effect`` of each ``absorbed`` level in each fit, and for the holdout their mean over the folds."""
+    count = f"sum_{_INTERCEPT}_{_INTERCEPT}"
+    fitted = [f"weights[{place}] * sum_{_INTERCEPT}_{place}" for place in (_INTERCEPT, *terms.numbers)]
+    fitted += [f"weights[{level}] * {count}" for level in terms.levels]
+    residual = f"sum(sum_{_INTERCEPT}_{_LABEL} - ({' + '.join(fitted)})) / sum({count}) AS effect"
+    effects = cells.join(F.broadcast(weights), ["model", "fold"]).groupBy("model", "fold", "absorbed").agg(F.expr(residual))
+    shares = [{"fold": "fold", "effect": "effect"}, {"fold": str(HOLDOUT_FOLD), "effect": f"effect / {folds}"}]
+    shared = effects.select("model", "absorbed", inline_rows(shares))
+    return shared.groupBy("model", "fold", "absorbed").agg(F.sum("effect").alias("effect"))
+
+
+@dataclass(frozen=True)
+class LinearModels:
+    """For each of some formulas, the fit that left out each fold. Coinciding and unseen categories are no obstacle."""
+
+    label: str
+    terms: _Terms
+    weights: DataFrame
+    effects: DataFrame
+
+    @classmethod
+    def fit(cls, df: DataFrame, label: str, formulas: Sequence[Formula], folds: int = FOLDS) -> Self:
+        """Fit on a table that has a ``fold`` column. A row that lacks a predictor enters none of that model's fits."""
+        numbers = sorted({label}.union(*(formula.numbers for formula in formulas)))
+        codes, means = run_concurrently(
+            df.sparkSession,
+            lambda: CategoryCodes.fit(df, sorted(set().union(*(formula.categories for formula in formulas)))),
+            lambda: column_means(df.where(f"fold <> {HOLDOUT_FOLD}"), numbers),
+        )
+        terms = _Terms(formulas, codes, means)
+        cells = _cells(df, label, terms, folds)
+        weights = _weights(cells, terms, folds)
+        return cls(label, terms, weights, _effects(cells, weights, terms, folds))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the fits with their categories."""
+        self.terms.codes.save(spark, folder)
+        write_tables({"weights": self.weights, "effects": self.effects}, folder)
+        described = {"label": self.label, "formulas": list(map(asdict, self.terms.formulas)), "means": self.terms.means}
+        write_json(spark, f"{folder}/formulas.json", described)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Load what :meth:`save` stored."""
+        saved = read_json(spark, f"{folder}/formulas.json")
+        terms = _Terms([Formula(**f) for f in saved["formulas"]], CategoryCodes.load(spark, folder), saved["means"])
+        return cls(saved["label"], terms, *(spark.read.parquet(f"{folder}/{name}") for name in ("weights", "effects")))
+
+    def predict(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``model`` (the formula's position), ``keep``, ``fold`` and ``prediction``, for each row and formula.
+
+        The prediction is that of the fit which left out the row's ``fold`` or, for the holdout, the mean over all
+        fits. It is null where the row lacks a predictor.
+        """
+        parts = [literal(self.terms.means.get(self.label, 0.0)), f"weights[{_INTERCEPT}]"]
+        parts += ["nvl2(absorbed, coalesce(effect, 0D), NULL)"]
+        parts += [f"weights[{place}] * {column}" for place, column in self.terms.numbers.items()]
+        parts += [f"weights[{level}]" for level in self.terms.levels]
+        kept = [*map(quote, keep), "fold"]
+        scored = self.terms.table(df, kept).join(broadcast_if_small(self.effects), ["model", "fold", "absorbed"], "left")
+        scored = scored.join(F.broadcast(self.weights), ["model", "fold"])
+        return scored.selectExpr("model", *kept, f"{' + '.join(parts)} AS prediction")
+
+
+def cross_validate_linear(
+    df: DataFrame, key: str, label: str, formulas: Sequence[Formula], folds: int = FOLDS
+) -> DataFrame:
+    """Fit :class:`LinearModels` and predict the same rows, keeping their ``key`` and ``label``."""
+    return LinearModels.fit(df, label, formulas, folds).predict(df, [key, label])

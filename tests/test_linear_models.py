@@ -65,10 +65,10 @@ def test_formulas_of_different_lengths_share_a_pass(spark):
         assert_matches_least_squares(scored[scored["model"] == model], formula.predictors, "y")
 
 
-def test_a_formula_with_too_many_terms_is_refused(spark):
-    df = spark.range(2_000).selectExpr("id", "string(id) AS c", "1D AS y", "1 AS fold")
+def test_a_formula_with_too_many_terms_beside_its_largest_category_is_refused(spark):
+    df = spark.range(5_000).selectExpr("id", "string(id) AS c", "string(-id) AS d", "1D AS y", "1 AS fold")
     with pytest.raises(TooManyLevels):
-        cross_validate_linear(df, "id", "y", [Formula(["c"], [])])
+        cross_validate_linear(df, "id", "y", [Formula(["c", "d"], [])])
 
 
 def test_a_stack_that_is_not_unique_takes_the_smallest_weights(spark):
