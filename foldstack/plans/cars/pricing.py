@@ -2,7 +2,7 @@
 
 import random
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +30,23 @@ ENCODINGS = ("native", "binary")
 # Each running fit caches its own copy of the training rows.
 _MODELS_AT_ONCE = 3
 
-# Every level of every tree is a pass over the data, so the defaults are a few trees at a high rate.
-PRICE_BOOSTING = Boosting(REGRESSION, trees=20, learning_rate=0.4, max_depth=5, metric="rmse", patience=50)
-POOL_BOOSTING = replace(PRICE_BOOSTING, trees=10, learning_rate=0.7, max_depth=4, column_sample=0.8)
+# Every level of every tree is a pass over the data, so the rates are high and the patience short to match.
+PRICE_BOOSTING = Boosting(
+    task=REGRESSION,
+    trees=1_000,
+    learning_rate=0.4,
+    max_depth=5,
+    metric="rmse",
+    patience=4,
+    min_gain=0.002,
+    expected_trees=50,
+)
+# A member of a pool needn't be polished, because the blend averages its errors away.
+POOL_BOOSTING = replace(
+    PRICE_BOOSTING, learning_rate=0.7, max_depth=4, column_sample=0.8, patience=2, min_gain=0.02, expected_trees=15
+)
+# The curve is meant to show what happens long after the best tree, so any gain counts and the patience is long.
+CURVE_BOOSTING = replace(PRICE_BOOSTING, patience=50, min_gain=0.0, expected_trees=120)
 
 # The attributes from which each linear model of the pool draws its predictors.
 LINEAR_OPTIONS = Formula(
@@ -67,58 +81,86 @@ def with_shared_folds(cars: DataFrame) -> DataFrame:
     return checkpoint(assign_folds(cars, CAR, holdout=HOLDOUT).drop("row_no"))
 
 
-def _tree_inputs(cars: DataFrame, codes: CategoryCodes, encoding: str, fits: int) -> tuple[FeatureLayout, DataFrame]:
+def _tree_inputs(cars: DataFrame, codes: CategoryCodes, encoding: str) -> tuple[FeatureLayout, DataFrame]:
     """The numeric attributes, with the text ones as ``native`` categories or as ``binary`` digits."""
     features = numeric_columns(cars, [CAR, PRICE, "fold"])
     arities = {f"{name}_code": largest + 1 for name, largest in codes.largest.items()}
     features += arities if encoding == "native" else [bit for name in codes.largest for bit in codes.bit_names(name)]
     encoded = codes.with_bits(cars)
     layout = FeatureLayout.fit(encoded.where(f"fold <> {HOLDOUT_FOLD}"), features, arities)
-    return layout, layout.training_table(layout.with_vectors(encoded), CAR, PRICE, keep=[PRICE, "fold"], fits=fits)
+    return layout, layout.training_table(layout.with_vectors(encoded), CAR, PRICE, keep=[PRICE, "fold"])
+
+
+@dataclass(frozen=True)
+class BoostedPool:
+    """Cross-validated boosted models, the category ``codes`` that they take, and their ``predictions``."""
+
+    codes: CategoryCodes
+    models: Sequence[FoldModels]
+    predictions: DataFrame
 
 
-def boosted_pool(cars: DataFrame, members: Sequence[tuple[str, Boosting]]) -> DataFrame:
-    """Cross-validate one model per pair of encoding and settings, on cars that have their folds."""
-    spark = cars.sparkSession
+def boosted_pool(cars: DataFrame, members: Sequence[tuple[str, Boosting]], store: str | None = None) -> BoostedPool:
+    """Cross-validate one model per pair of encoding and settings, on cars that have their folds.
+
+    With a ``store`` folder, each model is saved there under its number.
+    """
+    spark, lengths = cars.sparkSession, []
     codes = CategoryCodes.fit(cars, text_columns(cars))
     encodings = sorted({encoding for encoding, _ in members})
-    fits = FOLDS * min(len(members), _MODELS_AT_ONCE)
-    inputs = dict(zip(encodings, map_concurrently(spark, lambda e: _tree_inputs(cars, codes, e, fits), encodings)))
+    inputs = dict(zip(encodings, map_concurrently(spark, lambda e: _tree_inputs(cars, codes, e), encodings)))
 
-    def cross_validate(model: int) -> DataFrame:
+    def cross_validate(model: int) -> tuple[FoldModels, DataFrame]:
         encoding, settings = members[model]
         layout, table = inputs[encoding]
-        scored = FoldModels.fit(table, layout, settings).predict_folds(table)
-        return scored.selectExpr(f"{model} AS model", CAR, f"'{encoding}' AS encoding", PRICE, "fold", "prediction")
+        fitted = FoldModels.fit(table, layout, settings, store=store and f"{store}/{model}", lengths=lengths)
+        columns = [f"{model} AS model", CAR, f"'{encoding}' AS encoding", PRICE, "fold", "prediction"]
+        return fitted, fitted.predict_folds(table).selectExpr(*columns)
 
-    return union_all(map_concurrently(spark, cross_validate, range(len(members)), limit=_MODELS_AT_ONCE))
+    models, predictions = zip(*map_concurrently(spark, cross_validate, range(len(members)), limit=_MODELS_AT_ONCE))
+    return BoostedPool(codes, models, union_all(predictions))
 
 
-def bagged_pool(cars: DataFrame, models: int = POOL_SIZE, settings: Boosting = POOL_BOOSTING) -> DataFrame:
+def bagged_pool(
+    cars: DataFrame, models: int = POOL_SIZE, settings: Boosting = POOL_BOOSTING, store: str | None = None
+) -> BoostedPool:
     """A :func:`boosted_pool` in which model i has seed i and a random encoding."""
     draw = random.Random(SEED)
-    return boosted_pool(cars, [(draw.choice(ENCODINGS), replace(settings, seed=seed)) for seed in range(models)])
+    return boosted_pool(cars, [(draw.choice(ENCODINGS), replace(settings, seed=seed)) for seed in range(models)], store)
+
+
+def subspace_formulas(models: int = POOL_SIZE) -> list[Formula]:
+    """The formulas of the linear pool. Each draws three categories and four numbers."""
+    return random_formulas(LINEAR_OPTIONS, categories=3, numbers=4, count=models)
 
 
 def subspace_pool(cars: DataFrame, models: int = POOL_SIZE) -> DataFrame:
-    """Cross-validate linear models that each draw three categories and four numbers."""
-    formulas = random_formulas(LINEAR_OPTIONS, categories=3, numbers=4, count=models)
+    """Cross-validate the :func:`subspace_formulas`."""
+    formulas = subspace_formulas(models)
     names = literals(",".join(sorted(formula.predictors)) for formula in formulas)
     scored = cross_validate_linear(cars, CAR, PRICE, formulas)
     return scored.selectExpr("model", CAR, f"array({names})[model] AS predictors", PRICE, "fold", "prediction")
 
 
+def pool_members(models: int) -> dict[str, list[str]]:
+    """The names of the models in the pools ``trees`` and ``ols``, and in ``all``."""
+    pools = {pool: [f"{pool}_{model}" for model in range(models)] for pool in ("trees", "ols")}
+    return pools | {"all": pools["trees"] + pools["ols"]}
+
+
+def side_by_side(predictions: DataFrame, models: int) -> DataFrame:
+    """Turn both pools' predictions into one row per car: its price and fold, and a column per model."""
+    cells = {name: (name, "prediction") for name in pool_members(models)["all"]}
+    named = predictions.withColumn("name", F.concat_ws("_", "pool", "model"))
+    return align_predictions(named, CAR, "name", cells | {column: ("trees_0", column) for column in (PRICE, "fold")})
+
+
 def blend_and_stack(predictions: DataFrame, models: int) -> DataFrame:
     """Combine the pools ``trees`` and ``ols``, and ``all`` of their models, by ``mean`` and by ``stack``.
 
     The stack is fitted on out-of-fold rows alone, so holdout prices have no influence on any prediction.
     """
-    pools = {pool: [f"{pool}_{model}" for model in range(models)] for pool in ("trees", "ols")}
-    pools["all"] = pools["trees"] + pools["ols"]
-    cells = {name: (name, "prediction") for name in pools["all"]} | {c: ("trees_0", c) for c in (PRICE, "fold")}
-    named = predictions.withColumn("name", F.concat_ws("_", "pool", "model"))
-    wide = checkpoint(align_predictions(named, CAR, "name", cells))
-
+    pools, wide = pool_members(models), checkpoint(side_by_side(predictions, models))
     out_of_fold = wide.where(f"fold <> {HOLDOUT_FOLD}")
     stacks = map_concurrently(wide.sparkSession, lambda pool: fit_linear_stack(out_of_fold, pools[pool], PRICE), pools)
     combinations = (
@@ -131,6 +173,7 @@ def blend_and_stack(predictions: DataFrame, models: int) -> DataFrame:
 
 
 def _with_fold_rmse(predictions: DataFrame) -> DataFrame:
+    predictions = checkpoint(predictions.select(CAR, PRICE, "fold", "prediction"))
     errors = rmse(predictions, PRICE, "prediction", ["fold"]).selectExpr("fold", "rmse AS fold_rmse")
     scored = predictions.join(broadcast_if_small(errors), "fold", "left")
     return scored.select(CAR, PRICE, "fold", "prediction", "fold_rmse")
@@ -145,14 +188,14 @@ def car_cv_ols(spark: SparkSession, data_dir: str, formula: Formula = PRICE_FORM
 def car_cv_boosted(spark: SparkSession, data_dir: str, settings: Boosting = PRICE_BOOSTING) -> DataFrame:
     """Cross-validate one boosted price model on all attributes, and give each row its fold's error."""
     cars = with_shared_folds(read_priced_cars(spark, data_dir))
-    return _with_fold_rmse(boosted_pool(cars, [("native", settings)]))
+    return _with_fold_rmse(boosted_pool(cars, [("native", settings)]).predictions)
 
 
 def car_bagged_boosted(
     spark: SparkSession, data_dir: str, models: int = POOL_SIZE, settings: Boosting = POOL_BOOSTING
 ) -> DataFrame:
     """Cross-validate a pool of boosted price models that differ in seed and category encoding."""
-    return bagged_pool(with_shared_folds(read_priced_cars(spark, data_dir)), models, settings)
+    return bagged_pool(with_shared_folds(read_priced_cars(spark, data_dir)), models, settings).predictions
 
 
 def car_subspace_ols(spark: SparkSession, data_dir: str, models: int = POOL_SIZE) -> DataFrame:
@@ -175,7 +218,7 @@ def car_price_stacking(
     folder = output_folder(spark, output_dir, "car-prices")
     cars = with_shared_folds(read_priced_cars(spark, data_dir))
     trees, ols = run_concurrently(
-        spark, lambda: bagged_pool(cars, models, settings), lambda: subspace_pool(cars, models)
+        spark, lambda: bagged_pool(cars, models, settings).predictions, lambda: subspace_pool(cars, models)
     )
     predictions = write_table(union_tagged({"trees": trees, "ols": ols}, "pool"), f"{folder}/predictions")
 
@@ -189,12 +232,12 @@ def car_price_stacking(
 
 
 def car_early_stopping_curve(
-    spark: SparkSession, data_dir: str, validation: float = 0.2, settings: Boosting = PRICE_BOOSTING
+    spark: SparkSession, data_dir: str, validation: float = 0.2, settings: Boosting = CURVE_BOOSTING
 ) -> DataFrame:
     """Track training and validation error tree by tree, to learn how many trees the price model needs."""
     cars = read_priced_cars(spark, data_dir)
     cars = cars.withColumn("fold", F.when(exact_holdout(cars, CAR, validation), HOLDOUT_FOLD).otherwise(1))
-    layout, table = _tree_inputs(cars, CategoryCodes.fit(cars, text_columns(cars)), "native", fits=1)
+    layout, table = _tree_inputs(cars, CategoryCodes.fit(cars, text_columns(cars)), "native")
     schema = "round_no int, train_rmse double, valid_rmse double, is_best boolean, budget int"
     if not layout.rows:
         return table_of(spark, [], schema)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from foldstack.functions.values import MISSING_TOKENS
 from foldstack.plans.cars.listings import ATTRIBUTES, CAR_MISSING_TOKENS
 from foldstack.sources.deliveries import (
+    LINE_KEY,
     Field,
     bad_lines,
     infer_file_schemas,
@@ -55,6 +56,11 @@ def _parse_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_by_position(_read(spark, data_dir, CAR_FILES), CAR_FIELDS, CAR_MISSING_TOKENS)
 
 
+def read_delivered_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good car lines, typed, without storing anything."""
+    return _parse_cars(spark, data_dir).where("reason IS NULL").select(*LINE_KEY, *ATTRIBUTES)
+
+
 def car_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the car lines that break the declared schema, with the reason and the column at fault."""
     return bad_lines(_parse_cars(spark, data_dir))

@@ -8,10 +8,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foldstack.plans.cars import pricing
+from foldstack.plans.cars import estimates, pricing
 from foldstack.plans.cars import sql as statements
 from foldstack.plans.cars.exploration import car_profile_report
-from foldstack.plans.cars.preparation import car_design_matrix, car_model_table
+from foldstack.plans.cars.listings import read_priced_cars
+from foldstack.plans.cars.preparation import PRICE_FORMULA, car_design_matrix, car_model_table
+from foldstack.plans.deliveries.sql import CAR_CSV_INGEST
 from foldstack.plans.sql import CAR_TOKENS, cleaned
 from tests.support import assert_matches_sql, query, root_mean_square, to_pandas
 
@@ -67,6 +69,62 @@ def test_the_boosted_model_beats_the_mean_in_every_fold(spark, small_dir):
         assert error < 0.5 * fold["price"].std()
 
 
+def with_many_makes(data_dir, folder, makes, count=12_000):
+    """Listings whose price is a made-up effect of their make, which follows no order of the names, plus some noise."""
+    draw = np.random.default_rng(makes)
+    cars = query(data_dir, PRICED_CARS).sample(count, replace=True, random_state=1, ignore_index=True)
+    make = draw.integers(0, makes, count)
+    price = 20_000 + draw.normal(0, 4_000, makes)[make] + draw.normal(0, 1_000, count)
+    cars = cars.assign(car_id=cars.index, make=[f"make {number}" for number in make], price=price)
+    cars.to_parquet(folder / "cars.parquet", index=False)
+    return cars
+
+
+@pytest.mark.parametrize("makes", [260, 1_000])
+def test_trees_learn_the_effect_of_each_of_many_makes(spark, small_dir, tmp_path, makes):
+    cars = with_many_makes(small_dir, tmp_path, makes)
+    scored = to_pandas(pricing.car_bagged_boosted(spark, str(tmp_path), models=1)).query("fold > 0")
+    assert set(scored["encoding"]) == {"native"}
+    assert root_mean_square(scored["price"] - scored["prediction"]) < 0.5 * cars["price"].std()
+
+
+def test_least_squares_takes_any_number_of_makes(spark, small_dir, tmp_path):
+    cars = with_many_makes(small_dir, tmp_path, makes=1_100, count=6_000)
+    scored = to_pandas(pricing.car_cv_ols(spark, str(tmp_path))).merge(cars).dropna(subset=PRICE_FORMULA.predictors)
+    design = pd.get_dummies(scored[PRICE_FORMULA.predictors]).to_numpy(float)
+    train = scored["fold"] > 1
+    known = (scored["fold"] == 1) & ~design[:, ~design[train].any(axis=0)].any(axis=1)
+    expected = design[known] @ np.linalg.lstsq(design[train], scored["price"][train])[0]
+    np.testing.assert_allclose(scored["prediction"][known], expected, rtol=1e-6)
+    assert known.sum() > 800 and np.isfinite(scored["prediction"]).all()
+
+
+def test_validation_ends_the_default_fits_long_before_their_budget(spark, tiny_dir):
+    cars = pricing.with_shared_folds(read_priced_cars(spark, tiny_dir))
+    members = [("native", pricing.PRICE_BOOSTING), ("binary", pricing.POOL_BOOSTING)]
+    for (_, settings), fitted in zip(members, pricing.boosted_pool(cars, members).models):
+        assert max(model.getNumTrees for model in fitted.models.values()) + settings.patience < settings.trees / 2
+
+
+def test_deliveries_are_priced_from_the_stored_ensemble(spark, small_dir, hostile_dir, tmp_path, monkeypatch):
+    priced = to_pandas(estimates.car_delivery_pricing(spark, small_dir, str(tmp_path), models=2, settings=SHRUBS))
+    assert len(priced) == len(query(small_dir, CAR_CSV_INGEST))
+    for estimate in ("trees_estimate", "mean_estimate", "stack_estimate"):
+        assert root_mean_square(priced["price"] - priced[estimate]) < 0.75 * priced["price"].std()
+
+    # The holdout is unseen too, so the stored copy must price it as the stacking job does.
+    stacked = pricing.car_price_stacking(spark, small_dir, models=2, settings=SHRUBS).where("fold = 0 AND pool = 'all'")
+    expected = to_pandas(stacked).pivot(index="car_id", columns="method", values="prediction")
+    ensemble = estimates.PriceEnsemble.load(spark, f"{tmp_path}/ensemble")
+    again = to_pandas(ensemble.estimate(read_priced_cars(spark, small_dir).drop("price"), ["car_id"])).set_index("car_id")
+    np.testing.assert_allclose(again.loc[expected.index, ["mean_estimate", "stack_estimate"]], expected, rtol=1e-6)
+
+    monkeypatch.setattr(estimates, "train_ensemble", pytest.fail)
+    odd = to_pandas(estimates.car_delivery_pricing(spark, hostile_dir, str(tmp_path)))
+    assert len(odd) == len(query(hostile_dir, CAR_CSV_INGEST)) and np.isfinite(odd["trees_estimate"]).all()
+    assert odd["mean_estimate"].isna().equals(odd["stack_estimate"].isna())
+
+
 def test_the_bagged_pool_scores_odd_cars_and_no_cars(spark, hostile_dir, empty_dir):
     scored = to_pandas(pricing.car_bagged_boosted(spark, hostile_dir, models=3, settings=SHRUBS))
     assert len(scored) == 3 * len(query(hostile_dir, PRICED_CARS))
@@ -110,9 +168,10 @@ def test_holdout_prices_influence_no_prediction(spark, tiny_dir, tmp_path):
     np.testing.assert_allclose(predictions(str(tmp_path))["prediction"], before["prediction"], rtol=1e-9)
 
 
-def test_the_early_stopping_curve_falls(spark, small_dir):
+def test_the_early_stopping_curve_falls_and_ends_fifty_trees_after_its_best(spark, small_dir):
     curve = to_pandas(pricing.car_early_stopping_curve(spark, small_dir))
-    assert curve["round_no"].tolist() == list(range(1, curve["budget"][0] + 1))
+    assert curve["round_no"].tolist() == list(range(1, curve["valid_rmse"].idxmin() + 52))
+    assert len(curve) < curve["budget"][0]
     assert curve["train_rmse"].is_monotonic_decreasing
     assert curve.index[curve["is_best"]].tolist() == [curve["valid_rmse"].idxmin()] != [0]
     assert curve["valid_rmse"].min() < 0.5 * query(small_dir, PRICED_CARS)["price"].std()
