@@ -62,6 +62,21 @@ WHERE corr_feature IN (SELECT corr_feature FROM correlations WHERE flagged)
     AND drop_feature IN (SELECT drop_feature FROM correlations WHERE flagged)
 """
 
+APPLICATION_CORRELATION_MATRIX = f"""
+WITH {_FEATURES},
+names AS (
+    SELECT column_name AS name FROM information_schema.columns
+    WHERE table_name = 'application_train' AND column_name NOT IN ('sk_id_curr', 'target') AND data_type <> 'VARCHAR'),
+measured AS (
+    SELECT a.name AS feature_a, b.name AS feature_b, count(*) AS n, {pearson("a.number", "b.number")} AS correlation
+    FROM features a JOIN features b USING (sk_id_curr)
+    WHERE a.number IS NOT NULL AND b.number IS NOT NULL
+    GROUP BY a.name, b.name)
+SELECT feature_a, feature_b, coalesce(n, 0) AS n, correlation
+FROM (SELECT a.name AS feature_a, b.name AS feature_b FROM names a, names b)
+LEFT JOIN measured USING (feature_a, feature_b)
+"""
+
 MISSING_FRACTION_HISTOGRAM = f"""
 WITH {_FEATURES}
 SELECT bin::INT AS bin, bin / 10 AS lower_edge, (bin + 1) / 10 AS upper_edge, count(feature) AS feature_count

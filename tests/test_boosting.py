@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from foldstack.models import boosting
@@ -11,6 +12,7 @@ from foldstack.models.boosting import CLASSIFICATION, REGRESSION, Boosting
 from foldstack.models.cross_validation import FoldModels, repeated_importances
 from foldstack.models.inputs import FeatureLayout
 from foldstack.operators.cleaning import null_missing
+from foldstack.plans.selection.applications import SELECTION_BOOSTING
 from tests.support import pairwise_auc, root_mean_square, to_pandas
 
 FEATURES = ["signal", "noise", "flat", "gappy", "code"]
@@ -40,11 +42,28 @@ def prepared(rows, label):
 def test_gaps_and_categories_are_each_set_apart_by_one_split(rows):
     layout, table = prepared(rows, "amount")
     model = boosting.fit_trees(table, table, replace(REGRESSOR, trees=1))
-    assert layout.features == ["signal", "noise", "gappy", "code"]
+    assert layout.features == FEATURES
     assert boosting.errors_by_length(model, table, "rmse")[0] < 1
     assert set(boosting.split_counts(model, layout.features)) == {"gappy", "code"}
 
 
+@pytest.mark.parametrize("gaps", [1, 30, 999])
+def test_gaps_go_below_all_values_however_many_there_are(spark, gaps):
+    present = f"id >= {gaps}"
+    df = spark.range(1_000).selectExpr(f"if({present}, 1e20 * id, NULL) AS x", f"if({present}, 0, NULL) AS mark")
+    layout = FeatureLayout.fit(df.selectExpr("*", "7 AS flat", "double(NULL) AS none"), ["x", "flat", "mark", "none"])
+    assert layout.features == ["x", "mark"]
+    assert layout.fills["x"] < 1e20 * gaps and layout.fills["mark"] < 0
+
+
+def test_a_category_with_more_levels_than_rows_is_still_split_as_one(spark):
+    df = spark.range(120).selectExpr("id", "int(id % 6 * 50) AS code", "if(id % 2 = 0, 5D, -5D) AS amount")
+    layout = FeatureLayout.fit(df, ["code"], arities={"code": 300})
+    table = layout.training_table(layout.with_vectors(df), "id", "amount")
+    model = boosting.fit_trees(table, table, replace(REGRESSOR, trees=1, max_depth=1))
+    assert boosting.errors_by_length(model, table, "rmse") == [0]
+
+
 def test_rows_are_scored_by_the_model_that_never_saw_them(spark, rows, tmp_path):
     layout, table = prepared(rows, "outcome")
     predictions = FoldModels.fit(table, layout, CLASSIFIER, store=str(tmp_path)).predict_folds(table)
@@ -88,23 +107,39 @@ def test_patience_outlasts_a_setback():
     assert boosting.until_stalled([5, 6, 4, 4, 7, 1], patience=3) == (6, None)
 
 
+def test_gains_count_only_once_they_add_up_to_the_minimum():
+    assert boosting.until_stalled([100, 99, 98, 97], patience=2, min_gain=0.05) == (3, 3)
+    assert boosting.until_stalled([100, 97, 94, 93, 92], patience=2, min_gain=0.05) == (5, 5)
+
+
 def test_growth_ends_long_before_a_large_budget(rows):
     _, table = prepared(rows, "outcome")
     settings = replace(CLASSIFIER, trees=10_000, learning_rate=0.4, max_depth=2, metric="logloss", patience=2)
     train, valid = table.where("fold > 1"), table.where("fold <= 1")
     _, errors = boosting.grow_until_stalled(train, valid, settings)
     assert len(errors) < 50
-    assert boosting.fit_trees(train, valid, settings).getNumTrees == np.argmin(errors) + 1 == len(errors) - 2
+    lengths = [len(errors) + 3]
+    assert boosting.fit_trees(train, valid, settings, lengths).getNumTrees == np.argmin(errors) + 1 == len(errors) - 2
+    assert lengths == [len(errors) + 3, len(errors)]
 
 
 def test_importance_goes_to_the_signal_and_none_to_a_constant(rows):
     settings = replace(CLASSIFIER, metric="logloss", patience=5)
-    found = repeated_importances(rows, "id", "outcome", FEATURES, settings, fits=3)
+    found = repeated_importances(rows.fillna({"flat": 1.0}), "id", "outcome", FEATURES, settings, fits=3)
     importances = dict(found.select("feature", "importance").collect())
     assert max(importances, key=importances.get) == "signal"
     assert importances["flat"] == 0
 
 
+def test_the_selector_finds_every_one_of_many_weak_signals(spark):
+    draw = np.random.default_rng(8)
+    frame = pd.DataFrame(draw.normal(size=(3_000, 300))).add_prefix("x")
+    features, signals = list(frame.columns), list(frame.columns[::5])
+    frame = frame.assign(id=frame.index, outcome=(frame[signals].sum(axis=1) + draw.normal(0, 3, 3_000) > 0).astype(int))
+    found = repeated_importances(spark.createDataFrame(pa.table(frame)), "id", "outcome", features, SELECTION_BOOSTING)
+    assert not {row.feature for row in found.where("importance = 0").collect()} & set(signals)
+
+
 def test_incomplete_requests_are_refused(rows):
     with pytest.raises(ValueError, match="task"):
         replace(CLASSIFIER, task="ranking")
