@@ -18,7 +18,7 @@ MAX_MODELS = 2_000
 
 
 def model_names(predictions: DataFrame, model: str) -> list[Constant]:
-    """The sorted names of the models."""
+    """The sorted names of the models that are to become columns. Leave all others out first."""
     found = project(predictions, [model]).distinct().limit(MAX_MODELS + 1).collect()
     if len(found) > MAX_MODELS:
         raise ValueError(f"{model} has over {MAX_MODELS} values; choose the models to combine first")
@@ -60,6 +60,16 @@ def normalized_ranks(predictions: DataFrame, key: str, model: str, score: str) -
     return ranked.withColumn("rank", F.col("rank") / _key_count(predictions, key))
 
 
+def rank_every_key(predictions: DataFrame, key: str, model: str, score: str) -> DataFrame:
+    """``model``, ``key`` and :func:`normalized_ranks` for every key under every model; null where it has no score."""
+    ranks = normalized_ranks(predictions, key, model, score).selectExpr(quote(key), f"{quote(model)} AS _model", "rank")
+    models = predictions.agg(F.collect_set(quote(model))).scalar()
+    own = ranks.groupBy(quote(key)).agg(F.expr("collect_list(struct(_model, rank)) AS _own")).withColumn("_all", models)
+    absent = "transform(array_except(_all, _own._model), name -> struct(name AS _model, double(NULL) AS rank))"
+    listed = own.selectExpr(quote(key), f"inline(concat(_own, {absent}))")
+    return listed.selectExpr(f"_model AS {quote(model)}", quote(key), "rank")
+
+
 def rank_blend(predictions: DataFrame, key: str, model: str, score: str) -> DataFrame:
     """The :func:`mean_blend` of :func:`normalized_ranks`.
 
@@ -73,6 +83,5 @@ def approximate_rank_blend(
     predictions: DataFrame, key: str, model: str, score: str, error: float = 0.005
 ) -> DataFrame:
     """A :func:`rank_blend` within ``error``, without sorting the scores."""
-    rows, keys = predictions.agg(F.count(F.lit(1)), F.count_distinct(quote(key))).first()
-    ranked = approximate_ranks(predictions, score, error * keys / rows if keys else error, [model])
-    return mean_blend(ranked, key, "rank").withColumn("blend", F.try_divide("blend", F.lit(keys)))
+    blend = mean_blend(approximate_ranks(predictions, score, error, [model]), key, "rank")
+    return blend.withColumn("blend", F.col("blend") / _key_count(predictions, key))

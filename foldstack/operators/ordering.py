@@ -25,7 +25,7 @@ BUCKET = "_bucket"
 ROWS = {"rows": "1"}
 
 # A quantile sketch grows with the number of edges, and one task merges the sketches of all the others.
-# Beyond this many buckets, edges that needn't be precise are taken from a sample instead.
+# Beyond this many buckets, the edges are taken from a sample instead.
 _SKETCHED_BUCKETS = 1_024
 _SAMPLE_PER_BUCKET = 100
 
@@ -69,10 +69,10 @@ def position_in_group(order: Sequence[Column | str], by: Sequence[str] = ()) ->
     return F.col("rows_earlier") + within_bucket - 1
 
 
-def _edges(values: DataFrame, precise_buckets: int | None) -> list[float]:
-    """Quantiles of ``_value``: for that many buckets with a guaranteed size, or else enough to share the work."""
-    buckets = precise_buckets or bucket_count(values.sparkSession)
-    if not precise_buckets and buckets > _SKETCHED_BUCKETS:
+def _edges(values: DataFrame) -> list[float]:
+    """Enough quantiles of ``_value`` to share the work."""
+    buckets = bucket_count(values.sparkSession)
+    if buckets > _SKETCHED_BUCKETS:
         values = values.sample(min(1.0, _SAMPLE_PER_BUCKET * buckets / max(1, values.count())), seed=0)
     shares = ", ".join(f"{step / buckets!r}D" for step in range(1, buckets))
     return values.selectExpr(f"percentile_approx(_value, array({shares}), {8 * buckets})").first()[0] or [0.0]
@@ -84,12 +84,11 @@ def _value_buckets(
     by: Sequence[str],
     weights: Mapping[str, str] = ROWS,
     descending: bool = False,
-    precise_buckets: int | None = None,
 ) -> DataFrame:
     """Bucket rows by value. Each edge gets a bucket to itself, and so does every frequent value."""
     # Adding to zero turns -0.0 into 0.0, which the bucket search would otherwise tell apart.
     keyed = with_sql(df, {"_value": f"0D {'-' if descending else '+'} {finite_sql(value)}"})
-    edges = _edges(keyed.select("_value").where("_value IS NOT NULL"), precise_buckets)
+    edges = _edges(keyed.select("_value").where("_value IS NOT NULL"))
     splits = sorted({-math.inf, math.inf, *edges, *(math.nextafter(edge, math.inf) for edge in edges)})
     bucketed = Bucketizer(splits=splits, inputCol="_value", outputCol=BUCKET).transform(keyed)
     bucketed = with_sql(bucketed, {BUCKET: f"int({BUCKET})"})
@@ -138,14 +137,29 @@ def average_ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFram
 
 
 def approximate_ranks(df: DataFrame, value: str, error: float, by: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`average_ranks`, but no row is shuffled: each takes the middle rank of its bucket.
+    """Like :func:`average_ranks`, but no row is shuffled. A rank is off by at most ``error`` times its group's size.
 
-    A rank is off by at most ``error`` times the number of rows in the whole table.
+    One grouped sketch gives evenly spaced quantiles of each group, and a row finds its place among those.
     """
     if not 0 < error < 1:
         raise ValueError(f"error must lie between 0 and 1, not {error}")
-    bucketed = _value_buckets(df, value, by, precise_buckets=math.ceil(1 / error))
-    return bucketed.selectExpr(*map(quote, df.columns), "rows_earlier + (rows_inside + 1) / 2 AS rank")
+    # Half of the error is allowed for the spacing of the quantiles, and a quarter for the sketch.
+    size = math.ceil(1 / error)
+    shares = ", ".join(f"{(step + 0.5) / size!r}D" for step in range(size))
+    keyed = df.select("*", F.struct(F.lit(0), *map(quote, by)).alias("_group"), *aliased({"_value": finite_sql(value)}))
+    summary = {"_rows": "count(_value)", "_edges": f"percentile_approx(_value, array({shares}), {4 * size})"}
+    placed = keyed.join(broadcast_if_small(keyed.groupBy("_group").agg(*aliased(summary))), "_group", "left")
+
+    # Two binary searches count the quantiles below the value, and those up to it.
+    placed = with_sql(placed, {"_below": "0", "_through": "0"})
+    for power in reversed(range(size.bit_length())):
+        steps = {
+            count: f"{count} + if(get(_edges, {count} + {2**power - 1}) {test} _value, {2**power}, 0)"
+            for count, test in {"_below": "<", "_through": "<="}.items()
+        }
+        placed = with_sql(placed, steps)
+    rank = f"nvl2(_value, least(greatest(_rows * (_below + _through) / {2 * size} + 0.5D, 1), _rows), NULL)"
+    return placed.selectExpr(*map(quote, df.columns), f"{rank} AS rank")
 
 
 def group_medians(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:

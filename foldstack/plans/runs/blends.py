@@ -1,10 +1,9 @@
-"""Combining saved runs without fitting anything."""
+"""Combining saved runs without fitting anything. Each blend takes all five-fold runs, or just the listed ``files``."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldstack.functions.sqltext import literals
 from foldstack.operators import blending
 from foldstack.operators.columns import rename_columns
 from foldstack.plans.credit_tables import CLIENT, LABEL
@@ -34,36 +33,40 @@ def rank_columns(runs: DataFrame, files: Sequence[str], score: str) -> DataFrame
     return blending.align_predictions(ranks, CLIENT, FILE, cells)
 
 
-def saved_runs_normalized_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_submission(scores: DataFrame, column: str, folder: str) -> None:
+    """Write one column as a submission, the new current version of ``folder``.
+
+    A rerun thus replaces the earlier one; see :func:`~foldstack.sources.storage.replacing`.
+    """
+    with replacing(scores.sparkSession, folder) as path:
+        write_gzip_csv(rename_columns(scores.select(CLIENT, scores[column].alias(LABEL)), str.upper), path)
+
+
+def saved_runs_normalized_ranks(spark: SparkSession, data_dir: str, files: Sequence[str] | None = None) -> DataFrame:
     """Give every client their normalized rank in every run; null where the run didn't score them."""
-    runs = read_runs(spark, data_dir, OUT_OF_FOLD_MARK)
-    files = blending.model_names(runs, FILE)
-    if not files:
-        return runs.selectExpr(FILE, CLIENT, f"{PREDICTION} AS normalized_rank")
-    ranks = ", ".join(f"rank_{i}" for i in range(len(files)))
-    stacked = rank_columns(runs, files, PREDICTION).selectExpr(CLIENT, f"posexplode(array({ranks}))")
-    return stacked.selectExpr(f"array({literals(files)})[pos] AS {FILE}", CLIENT, "col AS normalized_rank")
+    ranks = blending.rank_every_key(read_runs(spark, data_dir, OUT_OF_FOLD_MARK, files), CLIENT, FILE, PREDICTION)
+    return ranks.withColumnRenamed("rank", "normalized_rank")
 
 
-def saved_runs_mean_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_runs_mean_blend(spark: SparkSession, data_dir: str, files: Sequence[str] | None = None) -> DataFrame:
     """Blend the submissions by the plain mean of the scores that each client has."""
-    blend = blending.mean_blend(read_runs(spark, data_dir, SUBMISSION_MARK), CLIENT, LABEL)
+    blend = blending.mean_blend(read_runs(spark, data_dir, SUBMISSION_MARK, files), CLIENT, LABEL)
     return blend.withColumnRenamed("blend", PREDICTION)
 
 
-def saved_runs_rank_blend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Blend the submissions by their normalized ranks, and publish that as the current ``rank_blend``.
-
-    A rerun replaces the earlier blend as the current version; see :func:`~foldstack.sources.storage.replacing`.
-    """
-    blend = blending.rank_blend(read_runs(spark, data_dir, SUBMISSION_MARK), CLIENT, FILE, LABEL)
+def saved_runs_rank_blend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: Sequence[str] | None = None
+) -> DataFrame:
+    """Blend the submissions by their normalized ranks, and publish that as the current ``rank_blend``."""
+    blend = blending.rank_blend(read_runs(spark, data_dir, SUBMISSION_MARK, files), CLIENT, FILE, LABEL)
     blend = checkpoint(blend.withColumnRenamed("blend", LABEL))
-    with replacing(spark, f"{output_folder(spark, output_dir, 'blend')}/rank_blend") as path:
-        write_gzip_csv(rename_columns(blend.select(CLIENT, LABEL), str.upper), path)
+    publish_submission(blend, LABEL, f"{output_folder(spark, output_dir, 'blend')}/rank_blend")
     return blend
 
 
-def rank_blend_approx(spark: SparkSession, data_dir: str, error: float = 0.005) -> DataFrame:
+def rank_blend_approx(
+    spark: SparkSession, data_dir: str, error: float = 0.005, files: Sequence[str] | None = None
+) -> DataFrame:
     """Blend the submissions by approximate ranks, which needs no sort."""
-    runs = read_runs(spark, data_dir, SUBMISSION_MARK)
+    runs = read_runs(spark, data_dir, SUBMISSION_MARK, files)
     return blending.approximate_rank_blend(runs, CLIENT, FILE, LABEL, error).withColumnRenamed("blend", LABEL)

@@ -1,19 +1,27 @@
 """Finding, listing and saving model runs."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldstack.concurrency import run_concurrently
-from foldstack.functions.values import finite, map_values
-from foldstack.operators.blending import model_names
+from foldstack.functions.values import finite
 from foldstack.operators.cleaning import null_missing
+from foldstack.operators.joins import broadcast_if_small
 from foldstack.operators.metrics import roc_auc
 from foldstack.plans.credit_tables import CLIENT, LABEL
-from foldstack.sources.runs import OUT_OF_FOLD_PREFIX, RunName, read_run_files, score_digits, write_run_files
+from foldstack.sources.runs import (
+    OUT_OF_FOLD_NAME,
+    OUT_OF_FOLD_PREFIX,
+    RunName,
+    read_run_files,
+    score_digits,
+    write_run_files,
+)
 from foldstack.sources.storage import output_folder
-from foldstack.sources.tables import read_table
+from foldstack.sources.tables import read_table, table_of
 
 FILE, PREDICTION = "file_name", "prediction"
 
@@ -24,13 +32,15 @@ OUT_OF_FOLD_MARK, SUBMISSION_MARK = "train_5x", "submission_5x"
 _REGULAR_NAME = r"(?s)\A(?:train_(.+)-oof|submission_(.+))_(\d)(\d*)_((?!0000)\d{4}(?:-\d\d){4})\.csv\.gz\z"
 
 
-def read_runs(spark: SparkSession, data_dir: str, containing: str = "") -> DataFrame:
-    """The rows of the files whose name holds ``containing``, with non-finite numbers as null.
+def read_runs(
+    spark: SparkSession, data_dir: str, containing: str = "", files: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of the listed ``files``, or else of those whose name holds ``containing``; non-finite numbers are null.
 
     They come from the table ``saved_predictions``, or from a folder of that name with the files themselves.
     """
     runs = read_table(spark, data_dir, "saved_predictions", read_run_files)
-    return null_missing(runs.where(F.col(FILE).contains(containing)) if containing else runs)
+    return null_missing(runs.where(F.col(FILE).contains(containing) if files is None else F.col(FILE).isin(*files)))
 
 
 def saved_run_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +65,10 @@ def saved_run_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _measured_names(runs: DataFrame) -> dict[RunName, RunName]:
     """Each scorable run's name with its measured AUC in it. Of runs that would share one, the first keeps it."""
-    parsed = {name: run for name in model_names(runs, FILE) if (run := RunName.parse(name))}
-    scores = roc_auc(runs.where(F.col(FILE).isin(list(parsed))), LABEL, PREDICTION, [FILE])
+    scores = roc_auc(runs.where(F.col(FILE).rlike(rf"\A{OUT_OF_FOLD_NAME}\z")), LABEL, PREDICTION, [FILE])
     owners = {}
     for name, auc in sorted(scores.where("auc IS NOT NULL").select(FILE, "auc").collect()):
-        owners.setdefault(replace(parsed[name], digits=score_digits(auc)), parsed[name])
+        owners.setdefault(replace(RunName.parse(name), digits=score_digits(auc)), RunName.parse(name))
     return {old: new for new, old in owners.items()}
 
 
@@ -67,17 +76,15 @@ def save_prediction_runs(spark: SparkSession, data_dir: str, output_dir: str | N
     """Save each run under a name with its measured AUC, and return the rows as read back from the folder."""
     folder = f"{output_folder(spark, output_dir, 'runs')}/saved_predictions"
     runs = read_runs(spark, data_dir)
-    renamed = _measured_names(runs)
-    out_of_fold = {old.out_of_fold: new.out_of_fold for old, new in renamed.items()}
-    submissions = {old.submission: new.submission for old, new in renamed.items()}
-
-    def save(names: dict[str, str], columns: list[str]) -> None:
-        chosen = runs.where(F.col(FILE).isin(list(names)))
-        write_run_files(chosen.select(map_values(FILE, names).cast("string").alias(FILE), *columns), folder)
-
+    renamed = _measured_names(runs).items()
+    pairs = [(getattr(old, side), getattr(new, side)) for old, new in renamed for side in ("out_of_fold", "submission")]
+    names = broadcast_if_small(table_of(spark, pairs, "source_file string, saved_name string"))
+    chosen = runs.withColumnRenamed(FILE, "source_file").join(names, "source_file").withColumnRenamed("saved_name", FILE)
+    out_of_fold = F.col(FILE).startswith(OUT_OF_FOLD_PREFIX)
     run_concurrently(
-        spark, lambda: save(out_of_fold, [CLIENT, LABEL, PREDICTION]), lambda: save(submissions, [CLIENT, LABEL])
+        spark,
+        lambda: write_run_files(chosen.where(out_of_fold).select(FILE, CLIENT, LABEL, PREDICTION), folder),
+        lambda: write_run_files(chosen.where(~out_of_fold).select(FILE, CLIENT, LABEL), folder),
     )
-    source = map_values(FILE, {new: old for old, new in (out_of_fold | submissions).items()}).cast("string")
-    saved = read_run_files(spark, folder).where(source.isNotNull())
-    return saved.select(source.alias("source_file"), CLIENT, F.col(FILE).alias("saved_name"), LABEL, PREDICTION)
+    saved = read_run_files(spark, folder).withColumnRenamed(FILE, "saved_name").join(names, "saved_name")
+    return saved.select("source_file", CLIENT, "saved_name", LABEL, PREDICTION)

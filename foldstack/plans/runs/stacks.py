@@ -8,28 +8,40 @@ from pyspark.sql import functions as F
 from foldstack.concurrency import run_concurrently
 from foldstack.models.linear import fit_linear_stack
 from foldstack.models.logistic import LogisticFit, fit_by_accuracy, fit_penalty_path
-from foldstack.operators.blending import align_predictions, model_names
+from foldstack.operators.blending import align_predictions, model_names, rank_blend
 from foldstack.operators.cleaning import fill_missing
 from foldstack.operators.splits import assign_stratified_folds
 from foldstack.plans.credit_tables import CLIENT, LABEL, LABELLED
-from foldstack.plans.runs.blends import rank_columns
+from foldstack.plans.runs.blends import publish_submission, rank_columns
 from foldstack.plans.runs.catalog import FILE, OUT_OF_FOLD_MARK, PREDICTION, SUBMISSION_MARK, read_runs
-from foldstack.sources.storage import checkpoint
+from foldstack.sources.storage import checkpoint, output_folder
 from foldstack.sources.tables import table_of
 
 # The rank that stands in where a run didn't score a client.
 NEUTRAL_RANK = 0.5
 
+# An out-of-fold file and its submission.
+RunPair = tuple[str, str]
 
-def paired_runs(runs: DataFrame) -> dict[str, str]:
-    """The submission of each five-fold out-of-fold file that has one, in the order of the latter's names."""
-    names = model_names(runs, FILE)
-    partners = {
-        name: SUBMISSION_MARK + name.removeprefix(OUT_OF_FOLD_MARK).replace("-oof", "")
-        for name in names
-        if name.startswith(OUT_OF_FOLD_MARK)
-    }
-    return {name: partner for name, partner in partners.items() if partner in names}
+# The runs that are combined by hand unless the caller picks others.
+CHOSEN_PAIRS = tuple(
+    (f"{OUT_OF_FOLD_MARK}-{run}-oof_{tail}.csv.gz", f"{SUBMISSION_MARK}-{run}_{tail}.csv.gz")
+    for run, tail in {
+        "birch": "080213_2031-03-11-22-40",
+        "amber": "0781406_2031-03-04-09-15",
+        "dune": "0766381_2031-03-04-13-58",
+    }.items()
+)
+
+
+def paired_runs(runs: DataFrame) -> list[RunPair]:
+    """Each five-fold out-of-fold file that has a submission, with that, in the order of their names."""
+    names = runs.select(FILE).distinct()
+    tail = F.replace(F.substr(FILE, F.lit(len(OUT_OF_FOLD_MARK) + 1)), F.lit("-oof"))
+    trained = names.where(F.col(FILE).startswith(OUT_OF_FOLD_MARK))
+    wanted = trained.select(F.col(FILE).alias("trained"), F.concat(F.lit(SUBMISSION_MARK), tail).alias(FILE))
+    pairs = wanted.join(names, FILE, "semi").select(F.struct("trained", FILE).alias("run"))
+    return list(map(tuple, model_names(pairs, "run")))
 
 
 def _ranks(count: int) -> list[str]:
@@ -41,46 +53,78 @@ def _rank_features(runs: DataFrame, files: Sequence[str], score: str) -> DataFra
 
 
 def _training_ranks(runs: DataFrame, files: Sequence[str]) -> DataFrame:
-    return checkpoint(_rank_features(runs, files, PREDICTION).where(LABELLED))
+    return _rank_features(runs, files, PREDICTION).where(LABELLED)
+
+
+def logistic_stack(runs: DataFrame, pairs: Sequence[RunPair]) -> DataFrame:
+    """Each submitted client's stacked probability as ``target``, and the penalty ``c``; no rows if none can be fitted.
+
+    The labels are those of the first pair's out-of-fold file.
+    """
+    nothing = runs.selectExpr(CLIENT, "double(NULL) AS c", LABEL).limit(0)
+    if not pairs:
+        return nothing
+    (trained, submitted), predictors = zip(*pairs), _ranks(len(pairs))
+
+    def fit_stack() -> LogisticFit | None:
+        labels = runs.where(F.col(FILE) == trained[0]).where(LABELLED).select(CLIENT, LABEL)
+        ranks, folds = run_concurrently(
+            runs.sparkSession,
+            lambda: _training_ranks(runs, trained),
+            lambda: assign_stratified_folds(labels, CLIENT, LABEL).drop(LABEL),
+        )
+        return fit_by_accuracy(checkpoint(ranks.join(folds, CLIENT)), predictors, LABEL)
+
+    fit, ranked = run_concurrently(runs.sparkSession, fit_stack, lambda: _rank_features(runs, submitted, LABEL))
+    if fit is None:
+        return nothing
+    return ranked.select(CLIENT, F.lit(fit.c).alias("c"), fit.probability(predictors).alias(LABEL))
 
 
-def saved_runs_linear_stack(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_runs_linear_stack(spark: SparkSession, data_dir: str, pairs: Sequence[RunPair] | None = None) -> DataFrame:
     """Weigh the runs by least squares on their out-of-fold predictions, and combine their submissions."""
     runs = read_runs(spark, data_dir)
-    pairs = paired_runs(runs)
+    pairs = paired_runs(runs) if pairs is None else pairs
     if not pairs:
         return runs.select(CLIENT, PREDICTION).limit(0)
-    trained = {f"run_{i}": (name, PREDICTION) for i, name in enumerate(pairs)}
-    submitted = {f"run_{i}": (name, LABEL) for i, name in enumerate(pairs.values())}
-    training = align_predictions(runs, CLIENT, FILE, trained | {LABEL: (min(pairs), LABEL)})
+    trained = {f"run_{i}": (name, PREDICTION) for i, (name, _) in enumerate(pairs)}
+    submitted = {f"run_{i}": (name, LABEL) for i, (_, name) in enumerate(pairs)}
+    training = align_predictions(runs, CLIENT, FILE, trained | {LABEL: (pairs[0][0], LABEL)})
     stack = fit_linear_stack(training, list(trained), LABEL)
     return align_predictions(runs, CLIENT, FILE, submitted).select(CLIENT, stack.alias(PREDICTION))
 
 
-def saved_runs_logistic_stack(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_runs_logistic_stack(spark: SparkSession, data_dir: str, pairs: Sequence[RunPair] | None = None) -> DataFrame:
     """Stack the runs' ranks by logistic regression, with the penalty ``c`` chosen by cross-validation."""
     runs = read_runs(spark, data_dir)
-    pairs = paired_runs(runs)
-    predictors = _ranks(len(pairs))
-    nothing = runs.selectExpr(CLIENT, "double(NULL) AS c", LABEL).limit(0)
-    if not pairs:
-        return nothing
+    return logistic_stack(runs, paired_runs(runs) if pairs is None else pairs)
 
-    def fit_stack() -> LogisticFit | None:
-        folded = assign_stratified_folds(_training_ranks(runs, list(pairs)), CLIENT, LABEL)
-        return fit_by_accuracy(checkpoint(folded), predictors, LABEL)
 
-    fit, submitted = run_concurrently(spark, fit_stack, lambda: _rank_features(runs, list(pairs.values()), LABEL))
-    if fit is None:
-        return nothing
-    return submitted.select(CLIENT, F.lit(fit.c).alias("c"), fit.probability(predictors).alias(LABEL))
+def chosen_runs_ensemble(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pairs: Sequence[RunPair] = CHOSEN_PAIRS
+) -> DataFrame:
+    """Rank-blend and stack hand-picked runs only, and publish the ``rank_blend`` and the ``stack`` as submissions.
+
+    Each pair names an out-of-fold file and its submission. A file that doesn't exist scores nobody. The stack is null
+    where there are too few labels to fit it.
+    """
+    runs = read_runs(spark, data_dir, files=[name for pair in pairs for name in pair])
+    submitted = runs.where(F.col(FILE).isin([name for _, name in pairs]))
+    blend, stack = run_concurrently(
+        spark, lambda: rank_blend(submitted, CLIENT, FILE, LABEL), lambda: logistic_stack(runs, pairs)
+    )
+    both = checkpoint(blend.join(stack.withColumnRenamed(LABEL, "stack"), CLIENT, "left"))
+    folder = output_folder(spark, output_dir, "ensemble")
+    publish_submission(both, "blend", f"{folder}/rank_blend")
+    publish_submission(both, "stack", f"{folder}/stack")
+    return both
 
 
 def logistic_stack_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the weight that each run earns in the logistic stack, at each of ten penalties."""
     runs = read_runs(spark, data_dir, OUT_OF_FOLD_MARK)
     files = model_names(runs, FILE)
-    fits = fit_penalty_path(_training_ranks(runs, files), _ranks(len(files)), LABEL) if files else []
+    fits = fit_penalty_path(checkpoint(_training_ranks(runs, files)), _ranks(len(files)), LABEL) if files else []
     rows = (
         (number, term, fit.c, weight, fit.objective)
         for number, fit in enumerate(fits)

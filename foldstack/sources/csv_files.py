@@ -35,7 +35,7 @@ def _strict_reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
 
 
 def read_csv_typed(
-    spark: SparkSession, path: str, schema: StructType | str, missing: str = "", line_breaks: bool = False
+    spark: SparkSession, path: str | list[str], schema: StructType | str, missing: str = "", line_breaks: bool = False
 ) -> DataFrame:
     """Read files by a declared schema. A wrong header or a value that doesn't fit fails the read."""
     return _strict_reader(spark, line_breaks).csv(path, schema, nullValue=missing)

@@ -13,19 +13,17 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldstack.concurrency import map_concurrently
 from foldstack.operators.columns import rename_columns
 from foldstack.operators.joins import union_all
 from foldstack.sources.csv_files import read_csv_typed, write_gzip_csv
-from foldstack.sources.storage import exists, list_names, move, staging_area
+from foldstack.sources.storage import exists, list_names, move, path_depth, staging_area
 from foldstack.sources.tables import table_of
 
 MINUTE_FORMAT = "%Y-%m-%d-%H-%M"
 OUT_OF_FOLD_PREFIX = "train_"
 OUT_OF_FOLD_SCHEMA = "sk_id_curr bigint, target double, prediction double"
 SUBMISSION_SCHEMA = "sk_id_curr bigint, target double"
-
-_OUT_OF_FOLD_NAME = re.compile(r"train_(.+)-oof_([0-9]+)_([^_]+)\.csv\.gz", re.DOTALL)
+OUT_OF_FOLD_NAME = r"(?s:train_(.+)-oof_([0-9]+)_([^_]+)\.csv\.gz)"
 
 
 def score_digits(score: float) -> str:
@@ -45,7 +43,7 @@ class RunName:
     @classmethod
     def parse(cls, file_name: str) -> Self | None:
         """The parts of an out-of-fold output's name; ``None`` for any other name."""
-        match = _OUT_OF_FOLD_NAME.fullmatch(file_name)
+        match = re.fullmatch(OUT_OF_FOLD_NAME, file_name)
         return cls(*match.groups()) if match else None
 
     @property
@@ -79,13 +77,16 @@ def read_run_files(spark: SparkSession, folder: str, containing: str = "") -> Da
 
     The files don't record folds, so ``fold`` is null. So is a submission's ``prediction``.
     """
-
-    def read(entry: str) -> DataFrame:
-        schema = OUT_OF_FOLD_SCHEMA if entry.startswith(OUT_OF_FOLD_PREFIX) else SUBMISSION_SCHEMA
-        without_wildcards = re.sub(r"[][{}*?\\]", r"\\\g<0>", entry)
-        rows = read_csv_typed(spark, f"{folder}/{without_wildcards}", schema)
-        return rows.withColumn("file_name", F.lit(unquote(entry)))
-
-    entries = [e for e in list_names(spark, folder) if e.endswith((".csv", ".csv.gz")) and containing in unquote(e)]
-    layout = table_of(spark, [], f"file_name string, {OUT_OF_FOLD_SCHEMA}, fold bigint")
-    return union_all([layout, *map_concurrently(spark, read, entries)])
+    paths = {OUT_OF_FOLD_SCHEMA: [], SUBMISSION_SCHEMA: []}
+    for entry in list_names(spark, folder):
+        if entry.endswith((".csv", ".csv.gz")) and containing in unquote(entry):
+            schema = OUT_OF_FOLD_SCHEMA if entry.startswith(OUT_OF_FOLD_PREFIX) else SUBMISSION_SCHEMA
+            without_wildcards = re.sub(r"[][{}*?\\]", r"\\\g<0>", entry)
+            paths[schema].append(f"{folder}/{without_wildcards}")
+
+    # One scan serves any number of outputs. A name is escaped once in the folder, and once more in a file's URI.
+    name = F.split(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?/", ""), "/")[path_depth(spark, folder)]
+    for _ in range(2):
+        name = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+    scans = (read_csv_typed(spark, own, schema).withColumn("file_name", name) for schema, own in paths.items() if own)
+    return union_all([table_of(spark, [], f"file_name string, {OUT_OF_FOLD_SCHEMA}, fold bigint"), *scans])

@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def path_depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from its file system's root to ``path``."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).depth()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones aside; none if the folder doesn't exist."""
     files, location = _locate(spark, folder)
