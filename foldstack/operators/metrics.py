@@ -87,7 +87,7 @@ def approximate_roc_auc(
 
 
 def threshold_curves(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
-    """The ROC and precision-recall curves: ``fpr``, ``tpr`` and ``precision`` at every ``threshold``.
+    """The ROC and precision-recall curves: ``tp``, ``fp``, ``fpr``, ``tpr`` and ``precision`` at every ``threshold``.
 
     ``point`` counts the distinct predictions from the highest down. Point 0, with no threshold, is the
     origin, where nothing is predicted positive and precision is taken as 1.
@@ -103,6 +103,8 @@ def threshold_curves(df: DataFrame, label: str, prediction: str, by: Sequence[st
         *groups,
         "point",
         "threshold",
+        "tp",
+        "fp",
         "try_divide(fp, fp_total) AS fpr",
         "try_divide(tp, tp_total) AS tpr",
         "coalesce(try_divide(tp, tp + fp), 1D) AS precision",
@@ -111,7 +113,7 @@ def threshold_curves(df: DataFrame, label: str, prediction: str, by: Sequence[st
 
 def roc_curve(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
     """``fpr`` and ``tpr`` at every threshold; see :func:`threshold_curves`."""
-    return threshold_curves(df, label, prediction, by).drop("precision")
+    return threshold_curves(df, label, prediction, by).drop("tp", "fp", "precision")
 
 
 def precision_recall_curve(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:

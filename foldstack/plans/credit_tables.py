@@ -67,7 +67,7 @@ def read_with_clients(spark: SparkSession, data_dir: str, *names: str) -> list[D
     return [*tables, union_keys([train, test], CLIENT)]
 
 
-def with_indicators(history: DataFrame) -> DataFrame:
-    """A history table with missing values resolved and indicators beside each of its categories."""
+def cleaned_history(history: DataFrame, indicators: bool = True) -> DataFrame:
+    """A history table with missing values resolved, and optionally ``indicators`` beside each of its categories."""
     rows = null_missing(history, MISSING_TOKENS)
-    return one_hot(rows, Vocabulary.fit(rows, text_columns(rows)), keep_source=True)
+    return one_hot(rows, Vocabulary.fit(rows, text_columns(rows)), keep_source=True) if indicators else rows

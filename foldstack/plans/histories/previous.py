@@ -67,12 +67,13 @@ def filter_report(previous: DataFrame, clients: DataFrame) -> DataFrame:
     return marked.agg(*sums).select(inline_rows(steps))
 
 
-def previous_block(previous: DataFrame, clients: DataFrame | None = None) -> DataFrame:
-    """One row per client: what they asked for and were offered, and the share of every category."""
+def previous_block(previous: DataFrame, clients: DataFrame | None = None, shares: bool = True) -> DataFrame:
+    """One row per client: what they asked for and were offered, and the ``shares`` of the categories."""
     rows = clean_previous(previous).withColumn("app_credit_perc", ratio("amt_application", "amt_credit"))
-    vocabulary = Vocabulary.fit(restrict_to_keys(rows, clients, CLIENT), text_columns(rows))
-    block = roll_up(one_hot(rows, vocabulary, keep_source=True), CLIENT, PER_CLIENT)
-    return restrict_to_keys(block, clients, CLIENT)
+    if shares:
+        vocabulary = Vocabulary.fit(restrict_to_keys(rows, clients, CLIENT), text_columns(rows))
+        rows = one_hot(rows, vocabulary, keep_source=True)
+    return restrict_to_keys(roll_up(rows, CLIENT, PER_CLIENT), clients, CLIENT)
 
 
 def clean_previous_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

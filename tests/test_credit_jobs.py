@@ -10,22 +10,32 @@ import pytest
 
 from foldstack.models import cross_validation
 from foldstack.operators.columns import text_columns
-from foldstack.operators.encoding import indicator_columns
+from foldstack.operators.encoding import Vocabulary, indicator_columns
 from foldstack.plans.applications import categories
 from foldstack.plans.applications.cleaning import clean_applications, read_applications
 from foldstack.plans.applications.features import income_median_approx
 from foldstack.plans.applications.sql import CLEAN_APPLICATIONS
 from foldstack.plans.credit_tables import CREDIT_TABLES
-from foldstack.plans.default_risk import scoring
-from foldstack.plans.default_risk.matrix import TRAINING_ROWS, block_features, credit_feature_matrix
+from foldstack.plans.default_risk import curves, scoring
+from foldstack.plans.default_risk.matrix import (
+    TRAINING_ROWS,
+    block_features,
+    credit_feature_matrix,
+    read_feature_matrix,
+)
 from foldstack.plans.default_risk.sql import CREDIT_FEATURE_MATRIX
 from foldstack.plans.histories.previous import clean_previous_applications
 from foldstack.plans.runs.blends import saved_runs_rank_blend
 from foldstack.plans.selection import applications as selection
-from foldstack.plans.selection.matrix import MATRIX_RULES, pruned_feature_matrix
+from foldstack.plans.selection.matrix import (
+    MATRIX_RULES,
+    credit_pruned_scoring,
+    feature_matrix_collinear_pairs,
+    pruned_feature_matrix,
+)
 from foldstack.plans.selection.sql import FEATURE_REMOVAL_PLAN
 from foldstack.sources.runs import score_digits
-from tests.support import assert_matches_sql, pairwise_auc, query, read_csv_parts, to_pandas, tuples
+from tests.support import assert_matches_sql, connect, pairwise_auc, query, read_csv_parts, to_pandas, tuples
 
 # Enough to exercise a job where its accuracy isn't under test.
 STUMPS = replace(scoring.DEFAULT_BOOSTING, trees=2, max_depth=1)
@@ -208,3 +218,80 @@ def test_the_pruned_matrix_keeps_train_and_test_alike(spark, tiny_dir, tmp_path,
     assert train.count() + test.count() == matrix.count()
     assert 0 < len(train.columns) - 2 == report["kept"].sum() < len(report) == len(matrix.columns) - 3
     assert bool(indicator_columns(train)) == keep_indicators
+
+
+def with_changed_table(data_dir, folder, name, statement):
+    """The credit tables with one of them replaced by the result of a statement."""
+    folder.mkdir()
+    for table in CREDIT_TABLES:
+        with connect(data_dir) as connection:
+            connection.sql(statement if table == name else f"FROM {table}").write_parquet(f"{folder}/{table}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def leaky_dir(tiny_dir, tmp_path_factory):
+    """A made-up column is present for exactly the defaulters, who are a third of the clients here."""
+    statement = """SELECT *, if(target = 1, 1.0::DOUBLE, NULL) AS debt_collector
+        FROM (SELECT * REPLACE ((sk_id_curr % 3 = 0)::BIGINT AS target) FROM application_train)"""
+    return with_changed_table(tiny_dir, tmp_path_factory.mktemp("leaky") / "tables", "application_train", statement)
+
+
+def test_scoring_splits_on_a_column_whose_only_signal_is_its_presence(spark, leaky_dir):
+    top = scoring.credit_top_features(spark, leaky_dir, count=1, settings=STUMPS)
+    assert {(row.feature, row.importance > 0) for row in top.collect()} == {("debt_collector", True)}
+
+
+@pytest.mark.parametrize("methods", [[], ["missing", "single_unique", "collinear"]])
+def test_pruned_scoring_trains_only_on_what_it_has_kept(spark, leaky_dir, tmp_path, methods):
+    result = credit_pruned_scoring(spark, leaky_dir, str(tmp_path), ["debt_collector"], methods, settings=STUMPS)
+    train = to_pandas(result).query("split == 'train'")
+    flags = json.loads((tmp_path / "pruned" / "flags.json").read_text())
+    candidates = set(block_features(spark.read.parquet(f"{tmp_path}/matrix"))) - {"debt_collector"}
+    kept = candidates.difference(*flags.values())
+    assert list(flags) == methods and (len(kept) < len(candidates)) == bool(methods)
+    assert set(pd.read_parquet(tmp_path / "runs" / "pruned" / "importances")["feature"]) == kept
+    assert set(spark.read.parquet(f"{tmp_path}/pruned/test").columns) == {"sk_id_curr", "target", *kept}
+    assert train[["candidates", "kept"]].drop_duplicates().to_numpy().tolist() == [[len(candidates), len(kept)]]
+    np.testing.assert_allclose(train["run_auc"], pairwise_auc(train["target"], train["prediction"]))
+    assert train["run_auc"].max() < 0.8 and len(list((tmp_path / "saved_predictions").iterdir())) == 2
+    with pytest.raises(ValueError, match="no features named"):
+        scoring.credit_default_scoring(spark, leaky_dir, str(tmp_path), STUMPS, exclude=["debt_colector"])
+
+
+def test_a_run_has_curves_for_each_of_its_own_folds(spark, tiny_dir, tmp_path, monkeypatch):
+    train = to_pandas(scoring.credit_default_scoring(spark, tiny_dir, str(tmp_path), STUMPS)).query("split == 'train'")
+    monkeypatch.setattr(curves, "train_runs", pytest.fail)
+    points = to_pandas(curves.credit_run_curves(spark, "no input is needed", str(tmp_path)))
+    assert set(points["fold"]) == {*"12345", "all"}
+    for point in points.itertuples():
+        group = train if point.fold == "all" else train[train["fold"] == int(point.fold)]
+        above = group["target"][group["prediction"] >= point.threshold]
+        assert (point.tp, point.fp) == (above.sum(), len(above) - above.sum())
+        assert point.auc == pytest.approx(pairwise_auc(group["target"], group["prediction"]))
+    summary = pd.read_parquet(tmp_path / "runs" / "full" / "score_summary").set_index("metric")
+    assert summary["fold_std"]["roc_auc"] == pytest.approx(points.query("point == 0 and fold != 'all'")["auc"].std(ddof=0))
+
+
+def test_each_fold_stops_on_its_own_auc_and_predicts_from_its_best_length(spark, tiny_dir, empty_dir, tmp_path):
+    settings = replace(curves.AUC_BOOSTING, patience=2, expected_trees=6, max_depth=1)
+    rounds = to_pandas(curves.credit_early_stopping_curve(spark, tiny_dir, str(tmp_path), settings))
+    for fold, held_out in pd.read_parquet(tmp_path / "predictions").groupby("fold"):
+        own = rounds[rounds["fold"] == fold].set_index("round_no").sort_index()
+        best = own["valid_auc"].idxmax()
+        assert own.index.tolist() == list(range(1, best + 3)) and own.index[own["is_best"]].tolist() == [best]
+        assert own["valid_auc"][best] == pytest.approx(pairwise_auc(held_out["target"], held_out["prediction"]))
+        assert (own["positives"][1], own["negatives"][1]) == (held_out["target"].sum(), (held_out["target"] == 0).sum())
+    assert curves.credit_early_stopping_curve(spark, empty_dir).isEmpty()
+
+
+def test_the_collinear_search_fits_no_vocabulary(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(Vocabulary, "fit", pytest.fail)
+    assert feature_matrix_collinear_pairs(spark, tiny_dir).columns == ["feature_a", "feature_b", "n", "correlation"]
+
+
+def test_the_matrix_can_take_its_levels_from_training_rows_alone(spark, tiny_dir, tmp_path):
+    statement = "SELECT * REPLACE ('Lighthouse' AS organization_type) FROM application_test"
+    data_dir = with_changed_table(tiny_dir, tmp_path / "tables", "application_test", statement)
+    assert "organization_type_Lighthouse" in read_feature_matrix(spark, data_dir).columns
+    assert "organization_type_Lighthouse" not in read_feature_matrix(spark, data_dir, fit_on=TRAINING_ROWS).columns
