@@ -9,7 +9,7 @@ from foldstack.plans.cars.listings import ATTRIBUTES, CAR_MISSING_TOKENS
 from foldstack.plans.deliveries.loading import CAR_FILES, lines_of
 from foldstack.sources.deliveries import split_lines
 from foldstack.sources.storage import current_version, replacing
-from foldstack.streaming.files import start
+from foldstack.streaming.files import start, state_on_disk
 
 
 def car_line_report(lines: DataFrame) -> DataFrame:
@@ -38,14 +38,16 @@ def maintain_car_line_report(lines: DataFrame, output_dir: str, interval: str |
     """Publish a new :func:`car_line_report` after every batch of a stream of lines.
 
     A repeated line counts once however late it comes, so the state holds the key of every line and no
-    watermark can expire it. For large feeds, configure Spark's RocksDB state store.
+    watermark can expire it. It is therefore kept on disk.
     """
 
     def publish(report: DataFrame, _: int) -> None:
         with replacing(report.sparkSession, f"{output_dir}/report") as path:
             report.write.parquet(path)
 
-    return start(car_line_report(lines).writeStream.outputMode("complete").foreachBatch(publish), output_dir, interval)
+    writer = car_line_report(lines).writeStream.outputMode("complete").foreachBatch(publish)
+    with state_on_disk(lines.sparkSession):
+        return start(writer, output_dir, interval)
 
 
 def read_car_line_report(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,9 +1,15 @@
 """Reading arriving files as a stream, and starting a stream so that it can be resumed."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000
@@ -13,6 +19,19 @@ def read_arrivals(
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, not on the heap, unless the session names a store."""
+    unset = spark.conf.get(_STATE_STORE, None) is None
+    if unset:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_STATE_STORE)
+
+
 def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
     """Start a stream, or resume the one that last wrote to ``output_dir``.
 

@@ -1,17 +1,21 @@
 """A stored roll-up that takes in new rows without going back to the old ones."""
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from foldstack.concurrency import map_concurrently
 from foldstack.functions.sqltext import aliased, quote
 from foldstack.operators.cleaning import fill_missing
 from foldstack.operators.joins import restrict_to_keys
 from foldstack.operators.rollup import Rollup, feature_name
-from foldstack.sources.storage import read_json, replacing, versions, write_json
+from foldstack.sources.storage import checkpoint, exists, publishing, read_json, write_json
+from foldstack.sources.tables import table_of
 
 
 class _RunningValue(NamedTuple):
@@ -54,20 +58,48 @@ def _for_column(template: str, column: str) -> str:
     return template.format(column=quote(column), **{value: quote(f"_{column}_{value}") for value in _RUNNING_VALUES})
 
 
+class _Layer(NamedTuple):
+    """The files that one version wrote for one bucket, and at most how many keys they hold."""
+
+    version: int
+    keys: int
+
+
+def _split_layers(layers: Sequence[_Layer], new_keys: int) -> tuple[list[_Layer], list[_Layer]]:
+    """A bucket's layers, oldest first, as those that stay and those that are folded into the new one.
+
+    A layer is rewritten only when the newer ones have grown as large as it is. A bucket thus has few layers, and
+    the writing follows what is delivered, not what is stored.
+    """
+    kept = list(layers)
+    while kept and kept[-1].keys <= new_keys:
+        new_keys += kept.pop().keys
+    return kept, list(layers[len(kept) :])
+
+
+class _State(NamedTuple):
+    """What a version records: its delivery, the schema of the stored rows, and each bucket's layers."""
+
+    version: int
+    delivery: str | None
+    schema: Mapping
+    layers: Sequence[Sequence[_Layer]]
+
+
 @dataclass(frozen=True)
 class StoredRollup:
     """A table with one row of features per key, into which deliveries of child rows are merged.
 
-    A merge writes only the rows of the keys that it changes, as a new version that appears in one step with
-    the delivery's name. A stop therefore leaves the earlier table intact, and a repeated delivery is
-    recognised. Every ``compact_every`` merges the versions are folded into one, which keeps reads cheap.
+    Keys are hashed into ``buckets``, by default as many as there are shuffle partitions at the first merge. A merge
+    reads only the buckets that it touches and adds a layer to each, as a new version that appears in one step with
+    the delivery's name. A stop therefore leaves the earlier table intact, and a repeated delivery is recognised.
     """
 
     spark: SparkSession
     folder: str
     key: str
     rollup: Rollup
-    compact_every: int = 8
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         if self.rollup.segments:
@@ -75,12 +107,12 @@ class StoredRollup:
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries that have been merged, in order."""
-        return self._history()[0]
+        return [self._state(version).delivery for version in range(1, self._last_version() + 1)]
 
     def read(self) -> DataFrame:
         """The statistics of the roll-up's measures, as one pass over all delivered rows would give them."""
-        _, live = self._history()
-        if not live:
+        state = self._state(self._last_version())
+        if not state.version:
             raise FileNotFoundError(f"No delivery has been merged into {self.folder}")
         features = {
             feature_name(self.rollup.prefix, column, statistic): _for_column(_STATISTICS[statistic], column)
@@ -89,39 +121,55 @@ class StoredRollup:
         }
         if self.rollup.count_rows:
             features[feature_name(self.rollup.prefix, "count")] = "_rows"
-        return self._newest(self._stored(live, "rows")).select(self.key, *aliased(features))
+        stored = self._stored("rows", dict(enumerate(state.layers)), StructType.fromJson(state.schema))
+        return self._newest(stored).select(self.key, *aliased(features))
 
     def merge(self, delivery: str, rows: DataFrame, keys: DataFrame | None = None) -> bool:
         """Update and insert the keys in ``rows`` that are among ``keys``. False if it was merged before."""
-        merged, live = self._history()
-        if delivery in merged:
+        state = self._state(self._last_version())
+        if self._was_merged(delivery, state):
             return False
-        rows = rows.where(F.col(self.key).isNotNull())
-        with replacing(self.spark, self.folder) as version:
-            changes = restrict_to_keys(self._measure(rows), keys, self.key)
-            for column in self._columns_needing("distinct"):
-                counts = self._count_unseen_values(rows, keys, column, live, version)
-                changes = fill_missing(changes.join(counts, self.key, "left"), {f"_{column}_distinct": 0})
-            changes = changes.withColumn("_merge", F.lit(len(merged)))
-            if live:
-                stored, touched = self._stored(live, "rows", changes), rows.select(self.key).distinct()
-                changes = self._combine(self._newest(restrict_to_keys(stored, touched, self.key)), changes)
-            changes.write.parquet(f"{version}/rows")
-            self._write_log(version, [*merged, delivery], len(live) + 1)
-        if len(live) >= self.compact_every:
-            self.compact()
+        rows, version = rows.where(F.col(self.key).isNotNull()), state.version + 1
+        bucket = F.pmod(F.xxhash64(self.key), len(state.layers))
+        changes = checkpoint(restrict_to_keys(self._measure(rows), keys, self.key).withColumn("_merge", F.lit(version)))
+        touched = dict(changes.groupBy(bucket).count().collect())
+        parts = self._new_parts(changes, rows, {number: state.layers[number] for number in touched})
+
+        layers, folded = list(state.layers), {}
+        for number, new_keys in touched.items():
+            kept, folded[number] = _split_layers(layers[number], new_keys)
+            layers[number] = [*kept, _Layer(version, new_keys + sum(layer.keys for layer in folded[number]))]
+        with publishing(self.spark, self._path(version)) as staging:
+            map_concurrently(self.spark, lambda part: self._write(part, parts[part], folded, bucket, staging), parts)
+            state = _State(version, delivery, parts["rows"].schema.jsonValue(), layers)
+            write_json(self.spark, f"{staging}/state.json", state._asdict())
         return True
 
-    def compact(self) -> None:
-        """Write the whole table as one version. Earlier versions are then no longer read."""
-        merged, live = self._history()
-        if len(live) < 2:
-            return
-        with replacing(self.spark, self.folder) as version:
-            self._newest(self._stored(live, "rows")).write.parquet(f"{version}/rows")
-            for column in self._columns_needing("distinct"):
-                self._stored(live, f"values_{column}").write.parquet(f"{version}/values_{column}")
-            self._write_log(version, merged, 1)
+    def _new_parts(
+        self, changes: DataFrame, rows: DataFrame, layers: Mapping[int, Sequence[_Layer]]
+    ) -> dict[str, DataFrame]:
+        """The updated ``rows`` of the changed keys, and their values that haven't been counted as distinct before.
+
+        Those values are kept as rows, so no key's set has to fit a task.
+        """
+        parts, changed = {}, changes.select(self.key)
+        for column in self._columns_needing("distinct"):
+            values = rows.select(self.key, F.col(quote(column)).alias("value")).where("value IS NOT NULL").distinct()
+            seen = self._stored(f"values_{column}", layers, values.schema)
+            unseen = checkpoint(restrict_to_keys(values, changed, self.key).join(seen, [self.key, "value"], "anti"))
+            counts = unseen.groupBy(self.key).agg(F.count("*").alias(f"_{column}_distinct"))
+            changes = fill_missing(changes.join(counts, self.key, "left"), {f"_{column}_distinct": 0})
+            parts[f"values_{column}"] = unseen
+        old = self._newest(restrict_to_keys(self._stored("rows", layers, changes.schema), changed, self.key))
+        return parts | {"rows": self._combine(old, changes)}
+
+    def _write(
+        self, part: str, new: DataFrame, folded: Mapping[int, Sequence[_Layer]], bucket: Column, folder: str
+    ) -> None:
+        rows = new.unionByName(self._stored(part, folded, new.schema)).withColumn("bucket", bucket).repartition("bucket")
+        if part == "rows":
+            rows = self._newest(rows, "bucket")
+        rows.write.partitionBy("bucket").parquet(f"{folder}/{part}")
 
     def _columns_needing(self, value: str) -> list[str]:
         return [
@@ -148,34 +196,42 @@ class StoredRollup:
         combined |= {"_rows": "coalesce(old._rows, 0) + new._rows", "_merge": "new._merge"}
         return new.alias("new").join(old.alias("old"), self.key, "left").select(self.key, *aliased(combined))
 
-    def _count_unseen_values(
-        self, rows: DataFrame, keys: DataFrame | None, column: str, live: Sequence[str], version: str
-    ) -> DataFrame:
-        """Store and count each key's values that are new. They are kept as rows, so no key's set has to fit a task."""
-        values = rows.select(self.key, F.col(quote(column)).alias("value")).where("value IS NOT NULL").distinct()
-        values = restrict_to_keys(values, keys, self.key)
-        if live:
-            values = values.join(self._stored(live, f"values_{column}", values), [self.key, "value"], "anti")
-        values.write.parquet(f"{version}/values_{column}")
-        unseen = self._stored([version], f"values_{column}", values)
-        return unseen.groupBy(self.key).agg(F.count("*").alias(f"_{column}_distinct"))
-
-    def _newest(self, stored: DataFrame) -> DataFrame:
-        """Each key's last row. A key has at most one per version."""
-        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_merge")))
+    def _newest(self, stored: DataFrame, *within: str) -> DataFrame:
+        """Each key's last row. A key has at most one per layer."""
+        age = F.row_number().over(Window.partitionBy(*within, self.key).orderBy(F.desc("_merge")))
         return stored.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def _stored(self, live: Sequence[str], part: str, like: DataFrame | None = None) -> DataFrame:
-        reader = self.spark.read if like is None else self.spark.read.schema(like.schema)
-        return reader.parquet(*(f"{version}/{part}" for version in live))
-
-    def _write_log(self, version: str, deliveries: Sequence[str], live_versions: int) -> None:
-        write_json(self.spark, f"{version}/log.json", {"deliveries": deliveries, "live_versions": live_versions})
-
-    def _history(self) -> tuple[list[str], list[str]]:
-        """The merged deliveries, and the live versions: those that together hold the table."""
-        found = versions(self.spark, self.folder)
-        if not found:
-            return [], []
-        log = read_json(self.spark, f"{found[-1]}/log.json")
-        return log["deliveries"], found[-log["live_versions"] :]
+    def _stored(self, part: str, layers: Mapping[int, Sequence[_Layer]], schema: StructType) -> DataFrame:
+        """One part of the given layers of the given buckets. No other file is opened."""
+        paths = [f"{self._path(layer.version)}/{part}/bucket={n}" for n, own in layers.items() for layer in own]
+        # A layer always has rows, but needn't have any new values.
+        paths = [path for path in paths if part == "rows" or exists(self.spark, path)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else table_of(self.spark, [], schema.toDDL())
+
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/v{version:08d}"
+
+    def _last_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one, however many there are."""
+        last, step = 0, 1
+        while exists(self.spark, self._path(last + step)):
+            last, step = last + step, 2 * step
+        while step := step // 2:
+            last += step * exists(self.spark, self._path(last + step))
+        return last
+
+    def _state(self, version: int) -> _State:
+        if not version:
+            return _State(0, None, {}, [()] * (self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
+        state = _State(**read_json(self.spark, f"{self._path(version)}/state.json"))
+        return state._replace(layers=[list(map(_Layer._make, own)) for own in state.layers])
+
+    def _was_merged(self, delivery: str, state: _State) -> bool:
+        """Look for the delivery's marker, after making sure that the last merge has left its own."""
+
+        def marker(name: str) -> str:
+            return f"{self.folder}/merged/{hashlib.sha256(name.encode()).hexdigest()}"
+
+        if state.version and not exists(self.spark, marker(state.delivery)):
+            write_json(self.spark, marker(state.delivery), {"version": state.version})
+        return exists(self.spark, marker(delivery))

@@ -45,7 +45,7 @@ def assert_same_rows(actual, expected):
     np.testing.assert_allclose(*(np.array(tuples(df), float) for df in (actual, expected)), rtol=1e-6, atol=1e-12)
 
 
-def test_merges_equal_one_pass_before_and_after_compaction(spark, tmp_path):
+def test_merges_equal_one_pass_however_the_layers_are_folded(spark, tmp_path):
     batches = [
         [(1, 1e9 + 1), (1, 1e9 + 2), (2, None), (3, 0.1), (None, 5.0)],
         [],
@@ -53,13 +53,13 @@ def test_merges_equal_one_pass_before_and_after_compaction(spark, tmp_path):
         [(1, None), (2, 3.0), (5, None)],
         [(1, 1e9 - 4), (2, 3.0), (2, -3.0), (3, 0.1)],
     ]
-    table = StoredRollup(spark, str(tmp_path), "id", EVERYTHING, compact_every=2)
+    table = StoredRollup(spark, str(tmp_path), "id", EVERYTHING, buckets=2)
     for number, batch in enumerate(batches):
         assert table.merge(f"delivery {number}", table_of(spark, batch, "id int, x double"))
         assert not table.merge("delivery 0", table_of(spark, batches[0], "id int, x double"))
         so_far = table_of(spark, sum(batches[: number + 1], []), "id int, x double")
         assert_same_rows(table.read(), roll_up(so_far, "id", EVERYTHING))
-    assert spark.read.parquet(f"{current_version(spark, str(tmp_path))}/rows").count() == 5
+    assert len(table.read().inputFiles()) < len(list(tmp_path.glob("v*/rows/*/*.parquet")))
 
 
 def test_a_merge_writes_only_the_keys_that_it_changes(spark, tmp_path):
@@ -70,6 +70,21 @@ def test_a_merge_writes_only_the_keys_that_it_changes(spark, tmp_path):
     assert (table.read().count(), table.deliveries()) == (101, ["all", "few"])
 
 
+def test_a_one_client_delivery_reads_only_its_own_bucket(spark, tmp_path):
+    table = StoredRollup(spark, str(tmp_path), "id", EVERYTHING, buckets=4)
+    table.merge("all", spark.range(100).selectExpr("id", "1D AS x"))
+    (own,) = spark.read.parquet(f"{tmp_path}/v00000001/rows").where("id = 7").select("bucket").first()
+    others = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet") if path.parent.name != f"bucket={own}"}
+    assert len(others) == 6
+    for path in others:
+        # Damaged on purpose, so that the merge fails if it opens one.
+        path.write_bytes(b"unreadable")
+    table.merge("one", spark.range(7, 8).selectExpr("id", "2D AS x"))
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert tuples(table.read().where("p_count > 1").select("id", "p_x_nunique", "p_x_sum")) == [(7, 2, 3.0)]
+
+
 def test_a_stop_during_a_merge_leaves_the_earlier_table(spark, hostile_dir, tmp_path, monkeypatch):
     snapshots, folder = read_credit_table(spark, hostile_dir, "pos_cash_balance"), str(tmp_path)
     old, recent = snapshots.where("months_balance < -9"), snapshots.where("coalesce(months_balance, 0) >= -9")
@@ -114,7 +129,8 @@ def test_the_line_report_counts_a_late_repeat_once(spark, tmp_path):
         lines = [("cars_1.csv", number, starts[number] + ",1" * 23) for number in wave] + [("other.csv", 2, "," * 25)]
         table_of(spark, lines, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
         stream = read_arrivals(spark, f"{tmp_path}/landing", LINE_SCHEMA)
-        deliveries.maintain_car_line_report(stream, str(tmp_path)).awaitTermination()
+        (running := deliveries.maintain_car_line_report(stream, str(tmp_path))).awaitTermination()
+        assert "rocksdbPutCount" in running.lastProgress.stateOperators[0].customMetrics
         forget_last_batch(tmp_path)
         reports.append({row[0]: row[1:] for row in deliveries.read_car_line_report(spark, str(tmp_path)).collect()})
     assert [len(report) for report in reports] == [0, 26, 26]
