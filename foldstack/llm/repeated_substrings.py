@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from foldstack.llm.batches import Batches, blocks_of, expand_ranges, flat_bytes, map_batches, offsets_of
 from foldstack.llm.corpus import measured, row_key, scratch_table, text_or_empty
 from foldstack.llm.suffix_arrays import longest_previous_factors, minimizer_runs
+from foldstack.sources.storage import checkpoint
 
 MIN_LENGTH = 100
 PIECES_PER_SALT = 1_000
@@ -72,8 +73,9 @@ def _pieces(texts: DataFrame, length: int, pieces_per_salt: int) -> DataFrame:
     """The runs whose anchor recurs, cut out: the document, ``start``, ``piece``, its ``group``, and if that is ``salted``."""
     runs = _anchored_runs(texts, length)
     counts = runs.groupBy("anchor").agg(F.expr("sum(if(periodic, 2, 1)) AS count")).where("count > 1")
-    recurring = measured(counts.select("anchor", F.ceil(F.col("count") / pieces_per_salt).alias("salts")), row_bytes=32)
-    wanted = runs.join(recurring, "anchor").select(*_DOCUMENT, "anchor", "salts", "run")
+    # Recurring anchors grow with the corpus, so they are never broadcast. Stored, they leave the join free to be split.
+    recurring = checkpoint(counts.select("anchor", F.ceil(F.col("count") / pieces_per_salt).alias("salts")))
+    wanted = runs.join(recurring.hint("merge"), "anchor").select(*_DOCUMENT, "anchor", "salts", "run")
     joined = texts.join(wanted.hint("merge"), _DOCUMENT).withColumn("start", F.expr(f"int(run div {_WINDOWS_PER_CHUNK})"))
     return joined.selectExpr(
         *_DOCUMENT,
