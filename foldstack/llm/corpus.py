@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 from foldstack.sources.storage import checkpoint, output_folder
 from foldstack.sources.tables import read_table
 
-# A word is a run of anything but ASCII white space, or of anything but ASCII punctuation, capitals and controls.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
+def _runs_between(separators: str) -> str:
+    """A pattern for the runs of other characters. Java looks listed characters up in a table, but not ranges."""
+    return "[^" + "".join(f"\\x{ord(sign):02X}" for sign in separators) + "]+"
+
+
+# Words lie between ASCII white space, or between any ASCII characters but letters and digits.
+SPACED_WORD = _runs_between(string.whitespace)
+BARE_WORD = _runs_between("".join(sign for sign in map(chr, range(128)) if not sign.isalnum()))
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -52,7 +58,7 @@ def bare_words() -> Column:
 
 def count_bare_words() -> Column:
     """The number of :func:`bare_words`, which doesn't need the text lower-cased."""
-    return F.regexp_count(text_or_empty(), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("bigint")
+    return F.regexp_count(text_or_empty(), F.lit(BARE_WORD)).cast("bigint")
 
 
 def word_places(docs: DataFrame) -> DataFrame:
