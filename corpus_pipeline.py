@@ -42,7 +42,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and bring ``n_chars`` up to date. Every row stays, and a null text stays null."""
+    """Replace personal data by its kind, and update ``n_chars``. Every row stays, and a null text stays null."""
     redacted = redact_pii(docs, PiiTagger.fit(example_table(spark)))
     if "n_chars" not in docs.columns:
         return redacted

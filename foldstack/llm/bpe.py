@@ -1,9 +1,9 @@
 """Byte-pair encoding by walking a trie of the distinct words, and decoding.
 
-Dropping the last token of an encoding leaves the encoding of a shorter prefix. So the state of a prefix is just its last
-token, and the state of the next longer prefix is the one token that ends there and can stand next to the state where it
-begins. A depth-first walk over a trie of words keeps these states on a stack, and a prefix is encoded once however many
-words share it. The work is linear in a word's length.
+Dropping the last token of an encoding leaves the encoding of a shorter prefix. So the state of a prefix is just its
+last token, and the state of the next longer prefix is the one token that ends there and can stand next to the state
+where it begins. A depth-first walk over a trie of words keeps these states on a stack, and a prefix is encoded once
+however many words share it. The work is linear in a word's length.
 
 Each worker does this for the words that it hasn't met yet; nothing is shuffled. The ``tokenizers`` library only
 normalizes and splits words, so that they follow its Unicode tables exactly.
@@ -187,7 +187,8 @@ def decode(ids: Column, tokenizer_json: str) -> Column:
     tokens |= {token["id"]: token["content"] for token in config.get("added_tokens", [])}
 
     def joined(pieces: Mapping[int, str], separator: str) -> Column:
-        table = F.from_json(F.lit(json.dumps([pieces.get(number) for number in range(max(pieces) + 1)])), "array<string>")
+        listed = json.dumps([pieces.get(number) for number in range(max(pieces) + 1)])
+        table = F.from_json(F.lit(listed), "array<string>")
         return F.array_join(F.transform(ids, lambda number: F.get(table, number)), separator)
 
     if config.get("decoder") is None:

@@ -32,10 +32,10 @@ class Sequences:
         owners = np.argsort(-lengths, kind="stable")[expand_ranges(np.zeros_like(widths), widths)]
         steps, ends = np.repeat(np.arange(len(widths)), widths), lengths[owners]
         self.order = offsets[owners] + steps
-        self.context = [
-            np.where((0 <= steps + shift) & (steps + shift < ends), codes.take(self.order + shift, mode="clip"), len(shapes))
-            for shift in CONTEXT
-        ]
+        self.context = []
+        for shift in CONTEXT:
+            inside = (0 <= steps + shift) & (steps + shift < ends)
+            self.context.append(np.where(inside, codes.take(self.order + shift, mode="clip"), len(shapes)))
         self._borders = offsets_of(widths).tolist()
 
     def links(self, backwards: bool = False):
@@ -62,7 +62,7 @@ def _emissions(weights: np.ndarray, indicators: np.ndarray, sequences: Sequences
 
 
 def _marginals(emissions: np.ndarray, transitions: np.ndarray, sequences: Sequences) -> tuple[np.ndarray, np.ndarray]:
-    """The chance of each label at each word, and the expected count of each transition, by forward and backward sums."""
+    """Each label's chance at each word and each transition's expected count, by forward and backward sums."""
     likelihood, step = np.exp(emissions - emissions.max(axis=0)), np.exp(transitions)
     forward, backward = likelihood / likelihood.sum(axis=0), np.ones_like(likelihood)
     scale, pairs = np.ones(likelihood.shape[1]), np.zeros_like(step)
@@ -86,10 +86,12 @@ class Crf:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, sequences: Sequences, labels: np.ndarray, n_labels: int, steps: int = 80, penalty: float = 0.1) -> "Crf":
+    def fit(
+        cls, sequences: Sequences, labels: np.ndarray, n_labels: int, steps: int = 80, penalty: float = 0.1
+    ) -> "Crf":
         """Maximize the likelihood of the words' ``labels``, less an L2 penalty, by full-batch Adam steps."""
         features = {name: n for n, name in enumerate(sorted({name for shape in sequences.shapes for name in shape}))}
-        indicators = _indicators(sequences.shapes, features).astype(float)
+        indicators, n_shapes = _indicators(sequences.shapes, features).astype(float), len(sequences.shapes)
         truth = np.eye(n_labels)[:, labels[sequences.order]]
         true_pairs = sum(truth[:, before] @ truth[:, here].T for before, here in sequences.links())
         parameters = [np.zeros((len(CONTEXT), n_labels, len(features))), np.zeros((n_labels, n_labels))]
@@ -97,7 +99,7 @@ class Crf:
         for step in range(1, steps + 1):
             chances, pairs = _marginals(_emissions(parameters[0], indicators, sequences), parameters[1], sequences)
             errors = chances - truth
-            by_shape = [[np.bincount(codes, row, len(sequences.shapes)) for row in errors] for codes in sequences.context]
+            by_shape = [[np.bincount(codes, row, n_shapes) for row in errors] for codes in sequences.context]
             gradients = np.einsum("cls,fs->clf", np.array(by_shape), indicators), pairs - true_pairs
             for values, gradient, mean, square in zip(parameters, gradients, means, squares):
                 gradient = gradient + penalty * values
@@ -108,7 +110,7 @@ class Crf:
         return cls(features, *(values.astype(np.float32) for values in parameters))
 
     def emissions(self, sequences: Sequences) -> np.ndarray:
-        """The score of each label (rows) for each word (columns, in stored order). Unknown features count for nothing."""
+        """The score of each label (rows) for each word (columns, in stored order). Unknown features are ignored."""
         return _emissions(self.weights, _indicators(sequences.shapes, self.features), sequences)
 
     def viterbi(self, sequences: Sequences) -> np.ndarray:

@@ -95,7 +95,8 @@ def find_contamination(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("items"),
     )
-    rows = docs.select(row_key(), "doc_id", count_bare_words().alias("n_words")).join(found.hint("merge"), "key", "left")
+    counted = docs.select(row_key(), "doc_id", count_bare_words().alias("n_words"))
+    rows = counted.join(found.hint("merge"), "key", "left")
     rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "items")})
     rows = rows.withColumn("n_hit", _words_covered(F.col("spans")))
     return rows.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words"))

@@ -120,10 +120,12 @@ def pii_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    counts = (F.expr(f"bigint(size(filter(pattern_spans, s -> s.kind = '{kind}'))) AS n_{kind}") for kind in PATTERN_KINDS)
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
     found = find_pii(read_documents(spark, data_dir), PiiTagger.fit(example_table(spark)))
     digest = F.sha2(listed("pattern_spans"), 256).alias("base_sha256")
-    return found.select("doc_id", *counts, digest, listed("spans").alias("spans"))
+    return found.select("doc_id", *map(count, PATTERN_KINDS), digest, listed("spans").alias("spans"))
 
 
 def _with_checksums(batches: Batches) -> Batches:

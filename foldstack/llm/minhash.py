@@ -49,8 +49,8 @@ class ShingleSets(NamedTuple):
         """One row of ``bins`` values per set. Two sets agree in a bin with a chance equal to their Jaccard similarity.
 
         Each shingle is hashed once and falls into one bin, which keeps its minimum (Li et al., 2012). An empty bin
-        probes other bins, in an order of its own that is the same for all sets, and copies the first that a shingle fell
-        into (optimal densification; Shrivastava, 2017).
+        probes other bins, in an order of its own that is the same for all sets, and copies the first that a shingle
+        fell into (optimal densification; Shrivastava, 2017).
         """
         sizes = np.diff(self.offsets)
         cells = np.repeat(np.arange(len(sizes)) * bins, sizes) + (((self.hashes >> 32) * bins) >> 32).astype(np.int64)

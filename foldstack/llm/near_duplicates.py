@@ -46,7 +46,7 @@ class Similarity:
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A stored row for each text: ``key``, ``n_shingles``, a ``digest`` of its set, ``buckets`` and a ``row`` number."""
+    """A stored ``row`` for each text, with ``key``, ``n_shingles``, a ``digest`` of its set, and ``buckets``."""
 
     def sketch(batches: Batches) -> Batches:
         for batch in batches:
@@ -69,7 +69,8 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     def shingle(batches: Batches) -> Batches:
         for batch in batches:
             sets = ShingleSets.of(batch["text"], similarity.shingle_words)
-            yield pa.record_batch({"node": batch["node"], "shingles": lists_of(sets.hashes.view(np.int64), sets.offsets)})
+            shingles = lists_of(sets.hashes.view(np.int64), sets.offsets)
+            yield pa.record_batch({"node": batch["node"], "shingles": shingles})
 
     wanted = texts.join(measured(nodes.select("key", "node"), row_bytes=56), "key").select("node", "text").distinct()
     return scratch_table(map_batches(wanted, shingle, "node bigint, shingles array<bigint>"), "shingle-sets")

@@ -45,7 +45,7 @@ PATTERN_KINDS = tuple(_RULES)
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """The leftmost non-overlapping matches of each kind that pass its check, by start and then in the order of kinds."""
+    """Each kind's leftmost non-overlapping matches that pass its check, by start and then in the order of kinds."""
     spans = [
         Span(kind, *match.span())
         for kind, (clue, pattern, passes) in _RULES.items()

@@ -5,6 +5,7 @@ all. Each document is instead described by a vector of transformed statistics, a
 from the bulk of its own language and source is too large. The texts are read once, and are never shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,16 @@ class QualityRules:
     estimator: Mcd = Mcd(tuple(FEATURES.values()))
 
 
+def _recurring(ordered: str, value: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array column that have the same ``value`` as a neighbour."""
+
+    def recurs(element: Column, place: Column) -> Column:
+        before, after = (value(F.get(ordered, place + step)) for step in (-1, 1))
+        return (value(element) == before) | (value(element) == after)
+
+    return F.filter(ordered, recurs)
+
+
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: how many of ``words`` lie in a three-word window that occurs more than once.
 
@@ -41,19 +52,22 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     place. Only the few windows whose hash recurs are then sorted by their words, which makes the count exact.
     """
 
-    def with_equal_neighbour(array: str, value: str) -> str:
-        own, before, after = (value.format(element) for element in ("e", f"get({array}, i - 1)", f"get({array}, i + 1)"))
-        return f"filter({array}, (e, i) -> {own} = {before} OR {own} = {after})"
-
-    hashed = "transform(words, (word, i) -> shiftleft(xxhash64(word, get(words, i + 1), get(words, i + 2)), 32) | i)"
-    suspects = f"transform({with_equal_neighbour('hashed', 'shiftright({}, 32)')}, e -> int(e & 2147483647))"
-    spelled = f"transform({suspects}, i -> struct(array_join(slice(words, i + 1, 3), ' ') AS window, i AS place))"
-    starts = f"transform({with_equal_neighbour('spelled', '{}.window')}, e -> e.place)"
-    gains = "transform(starts, (start, i) -> least(3, get(starts, i + 1) - start))"
-    for name, array in {"hashed": hashed, "spelled": spelled, "starts": starts}.items():
-        rows = rows.withColumn(name, F.sort_array(F.expr(array)))
-    rows = rows.withColumn("n_repeat_words", F.expr(f"aggregate({gains}, 0L, (total, gain) -> total + gain)"))
-    return rows.drop("hashed", "spelled", "starts")
+    def hashed(word: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, F.get("words", place + 1), F.get("words", place + 2)), 32).bitwiseOR(place)
+
+    def spelled(number: Column) -> Column:
+        place = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.array_join(F.slice("words", place + 1, 3), " ").alias("window"), place.alias("place"))
+
+    steps = {
+        "hashed": F.transform("words", hashed),
+        "spelled": F.transform(_recurring("hashed", lambda number: F.shiftright(number, 32)), spelled),
+        "starts": _recurring("spelled", lambda entry: entry.window).place,
+    }
+    for name, array in steps.items():
+        rows = rows.withColumn(name, F.sort_array(array))
+    gains = F.transform("starts", lambda start, place: F.least(F.lit(3), F.get("starts", place + 1) - start))
+    return rows.withColumn("n_repeat_words", F.aggregate(gains, F.lit(0), lambda a, b: a + b)).drop(*steps)
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldstack.llm.batches import Batches, blocks_of, expand_ranges, flat_bytes, map_batches, offsets_of
@@ -41,12 +41,14 @@ def _labelled(docs: DataFrame, length: int) -> DataFrame:
     long_enough = rows.where(f"doc_id IS NOT NULL AND length(data) >= {length}")
     digests = scratch_table(long_enough.select("key", F.unhex(F.sha2("data", 256)).alias("digest")), "digests")
 
-    firsts = digests.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    groups = digests.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
+    firsts = groups.where("copies > 1")
     copies = digests.join(measured(firsts, row_bytes=96), "digest").where("key != first").select("key").distinct()
     shared_ids = digests.groupBy("key.doc_id").agg(F.expr("min(key.text_hash) < max(key.text_hash) AS shared"))
     rows = rows.join(measured(copies.withColumn("is_copy", F.lit(True)), row_bytes=56), "key", "left")
     rows = rows.join(measured(shared_ids.where("shared"), row_bytes=24), "doc_id", "left")
-    return rows.selectExpr("doc_id", "if(shared, key.text_hash, 0) AS variant", "data", "is_copy IS NOT NULL AS is_copy")
+    variant = "if(shared, key.text_hash, 0) AS variant"
+    return rows.selectExpr("doc_id", variant, "data", "is_copy IS NOT NULL AS is_copy")
 
 
 def _anchored_runs(texts: DataFrame, length: int) -> DataFrame:
@@ -70,13 +72,14 @@ def _anchored_runs(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _pieces(texts: DataFrame, length: int, pieces_per_salt: int) -> DataFrame:
-    """The runs whose anchor recurs, cut out: the document, ``start``, ``piece``, its ``group``, and if that is ``salted``."""
+    """The runs whose anchor recurs: the document, ``start``, ``piece``, its ``group`` and if that is ``salted``."""
     runs = _anchored_runs(texts, length)
     counts = runs.groupBy("anchor").agg(F.expr("sum(if(periodic, 2, 1)) AS count")).where("count > 1")
     # Recurring anchors grow with the corpus, so they are never broadcast. Stored, they leave the join free to be split.
     recurring = checkpoint(counts.select("anchor", F.ceil(F.col("count") / pieces_per_salt).alias("salts")))
     wanted = runs.join(recurring.hint("merge"), "anchor").select(*_DOCUMENT, "anchor", "salts", "run")
-    joined = texts.join(wanted.hint("merge"), _DOCUMENT).withColumn("start", F.expr(f"int(run div {_WINDOWS_PER_CHUNK})"))
+    start = F.expr(f"int(run div {_WINDOWS_PER_CHUNK})")
+    joined = texts.join(wanted.hint("merge"), _DOCUMENT).withColumn("start", start)
     return joined.selectExpr(
         *_DOCUMENT,
         "start",
@@ -119,9 +122,9 @@ def _judge_block(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
     firsts, sizes, rows = firsts[reported], sizes[reported], rows[reported]
 
     stretches = zip(is_copy[firsts].tolist(), places[firsts].tolist(), sizes.tolist())
-    undecided = pa.array([None if copy else data[at : at + size].tobytes() for copy, at, size in stretches], pa.binary())
+    undecided = [None if copy else data[at : at + size].tobytes() for copy, at, size in stretches]
     start = (starts[rows] + places[firsts] - offsets[rows]).astype(np.int32)
-    columns = {"start": start, "end": start + sizes.astype(np.int32), "undecided": undecided}
+    columns = {"start": start, "end": start + sizes.astype(np.int32), "undecided": pa.array(undecided, pa.binary())}
     return pa.record_batch({name: block[name].take(rows) for name in _DOCUMENT} | columns)
 
 
@@ -151,13 +154,20 @@ def _copied_spans(texts: DataFrame, length: int, pieces_per_salt: int) -> DataFr
     return found.groupBy(*_DOCUMENT).agg(*sorted_ends).selectExpr(*_DOCUMENT, spans)
 
 
+def _outside_spans() -> Column:
+    """The bytes of ``data`` between its ``spans``. They are joined as strings, which Spark leaves unchecked."""
+    starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("data"))
+    gaps = F.zip_with(starts, ends, lambda start, end: F.substring("data", start + 1, end - start).cast("string"))
+    return F.array_join(gaps, "").cast("binary").alias("kept")
+
+
 def remove_repeats(docs: DataFrame, length: int = MIN_LENGTH, pieces_per_salt: int = PIECES_PER_SALT) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further to the front of the same one, overlaps included. Strings
     never cross documents and are judged on the input. For each row of ``docs`` the result has ``doc_id``, ``n_bytes``,
-    the maximal removed ``spans`` (``start`` and exclusive ``end`` in UTF-8 bytes) and the bytes that are ``kept``. A cut
-    may fall inside a character; ``make_valid_utf8(string(kept))`` gives text. ``pieces_per_salt`` bounds a block's
+    the maximal removed ``spans`` (``start`` and exclusive ``end`` in UTF-8 bytes) and the bytes that are ``kept``. A
+    cut may fall inside a character; ``make_valid_utf8(string(kept))`` gives text. ``pieces_per_salt`` bounds a block's
     memory and has no effect on the result.
 
     A null text is empty. A row without an id has no place in the order, so it neither loses nor causes the loss of
@@ -171,6 +181,4 @@ def remove_repeats(docs: DataFrame, length: int = MIN_LENGTH, pieces_per_salt: i
     rows = rows.join(measured(spans, 48 + 32 * F.size("spans")), _DOCUMENT, "left")
     whole = "array(struct(0 AS start, length(data) AS end))"
     rows = rows.withColumn("spans", F.expr(f"if(is_copy, {whole}, coalesce(spans, array()))"))
-    gaps = "zip_with(array_prepend(spans.end, 0), array_append(spans.start, length(data)), (low, high) -> "
-    gaps += "string(substring(data, low + 1, high - low)))"
-    return rows.selectExpr("doc_id", "bigint(length(data)) AS n_bytes", "spans", f"binary(array_join({gaps}, '')) AS kept")
+    return rows.select("doc_id", F.length("data").cast("bigint").alias("n_bytes"), "spans", _outside_spans())

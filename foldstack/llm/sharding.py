@@ -26,7 +26,7 @@ def record_size() -> Column:
 
 
 def virtual_slot(slots: int) -> Column:
-    """A record's slot. Hashing both id and text spreads out copies of one text, and rows that share an id or lack it."""
+    """A record's slot. Hashing id and text spreads out copies of one text, and rows that share an id or lack it."""
     return F.pmod(F.xxhash64(F.col("doc_id").cast("bigint"), "text"), slots).cast("int")
 
 
@@ -137,16 +137,19 @@ def place_records(docs: DataFrame, slot_map: SlotMap, loads: SlotLoads, file_byt
     """
     packed = docs.select(virtual_slot(len(slot_map.owners)).alias("virtual_slot"), F.struct("*").alias("record"))
     routed = packed.join(_slot_table(docs.sparkSession, slot_map, loads, file_bytes), "virtual_slot")
-    in_file = Window.partitionBy("shard", "file_start").orderBy("virtual_slot", "record.doc_id", F.xxhash64("record.text"))
+    order = ["virtual_slot", "record.doc_id", F.xxhash64("record.text")]
+    in_file = Window.partitionBy("shard", "file_start").orderBy(*order)
     position = F.col("file_start") + F.row_number().over(in_file) - 1
     return routed.select("record", "virtual_slot", position.alias("position"), "shard")
 
 
-def write_shards(docs: DataFrame, folder: str, shards: int, slots: int = SLOTS, file_bytes: int = FILE_BYTES) -> DataFrame:
+def write_shards(
+    docs: DataFrame, folder: str, shards: int, slots: int = SLOTS, file_bytes: int = FILE_BYTES
+) -> DataFrame:
     """Store ``docs`` in shards of near-equal bytes, and return the stored rows of :func:`place_records`.
 
-    The rows go to ``data/<version>/shard=<n>`` and the map to ``maps/<version>``. If ``folder`` already has a map, it is
-    rebalanced instead of being drawn anew, so most records keep their shard; earlier versions are left as they are.
+    The rows go to ``data/<version>/shard=<n>`` and the map to ``maps/<version>``. If ``folder`` already has a map, it
+    is rebalanced instead of drawn anew, so most records keep their shard; earlier versions are left as they are.
     Choose ``slots`` once, so that a slot is no more than a task should sort. ``docs`` is read twice.
 
     Every row is stored with all its columns, also one with a null id or text, or a repeat of another. Repeats of a row

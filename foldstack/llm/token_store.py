@@ -68,7 +68,7 @@ def _piece_encoder(tokenizer_json: str) -> PieceEncoder:
 
 
 def _token_rows(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    """The rows of ``tokens/``, each partition being one part. Texts are smaller than ids, so they are what is sorted."""
+    """The rows of ``tokens/``, one part per partition. Texts are smaller than ids, so they are what is sorted."""
     at_words = may_cut_at_words(Tokenizer.from_str(tokenizer_json))
     encoder = worker_encoder(docs.sparkSession, _piece_encoder, (tokenizer_json,), at_words)
 
@@ -135,10 +135,14 @@ class TokenStore:
         """The ids from position ``start`` up to ``end``, as the slices of :meth:`documents` that hold them."""
         wanted = self._parts().where(f"part_start < {end} AND part_start + part_tokens > {start}")
         first, last, last_start = wanted.selectExpr("min(part)", "max(part)", "max(part_start)").fillna(0).first()
-        tokens = self._tokens().where(f"part BETWEEN {first} AND {last} AND (part < {last} OR offset < {end - last_start})")
+        tokens = self._tokens().where(F.col("part").between(first, last))
+        tokens = tokens.where(f"part < {last} OR offset < {end - last_start}")
         rows = self._placed(tokens).selectExpr(
             "*", f"greatest(start, {start}) AS low", f"least(start + n_tokens, {end}) AS high"
         )
         return rows.where("low < high").selectExpr(
-            "doc_id", "low AS start", "high - low AS n_tokens", "slice(ids, int(low - start + 1), int(high - low)) AS ids"
+            "doc_id",
+            "low AS start",
+            "high - low AS n_tokens",
+            "slice(ids, int(low - start + 1), int(high - low)) AS ids",
         )

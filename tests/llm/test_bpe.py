@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from foldstack.llm import bpe
 from foldstack.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
-from foldstack.llm.pieces import TextEncoder, cut_into_pieces, may_cut_at_words, read_tokenizer
+from foldstack.llm.pieces import TextEncoder, cut_into_pieces, may_cut_at_words, read_tokenizer, worker_encoder
 from tests.llm.texts import frame
 
 FRAGMENTS = [
@@ -80,7 +80,8 @@ def test_a_tokenizer_that_changes_the_start_of_a_text_gets_whole_texts(spark):
     config["pre_tokenizer"]["add_prefix_space"] = True
     library = Tokenizer.from_str(json.dumps(config))
     assert not may_cut_at_words(library)
-    assert bpe.encode_documents(frame(spark, [(1, "Yes, we do.")]), json.dumps(config)).first().ids == library.encode("Yes, we do.").ids
+    encoded = bpe.encode_documents(frame(spark, [(1, "Yes, we do.")]), json.dumps(config))
+    assert encoded.collect() == [(1, library.encode("Yes, we do.").ids)]
 
 
 def test_unsupported_models_are_refused():
@@ -88,3 +89,15 @@ def test_unsupported_models_are_refused():
         bpe.merge_tables({"type": "BPE", "dropout": 0.1})
     with pytest.raises(ValueError, match="comes before"):
         bpe.merge_tables({"type": "BPE", "vocab": {"a": 0, "aa": 1, "aaa": 2}, "merges": ["aa a", "a a"]})
+
+
+def test_a_worker_keeps_its_encoder_from_task_to_task(spark):
+    builds, tasks = spark.sparkContext.accumulator(0), 8 * spark.sparkContext.defaultParallelism
+    encoder = worker_encoder(spark, builds.add, (1,), at_words=True)
+
+    def use(batches):
+        encoder()
+        return batches
+
+    spark.range(tasks, numPartitions=tasks).mapInArrow(use, "id long").collect()
+    assert 0 < builds.value < tasks

@@ -19,7 +19,8 @@ def test_every_occurrence_is_found_where_no_shingle_is_rare(spark, tmp_path, mon
     items = [(item_id, "-".join(rng.choices("AB", k=rng.randint(9, 20)))) for item_id in range(25)]
     report = jobs.contamination_report(spark, write_corpus(tmp_path, rows, items))
     assert_rows(report, brute_force.contamination(rows, items))
-    assert not [word for word in ("Python", "Arrow", "Pandas", "NestedLoop", "Cartesian") if word in physical_plan(report)]
+    plan = physical_plan(report)
+    assert not [word for word in ("Python", "Arrow", "Pandas", "NestedLoop", "Cartesian") if word in plan]
 
 
 def test_a_twentieth_of_the_words_contaminates(spark):

@@ -9,7 +9,8 @@ SCHEMA = "doc_id bigint, text string, lang string"
 
 
 def predictions(spark, model, texts):
-    return [row.lang_pred for row in predict_languages(frame(spark, enumerate(texts)), model).orderBy("doc_id").collect()]
+    predicted = predict_languages(frame(spark, enumerate(texts)), model)
+    return [row.lang_pred for row in sorted(predicted.collect())]
 
 
 def test_held_out_documents_are_recognised_and_their_labels_are_never_used(spark, small_dir, tmp_path):
@@ -26,7 +27,8 @@ def test_held_out_documents_are_recognised_and_their_labels_are_never_used(spark
 
 def test_known_words_come_first_and_unseen_ones_back_off(spark):
     # Two made-up languages. The second has borrowed one word that is spelt like the first.
-    rows = [(1, prose(3_000, 1, ["ka", "ki", "ro"]), "ka"), (2, f"{prose(3_000, 2, ['жу', 'мы', 'ле'])} kakiroroka", "zu")]
+    first, second = prose(3_000, 1, ["ka", "ki", "ro"]), prose(3_000, 2, ["жу", "мы", "ле"])
+    rows = [(1, first, "ka"), (2, f"{second} kakiroroka", "zu")]
     model = learn_languages(frame(spark, [*rows, (3, "ignored", None), (4, None, "none")], SCHEMA))
     texts = ["Kakiroroka!", "kakirorokaka", "ЖУМЫЛЕЖУМЫ", "xжx", "qqq", "123", None]
     assert model.languages == ["ka", "zu"]

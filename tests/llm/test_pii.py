@@ -58,7 +58,8 @@ def test_viterbi_finds_the_best_of_all_paths():
 def test_unseen_examples_are_tagged_accurately(tagger):
     texts, expected = zip(*(draw_example(random.Random(seed)) for seed in range(1, 2_000)))
     found, wanted = (
-        {(row, span) for row, own in enumerate(spans) for span in own} for spans in (tagger.reader()(pa.array(texts)), expected)
+        {(row, span) for row, own in enumerate(spans) for span in own}
+        for spans in (tagger.reader()(pa.array(texts)), expected)
     )
     assert len(found & wanted) > 0.97 * max(len(found), len(wanted))
 
@@ -76,7 +77,8 @@ def test_redaction_replaces_what_is_personal_and_nothing_else(spark, tagger):
         None,
         "",
         "On 2031-04-05 at 10:15, New Harbor Press sold 1200 copies (3.5%) of version 2.10.1.",
-        "The secret of the key was a token gesture; see commit 0a1b2c3d4e5f60718293a4b5c6d7e8f9 and order 4111111111111112.",
+        "The secret of the key was a token gesture; see commit 0a1b2c3d4e5f60718293a4b5c6d7e8f9 "
+        "and order 4111111111111112.",
     ]
     docs = frame(spark, enumerate([*changed, *same])).selectExpr("doc_id AS row", "text", "doc_id")
     redacted = redact_pii(docs, tagger).orderBy("doc_id")

@@ -34,7 +34,8 @@ def test_the_duplicate_stage_keeps_one_of_each_class_and_of_each_repeated_row(sp
 
 
 def test_the_decontamination_stage_drops_only_contaminated_rows(spark, odd_corpus):
-    expected = [row for row, verdict in zip(odd_rows(), brute_force.contamination(odd_rows(), BENCHMARK)) if not verdict[-1]]
+    verdicts = brute_force.contamination(odd_rows(), BENCHMARK)
+    expected = [row for row, verdict in zip(odd_rows(), verdicts) if not verdict[-1]]
     assert_rows(apply_stage(spark, "decontamination", odd_corpus).select("doc_id", "text"), expected)
 
 
@@ -64,7 +65,8 @@ def test_planted_cases_are_caught_and_a_run_resumes(spark, tmp_path, monkeypatch
     tokens = tuples(corpus_pipeline.run(spark, data_dir, output_dir).select("doc_id", "ids"))
 
     def planted_left(stage):
-        return sorted(row.doc_id for row in spark.read.parquet(f"{output_dir}/{stage}").where("doc_id >= 200").collect())
+        stored = spark.read.parquet(f"{output_dir}/{stage}")
+        return sorted(row.doc_id for row in stored.where("doc_id >= 200").collect())
 
     assert list(map(planted_left, STAGES)) == [[202, 203, 204, 205], [204, 205], [205], [205], [205]]
     tokenizer = Tokenizer.from_str(read_tokenizer(WORD_TOKENIZER))

@@ -27,7 +27,8 @@ def direct_estimate(points, support):
             inner = points[np.argsort(np.sum(gaps @ np.linalg.inv(np.cov(inner.T)) * gaps, axis=1))[:size]]
         found.append(inner)
     best = min(found, key=lambda inner: np.linalg.det(np.cov(inner.T)))
-    return best.mean(axis=0), np.cov(best.T, ddof=0) * support / chi_square_probability(chi_square_quantile(support, 2), 4)
+    widening = support / chi_square_probability(chi_square_quantile(support, 2), 4)
+    return best.mean(axis=0), np.cov(best.T, ddof=0) * widening
 
 
 @pytest.mark.parametrize("broadcast_bytes", [corpus.BROADCAST_BYTES, -1])

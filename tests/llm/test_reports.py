@@ -33,10 +33,10 @@ def test_near_duplicate_report(spark, corpus):
 
 def test_language_report(spark, corpus):
     report = jobs.language_report(spark, corpus).checkpoint()
-    expected = [
-        (doc_id, doc_id is not None and zlib.crc32(b"%d" % doc_id) % 3 == 1, not any(map(str.isalpha, text or "")), True)
-        for doc_id, text in read_rows(corpus)
-    ]
+    expected = []
+    for doc_id, text in read_rows(corpus):
+        held_out = doc_id is not None and zlib.crc32(b"%d" % doc_id) % 3 == 1
+        expected.append((doc_id, held_out, not any(map(str.isalpha, text or "")), True))
     assert_rows(report.selectExpr("doc_id", "held_out", "lang_pred = 'und'", "score BETWEEN 0 AND 1"), expected)
 
 

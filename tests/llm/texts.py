@@ -87,7 +87,8 @@ def write_corpus(folder: Path, rows, items=BENCHMARK) -> str:
         columns[name] = pa.array(["extra"] * count, pa.string())
     pq.write_table(pa.table(columns), folder / "documents.parquet")
     benchmark = pa.schema({"item_id": pa.int64(), "text": pa.string()})
-    pq.write_table(pa.table([[item[place] for item in items] for place in (0, 1)], benchmark), folder / "benchmark.parquet")
+    item_columns = [[item[place] for item in items] for place in (0, 1)]
+    pq.write_table(pa.table(item_columns, benchmark), folder / "benchmark.parquet")
     return str(folder)
 
 
