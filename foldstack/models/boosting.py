@@ -146,7 +146,9 @@ def grow_until_stalled(
     """An ensemble, and its validation errors up to the tree where the patience or the budget ends.
 
     MLlib's own rule gives up at the first tree that doesn't help, and it can't add trees to a model. So a length is
-    tried that should suffice, and doubled if it doesn't. With a fixed seed each attempt starts with the same trees.
+    tried that should suffice, and its useful part is doubled if it doesn't. With a fixed seed each attempt starts with
+    the same trees.
+
     Similar fits can share a list of ``lengths``: each adds where it stalled, and starts from what most have needed.
     """
     patience, lengths = settings.patience or settings.trees, [] if lengths is None else lengths
@@ -155,11 +157,11 @@ def grow_until_stalled(
     while True:
         model = estimator.setMaxIter(min(length, settings.trees)).fit(rows)
         errors = errors_by_length(model, valid, settings.metric)
-        _, stalled = until_stalled(errors, patience, settings.min_gain)
+        best, stalled = until_stalled(errors, patience, settings.min_gain)
         if stalled or length >= settings.trees:
             lengths.append(stalled or settings.trees)
             return model, errors[:stalled]
-        length *= 2
+        length = 2 * best + patience
 
 
 def first_trees(model: TreeModel, length: int) -> TreeModel:

@@ -194,11 +194,13 @@ def _sums_of_products(cells: DataFrame, terms: _Terms) -> pd.DataFrame:
     entries += [(*pair, count) for pair in combinations_with_replacement(terms.levels, 2)]
     spread = cells.select("model", "fold", "absorbed", inline_rows({"i": i, "j": j, "total": s} for i, j, s in entries))
 
-    sums = spread.where(f"i = {_INTERCEPT}").groupBy("model", "fold", "absorbed", "j").agg(F.sum("total").alias("total"))
+    by_level = spread.where(f"i = {_INTERCEPT}").groupBy("model", "fold", "absorbed", "j")
+    sums = by_level.agg(F.sum("total").alias("total"))
     own = aliased({"size": f"sum(total) FILTER (WHERE j = {_INTERCEPT})", "sums": "collect_list(struct(j, total))"})
     pairs = sums.groupBy("model", "fold", "absorbed").agg(*own).selectExpr("*", "explode(sums) AS a")
     pairs = pairs.selectExpr("*", "explode(sums) AS b").where("a.j <= b.j")
-    between = pairs.selectExpr("model", "fold", "a.j AS i", "b.j AS j", "0D AS total", "a.total * b.total / size AS between")
+    explained = "a.total * b.total / size AS between"
+    between = pairs.selectExpr("model", "fold", "a.j AS i", "b.j AS j", "0D AS total", explained)
     both = spread.drop("absorbed").withColumn("between", F.lit(0.0)).unionByName(between)
     totals = aliased({"total": "sum(total)", "between": "sum(between)"})
     return both.groupBy("model", "fold", "i", "j").agg(*totals).toArrow().to_pandas()
@@ -236,7 +238,8 @@ def _effects(cells: DataFrame, weights: DataFrame, terms: _Terms, folds: int) ->
     fitted = [f"weights[{place}] * sum_{_INTERCEPT}_{place}" for place in (_INTERCEPT, *terms.numbers)]
     fitted += [f"weights[{level}] * {count}" for level in terms.levels]
     residual = f"sum(sum_{_INTERCEPT}_{_LABEL} - ({' + '.join(fitted)})) / sum({count}) AS effect"
-    effects = cells.join(F.broadcast(weights), ["model", "fold"]).groupBy("model", "fold", "absorbed").agg(F.expr(residual))
+    weighted = cells.join(F.broadcast(weights), ["model", "fold"])
+    effects = weighted.groupBy("model", "fold", "absorbed").agg(F.expr(residual))
     shares = [{"fold": "fold", "effect": "effect"}, {"fold": str(HOLDOUT_FOLD), "effect": f"effect / {folds}"}]
     shared = effects.select("model", "absorbed", inline_rows(shares))
     return shared.groupBy("model", "fold", "absorbed").agg(F.sum("effect").alias("effect"))
@@ -290,7 +293,8 @@ class LinearModels:
         parts += [f"weights[{place}] * {column}" for place, column in self.terms.numbers.items()]
         parts += [f"weights[{level}]" for level in self.terms.levels]
         kept = [*map(quote, keep), "fold"]
-        scored = self.terms.table(df, kept).join(broadcast_if_small(self.effects), ["model", "fold", "absorbed"], "left")
+        effects = broadcast_if_small(self.effects)
+        scored = self.terms.table(df, kept).join(effects, ["model", "fold", "absorbed"], "left")
         scored = scored.join(F.broadcast(self.weights), ["model", "fold"])
         return scored.selectExpr("model", *kept, f"{' + '.join(parts)} AS prediction")
 

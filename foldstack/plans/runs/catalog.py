@@ -79,7 +79,8 @@ def save_prediction_runs(spark: SparkSession, data_dir: str, output_dir: str | N
     renamed = _measured_names(runs).items()
     pairs = [(getattr(old, side), getattr(new, side)) for old, new in renamed for side in ("out_of_fold", "submission")]
     names = broadcast_if_small(table_of(spark, pairs, "source_file string, saved_name string"))
-    chosen = runs.withColumnRenamed(FILE, "source_file").join(names, "source_file").withColumnRenamed("saved_name", FILE)
+    named = runs.withColumnRenamed(FILE, "source_file").join(names, "source_file")
+    chosen = named.withColumnRenamed("saved_name", FILE)
     out_of_fold = F.col(FILE).startswith(OUT_OF_FOLD_PREFIX)
     run_concurrently(
         spark,

@@ -166,7 +166,8 @@ class StoredRollup:
     def _write(
         self, part: str, new: DataFrame, folded: Mapping[int, Sequence[_Layer]], bucket: Column, folder: str
     ) -> None:
-        rows = new.unionByName(self._stored(part, folded, new.schema)).withColumn("bucket", bucket).repartition("bucket")
+        together = new.unionByName(self._stored(part, folded, new.schema))
+        rows = together.withColumn("bucket", bucket).repartition("bucket")
         if part == "rows":
             rows = self._newest(rows, "bucket")
         rows.write.partitionBy("bucket").parquet(f"{folder}/{part}")
@@ -222,7 +223,8 @@ class StoredRollup:
 
     def _state(self, version: int) -> _State:
         if not version:
-            return _State(0, None, {}, [()] * (self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
+            buckets = self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            return _State(0, None, {}, [()] * buckets)
         state = _State(**read_json(self.spark, f"{self._path(version)}/state.json"))
         return state._replace(layers=[list(map(_Layer._make, own)) for own in state.layers])
 

@@ -135,7 +135,8 @@ def test_the_selector_finds_every_one_of_many_weak_signals(spark):
     draw = np.random.default_rng(8)
     frame = pd.DataFrame(draw.normal(size=(3_000, 300))).add_prefix("x")
     features, signals = list(frame.columns), list(frame.columns[::5])
-    frame = frame.assign(id=frame.index, outcome=(frame[signals].sum(axis=1) + draw.normal(0, 3, 3_000) > 0).astype(int))
+    risk = frame[signals].sum(axis=1) + draw.normal(0, 3, 3_000)
+    frame = frame.assign(id=frame.index, outcome=(risk > 0).astype(int))
     found = repeated_importances(spark.createDataFrame(pa.table(frame)), "id", "outcome", features, SELECTION_BOOSTING)
     assert not {row.feature for row in found.where("importance = 0").collect()} & set(signals)
 

@@ -116,7 +116,8 @@ def test_deliveries_are_priced_from_the_stored_ensemble(spark, small_dir, hostil
     stacked = pricing.car_price_stacking(spark, small_dir, models=2, settings=SHRUBS).where("fold = 0 AND pool = 'all'")
     expected = to_pandas(stacked).pivot(index="car_id", columns="method", values="prediction")
     ensemble = estimates.PriceEnsemble.load(spark, f"{tmp_path}/ensemble")
-    again = to_pandas(ensemble.estimate(read_priced_cars(spark, small_dir).drop("price"), ["car_id"])).set_index("car_id")
+    unpriced = read_priced_cars(spark, small_dir).drop("price")
+    again = to_pandas(ensemble.estimate(unpriced, ["car_id"])).set_index("car_id")
     np.testing.assert_allclose(again.loc[expected.index, ["mean_estimate", "stack_estimate"]], expected, rtol=1e-6)
 
     monkeypatch.setattr(estimates, "train_ensemble", pytest.fail)

@@ -270,7 +270,8 @@ def test_a_run_has_curves_for_each_of_its_own_folds(spark, tiny_dir, tmp_path, m
         assert (point.tp, point.fp) == (above.sum(), len(above) - above.sum())
         assert point.auc == pytest.approx(pairwise_auc(group["target"], group["prediction"]))
     summary = pd.read_parquet(tmp_path / "runs" / "full" / "score_summary").set_index("metric")
-    assert summary["fold_std"]["roc_auc"] == pytest.approx(points.query("point == 0 and fold != 'all'")["auc"].std(ddof=0))
+    by_fold = points.query("point == 0 and fold != 'all'")["auc"]
+    assert summary["fold_std"]["roc_auc"] == pytest.approx(by_fold.std(ddof=0))
 
 
 def test_each_fold_stops_on_its_own_auc_and_predicts_from_its_best_length(spark, tiny_dir, empty_dir, tmp_path):

@@ -15,7 +15,12 @@ TABLES = {
     "application_test": ("sk_id_curr", [(2,), (3,)]),
     "bureau": (
         "sk_id_bureau sk_id_curr credit_active days_credit amt_credit_sum",
-        [(70, 1, "Active", -10, 100), (71, 1, "Closed", -30, None), (72, 1, "Active", -50, 500), (73, 2, "Sold", -5, 9)],
+        [
+            (70, 1, "Active", -10, 100),
+            (71, 1, "Closed", -30, None),
+            (72, 1, "Active", -50, 500),
+            (73, 2, "Sold", -5, 9),
+        ],
     ),
     "bureau_balance": (
         "sk_id_bureau months_balance status",
@@ -54,7 +59,8 @@ def data_dir(tiny_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("by_hand")
     for name, (columns, rows) in TABLES.items():
         schema = pq.read_schema(f"{tiny_dir}/{name}.parquet")
-        pq.write_table(pa.Table.from_pylist([dict(zip(columns.split(), row)) for row in rows], schema), folder / f"{name}.parquet")
+        records = [dict(zip(columns.split(), row)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)
 
 

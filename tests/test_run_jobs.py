@@ -47,7 +47,8 @@ def test_chosen_runs_give_what_a_folder_of_only_those_would(spark, tmp_path, sav
     chosen = [(pairs[0][0], "final.csv"), pairs[1], ("lost.csv", "gone.csv")]
     ensemble = sorted_frame(stacks.chosen_runs_ensemble(spark, renamed, f"{tmp_path}/out", chosen))
 
-    blend, stack = (sorted_frame(job(spark, alone)) for job in (blends.saved_runs_rank_blend, stacks.saved_runs_logistic_stack))
+    blend = sorted_frame(blends.saved_runs_rank_blend(spark, alone))
+    stack = sorted_frame(stacks.saved_runs_logistic_stack(spark, alone))
     np.testing.assert_allclose(ensemble[["sk_id_curr", "runs", "blend"]], blend)
     np.testing.assert_allclose(ensemble[["sk_id_curr", "c", "stack"]], stack, rtol=1e-5)
     for name in ("rank_blend", "stack"):
