@@ -211,5 +211,5 @@ def redact_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
 
     packed = docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row"))
     schema = StructType.fromDDL("text string").add(packed.schema["row"])
-    unpacked = F.inline(F.array(F.col("row").withField("text", F.col("text"))))
-    return map_batches(packed, redact, schema).select(unpacked)
+    updated = F.col("row").withField("text", F.col("text")).alias("row")
+    return map_batches(packed, redact, schema).select(updated).select("row.*")

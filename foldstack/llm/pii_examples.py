@@ -50,16 +50,19 @@ _FORMS = {
             *("####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-####", "###-###", "$#,###.##"),
             *("#" * 10, "#" * 16, "### ###", "#### #### ####", "+##", "§" * 32, "§" * 40, "~#", "^^##"),
             *("^~ ^~", "^~ ^~ ^~", "^^^", "https://~.com/~", "www.~.org", "~.txt", "@~", "~_~", "~~~~", "~***", "|"),
+            *("~#_~", "~.~(~#,~='~-#')", "{#}{#:~}.~('~')", "~/~-#.#/~#_~.~", "~(#).__~__(#)", "(^+####..^+###^)"),
         ),
         ("{}", "{}", "{}", "page {}", "version {}", "commit {}", "at {}", 'size = "{}"', "Date: {}"),
     ),
 }
 _IDLE_CUES = ("token ~", "password ~", "secret ^~", "call ~", "key = ~", "contact ^~", "phone ~", "dr ~", "ms ^~")
 _FILLER = (
-    *("~",) * 12,
+    *("~",) * 16,
     *("^~", "^~", "~,", "~.", "~~", "^^^^!!", "~:", '"~"', "~é", "É~"),
+    *("#", "## ###", "# ## ####", "### ## #", "!!", "...", "--", "=", "(~)", "(^~", "~)", "~-~", "~'s", "~/~", "~()"),
+    *("~.~", "~ = #", '~ = "~"', "e.g. ^~", "^~^~", "[~]", "~;"),
     # Abbreviations and very short sentences look like titles.
-    *("~. ^~", "^. ^~", "^. ^~.", "^~. ^~", "^a. ^~ ^~", "^. ^."),
+    *("~. ^~", "^. ^~", "^. ^~.", "^~. ^~", "^a. ^~ ^~", "^. ^.", "^~. ^. ^~,"),
 )
 
 
@@ -75,8 +78,8 @@ def _fill(form: str, rng: random.Random) -> str:
 def draw_example(rng: random.Random) -> tuple[str, list[Span]]:
     """A line of filler with two values or look-alikes in it, and the spans of the values."""
     text, spans = "", []
-    for kind in rng.choices([*_FORMS, "", "", ""], k=2):
-        filler = rng.choices(_FILLER, k=rng.randint(bool(text), 4)) + rng.choices(_IDLE_CUES, k=rng.random() < 0.15)
+    for kind in rng.sample([*_FORMS, "", "", ""], 2):
+        filler = rng.choices(_FILLER, k=rng.randint(0, 4)) + rng.choices(_IDLE_CUES, k=rng.random() < 0.15)
         formats, wordings = _FORMS[kind]
         before, after = rng.choice(wordings).split("{}")
         text += "".join(f"{_fill(form, rng)} " for form in filler) + before
@@ -87,7 +90,7 @@ def draw_example(rng: random.Random) -> tuple[str, list[Span]]:
     return text + " ".join(_fill(form, rng) for form in rng.choices(_FILLER, k=rng.randint(0, 3))), spans
 
 
-def example_table(spark: SparkSession, rows: int = 1_500, seed: int = 0) -> DataFrame:
+def example_table(spark: SparkSession, rows: int = 2_500, seed: int = 0) -> DataFrame:
     """``text`` and ``spans`` of that many examples."""
     rng = random.Random(seed)
     examples = (draw_example(rng) for _ in range(rows))
