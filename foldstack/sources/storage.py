@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of the file at ``path``; 0 if that is a folder or doesn't exist."""
+    files, location = _locate(spark, path)
+    return files.getFileStatus(location).getLen() if files.isFile(location) else 0
+
+
 def path_depth(spark: SparkSession, path: str) -> int:
     """How many names lead from its file system's root to ``path``."""
     files, location = _locate(spark, path)
