@@ -14,13 +14,14 @@ Hashes only route. Whether a window is a copy is decided on its bytes, or for wh
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldstack.llm.batches import Batches, blocks_of, expand_ranges, flat_bytes, map_batches, offsets_of
+from foldstack.llm.batches import Batches, expand_ranges, flat_bytes, map_batches, offsets_of
 from foldstack.llm.corpus import measured, row_key, scratch_table, text_or_empty
 from foldstack.llm.suffix_arrays import longest_previous_factors, minimizer_runs
 from foldstack.sources.storage import checkpoint
@@ -35,20 +36,35 @@ _SUFFIXES_PER_BLOCK = 2**13
 
 
 def _labelled(docs: DataFrame, length: int) -> DataFrame:
-    """Each row as ``doc_id``, ``variant``, its bytes as ``data``, and whether it ``is_copy`` of an earlier document."""
+    """Each row as its document and bytes (``data``), and whether it ``shares_id`` or ``is_copy`` of an earlier one."""
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
     rows = rows.select(row_key(), "doc_id", text_or_empty().cast("binary").alias("data"))
     long_enough = rows.where(f"doc_id IS NOT NULL AND length(data) >= {length}")
     digests = scratch_table(long_enough.select("key", F.unhex(F.sha2("data", 256)).alias("digest")), "digests")
 
-    groups = digests.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
-    firsts = groups.where("copies > 1")
-    copies = digests.join(measured(firsts, row_bytes=96), "digest").where("key != first").select("key").distinct()
-    shared_ids = digests.groupBy("key.doc_id").agg(F.expr("min(key.text_hash) < max(key.text_hash) AS shared"))
+    groups = digests.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    copies = digests.join(measured(groups, row_bytes=96), "digest").where("key != first").select("key").distinct()
+    varies = F.expr("min(key.text_hash) < max(key.text_hash) AS varies")
+    shared_ids = digests.groupBy("key.doc_id").agg(varies, F.count("*").alias("rows")).where("rows > 1")
     rows = rows.join(measured(copies.withColumn("is_copy", F.lit(True)), row_bytes=56), "key", "left")
-    rows = rows.join(measured(shared_ids.where("shared"), row_bytes=24), "doc_id", "left")
-    variant = "if(shared, key.text_hash, 0) AS variant"
-    return rows.selectExpr("doc_id", variant, "data", "is_copy IS NOT NULL AS is_copy")
+    return rows.join(measured(shared_ids, row_bytes=32), "doc_id", "left").selectExpr(
+        "doc_id",
+        "if(varies, key.text_hash, 0) AS variant",
+        "data",
+        "rows IS NOT NULL AS shares_id",
+        "is_copy IS NOT NULL AS is_copy",
+    )
+
+
+def _chunks(offsets: np.ndarray, windows: int) -> Iterator[slice]:
+    """Slices of a batch's windows that fit the processor's cache.
+
+    A text is cut only at fixed distances from its own start, so a retried task finds the same runs in any row order.
+    """
+    within = (np.arange(start, end, _WINDOWS_PER_CHUNK)[1:] for start, end in pairwise(offsets))
+    between = offsets[np.diff(offsets // _WINDOWS_PER_CHUNK, prepend=-1) > 0]
+    cuts = np.unique(np.concatenate([*within, between, offsets[-1:]]).clip(max=windows))
+    return (slice(start, end) for start, end in pairwise(cuts))
 
 
 def _anchored_runs(texts: DataFrame, length: int) -> DataFrame:
@@ -60,7 +76,7 @@ def _anchored_runs(texts: DataFrame, length: int) -> DataFrame:
             valid = np.ones(len(data), bool)
             tails = np.minimum(np.diff(offsets), length - 1)
             valid[expand_ranges(offsets[1:] - tails, tails)] = False
-            for chunk in blocks_of(len(data) - length + 1, _WINDOWS_PER_CHUNK):
+            for chunk in _chunks(offsets, len(data) - length + 1):
                 runs = minimizer_runs(data[chunk.start : chunk.stop + length - 1], valid[chunk], length)
                 rows = np.searchsorted(offsets, chunk.start + runs.starts, side="right") - 1
                 run = (chunk.start + runs.starts - offsets[rows]) * _WINDOWS_PER_CHUNK + runs.counts - 1
@@ -107,12 +123,7 @@ def _judge_block(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """The stretches of a block's pieces whose windows are copies, and with their bytes those that may still be."""
     block = block.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
     data, offsets = flat_bytes(block["piece"])
-    counts, starts = np.diff(offsets) - length + 1, block["start"].to_numpy().astype(np.int64)
-    # A repeated row brings the same windows again, and they must not pass for copies of themselves.
-    next_document = np.logical_or.reduce([np.diff(block[name].to_numpy()) != 0 for name in _DOCUMENT])
-    ordinals = (offsets_of(next_document) << 32) + starts
-    seen = np.clip(np.maximum.accumulate(np.r_[0, ordinals + counts])[:-1] - ordinals, 0, counts)
-    places = expand_ranges(offsets[:-1] + seen, counts - seen)
+    places = expand_ranges(offsets[:-1], np.diff(offsets) - length + 1)
 
     is_copy = longest_previous_factors(data, places, depth=length, shortest=length) >= length
     firsts = np.flatnonzero(np.r_[True, (np.diff(places) > 1) | (is_copy[1:] != is_copy[:-1])])
@@ -123,7 +134,7 @@ def _judge_block(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
     stretches = zip(is_copy[firsts].tolist(), places[firsts].tolist(), sizes.tolist())
     undecided = [None if copy else data[at : at + size].tobytes() for copy, at, size in stretches]
-    start = (starts[rows] + places[firsts] - offsets[rows]).astype(np.int32)
+    start = (block["start"].to_numpy()[rows] + places[firsts] - offsets[rows]).astype(np.int32)
     columns = {"start": start, "end": start + sizes.astype(np.int32), "undecided": pa.array(undecided, pa.binary())}
     return pa.record_batch({name: block[name].take(rows) for name in _DOCUMENT} | columns)
 
@@ -177,7 +188,9 @@ def remove_repeats(docs: DataFrame, length: int = MIN_LENGTH, pieces_per_salt: i
     if length < 8:
         raise ValueError(f"length must be at least 8 bytes, not {length}")
     rows = _labelled(docs, length)
-    spans = _copied_spans(rows.where("doc_id IS NOT NULL AND NOT is_copy"), length, pieces_per_salt)
+    searched = rows.where("doc_id IS NOT NULL AND NOT is_copy")
+    once_each = searched.where("NOT shares_id").union(searched.where("shares_id").distinct())
+    spans = _copied_spans(once_each, length, pieces_per_salt)
     rows = rows.join(measured(spans, 48 + 32 * F.size("spans")), _DOCUMENT, "left")
     whole = "array(struct(0 AS start, length(data) AS end))"
     rows = rows.withColumn("spans", F.expr(f"if(is_copy, {whole}, coalesce(spans, array()))"))

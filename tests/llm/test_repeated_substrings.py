@@ -60,3 +60,9 @@ def test_of_two_texts_under_one_id_just_one_keeps_what_they_share(spark):
     passage = prose(40, 1)
     result = remove_repeats(frame(spark, [(1, f"<{passage}>"), (1, f"[{passage}]")]))
     assert sorted(len(row.kept) for row in result.collect()) == [2, len(passage) + 2]
+
+
+def test_thousands_of_repeats_of_one_row_are_searched_once(spark):
+    text = prose(400, 1)
+    result = remove_repeats(frame(spark, [(1, text)] * 5_000 + [(2, f"{text}!")]))
+    assert tuples(result.groupBy("doc_id", "kept").count()) == [(1, text.encode(), 5_000), (2, b"!", 1)]
