@@ -9,7 +9,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldstack.sources.storage import checkpoint, output_folder
+from foldstack.sources.storage import checkpoint, file_size, output_folder
 from foldstack.sources.tables import read_table
 
 
@@ -24,10 +24,16 @@ BARE_WORD = _runs_between("".join(sign for sign in map(chr, range(128)) if not s
 
 BROADCAST_BYTES = 32 * 2**20
 
+_MIN_TASK_BYTES = 2**20
+# From about this size on, a Parquet file has several row groups and is read by several tasks anyway.
+_LARGE_FILE_BYTES = 256 * 2**20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``documents`` of an input folder."""
-    return read_table(spark, data_dir, "documents")
+    """The table ``documents`` of an input folder. Text is costly per byte, so a lone small file is dealt out first."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    tasks = file_size(spark, f"{data_dir}/documents.parquet") // _MIN_TASK_BYTES
+    return docs.repartition(min(tasks, cores)) if 1 < tasks < _LARGE_FILE_BYTES // _MIN_TASK_BYTES else docs
 
 
 def row_key() -> Column:
