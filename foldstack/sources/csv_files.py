@@ -17,8 +17,15 @@ from foldstack.operators.columns import columns_except, with_sql
 from foldstack.operators.ordering import BUCKET, with_bucket_totals
 from foldstack.sources.storage import checkpoint
 
-# Spark's writer trims text unless told not to.
-DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {
+    "header": True,
+    "escape": '"',
+    # By default NUL would escape the escape, and be lost before a quote. This code point is never used in text.
+    "charToEscapeQuoteEscaping": "\ufffe",
+    # Spark's writer trims text unless told not to.
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # The spellings of numbers that inference accepts.
 _INTEGER = " *[-+]?[0-9]+ *"

@@ -16,7 +16,7 @@ from foldstack.plans.deliveries.dictionary import describe_columns, read_diction
 from foldstack.plans.deliveries.loading import application_csv_ingest, car_csv_ingest, car_csv_validation
 from foldstack.plans.runs.blends import saved_runs_mean_blend, saved_runs_rank_blend
 from foldstack.plans.runs.catalog import save_prediction_runs
-from foldstack.sources.csv_files import read_csv_inferred, read_csv_typed
+from foldstack.sources.csv_files import read_csv_encoded, read_csv_inferred, read_csv_typed
 from foldstack.sources.deliveries import read_lines
 from foldstack.sources.runs import RunName, read_run_files, score_digits
 from foldstack.sources.storage import current_version
@@ -158,3 +158,11 @@ def test_a_new_blend_replaces_the_earlier_one(spark, tiny_dir, small_dir, tmp_pa
     headers, records = read_csv_parts(current_version(spark, f"{tmp_path}/rank_blend"))
     assert headers == {"SK_ID_CURR,TARGET"}
     assert sorted(tuple(map(float, record.split(","))) for record in records) == blend
+
+
+def test_a_nul_survives_beside_quotes_and_line_breaks(spark, tmp_path):
+    # Made-up fields with a control character where the parser could take it for an escape.
+    fields = ['a\0"b', '"\0', "c\0\nd", "é\0\0,", "\0"]
+    quoted = "".join('"' + field.replace('"', '""') + '",x\n' for field in fields)
+    (tmp_path / "notes.csv").write_bytes(f"note,end\n{quoted}".encode("latin-1"))
+    assert [row.note for row in read_csv_encoded(spark, f"{tmp_path}/notes.csv", "ISO-8859-1").collect()] == fields
