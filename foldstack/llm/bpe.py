@@ -13,6 +13,8 @@ import json
 import math
 import re
 from collections.abc import Iterable, Iterator, Mapping
+from functools import lru_cache, partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,7 +26,9 @@ from foldstack.llm.corpus import text_or_empty
 from foldstack.llm.pieces import PieceEncoder, may_cut_at_words, plain_word_speller, word_splitter, worker_encoder
 
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-_PIECES_PER_TRIE = 50_000
+# Sorted pieces share their prefixes with their neighbours, and a small trie stays in the processor's cache.
+_PIECES_PER_TRIE = 256
+_CACHED_STEPS = 2**17
 _WORD = ""
 
 
@@ -73,8 +77,10 @@ class TrieEncoder:
     """Encodes normalized words. ``origins`` has each token's rank and two parts; ``suffix`` marks a word's end."""
 
     def __init__(self, ids: Mapping[str, int], ranks: Mapping, origins: Mapping, suffix: str):
-        self._ids, self._ranks, self._origins, self._suffix = ids, ranks, origins, suffix
-        self._longest = max(map(len, ids))
+        self._ids, self._suffix = ids, suffix
+        self._token_starts = {token[:end] for token in ids for end in range(len(token.removesuffix(suffix)))}
+        self._step = lru_cache(_CACHED_STEPS)(self._extend)
+        self._stay_apart = lru_cache(_CACHED_STEPS)(partial(_stay_apart, ranks=ranks, origins=origins))
 
     def _trie(self, words: Iterable[str]) -> dict:
         """Nested dictionaries by symbol. As in ``tokenizers``, a symbol that the vocabulary lacks is skipped."""
@@ -87,46 +93,50 @@ class TrieEncoder:
             node.setdefault(_WORD, []).append(word)
         return root
 
-    def _last_token(self, tail: str, marked: int, states: list[tuple[int, int]]) -> tuple[int, int]:
-        """The state after one more symbol: the last token and the depth where it begins.
+    def _extend(self, tail: str, symbol: str) -> tuple[str, tuple[tuple[int, int], ...]]:
+        """The next tail, and the tokens that end with this symbol, with their lengths, longest first.
 
-        ``tail`` is the end of the new prefix, of which the last ``marked`` characters are the word-end suffix.
+        A prefix's tail is its longest end that some longer token starts with.
         """
-        depth, symbols = len(states), len(tail) - marked
-        for skip in range(symbols):
-            token = self._ids.get(tail[skip:])
-            if token is not None:
-                begin = depth - symbols + skip
-                if begin == 0 or _stay_apart(states[begin][0], token, self._ranks, self._origins):
-                    return token, begin
-        raise ValueError(f"The merges give no encoding for a word with {tail!r}")
+        ends = [tail[skip:] + symbol for skip in range(len(tail) + 1)]
+        tokens = tuple((self._ids[end], len(ends) - skip) for skip, end in enumerate(ends) if end in self._ids)
+        return next((end for end in ends if end in self._token_starts), ""), tokens
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The ids of each word."""
+        # For each prefix on the path to the present node: its last token, and the depth at which that begins.
         encoded, states = {}, [(-1, 0)]
         pending = [(1, "", symbol, child) for symbol, child in self._trie(words).items()]
         while pending:
             depth, tail, symbol, node = pending.pop()
             del states[depth:]
             if symbol == _WORD:
-                ids, end = [], depth - 1
-                while end:
-                    token, end = states[end]
-                    ids.append(token)
-                encoded.update(dict.fromkeys(node, ids[::-1]))
+                encoded.update(dict.fromkeys(node, _traced_back(states)))
                 continue
-            tail = (tail + symbol)[-self._longest :]
-            states.append(self._last_token(tail, len(symbol) - 1, states))
+            tail, tokens = self._step(tail, symbol)
+            for token, length in tokens:
+                if length == depth or self._stay_apart(states[depth - length][0], token):
+                    break
+            states.append((token, depth - length))
             for symbol, child in node.items():
                 pending.append((depth + 1, tail, symbol, child))
         return encoded
 
 
+def _traced_back(states: list[tuple[int, int]]) -> list[int]:
+    ids, end = [], len(states) - 1
+    while end:
+        token, end = states[end]
+        ids.append(token)
+    return ids[::-1]
+
+
 def _piece_encoder(tables: Mapping, splitter_json: str, specials: Mapping[str, int]) -> PieceEncoder:
     """Encodes pieces with the trie. Special tokens are matched before anything is normalized."""
     splitter = Tokenizer.from_str(splitter_json)
     trie, split, spell = TrieEncoder(**tables), word_splitter(splitter), plain_word_speller(splitter)
     special = re.compile(f"({'|'.join(map(re.escape, sorted(specials, key=len, reverse=True))) or '(?!)'})")
+    special_ids = {number: [number] for number in specials.values()}
 
     def units(piece: str) -> list[str | int]:
         if word := spell(piece):
@@ -134,12 +144,13 @@ def _piece_encoder(tables: Mapping, splitter_json: str, specials: Mapping[str, i
         parts = special.split(piece)
         return [unit for part in parts for unit in ([specials[part]] if part in specials else split(part))]
 
-    def encode(pieces: list[str]) -> Iterator[list[int]]:
-        for block in blocks_of(len(pieces), _PIECES_PER_TRIE):
-            parsed = list(map(units, pieces[block]))
-            ids = trie.encode({unit for piece in parsed for unit in piece if isinstance(unit, str)})
-            ids.update((number, [number]) for number in specials.values())
-            yield from ([number for unit in piece for number in ids[unit]] for piece in parsed)
+    def encode(pieces: list[str]) -> Iterator[tuple[int, ...]]:
+        ordered, encoded = sorted(pieces), {}
+        for block in blocks_of(len(ordered), _PIECES_PER_TRIE):
+            parsed = list(map(units, ordered[block]))
+            ids = trie.encode(set(chain.from_iterable(parsed)) - special_ids.keys()) | special_ids
+            encoded.update(zip(ordered[block], [tuple(chain.from_iterable(map(ids.get, own))) for own in parsed]))
+        return map(encoded.get, pieces)
 
     return encode
 
