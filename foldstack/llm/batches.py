@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 Batches = Iterable[pa.RecordBatch]
 
 # Splitting texts into words takes some thirty times their size, so batches are kept well below Spark's default.
-BATCH_BYTES = 2 * 2**20
+BATCH_BYTES = 2**20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -89,7 +89,7 @@ class Memo:
 
     _ENTRY_BYTES = 120
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Any]], capacity: int = 80 * 2**20):
+    def __init__(self, compute: Callable[[list[str]], Iterable[Any]], capacity: int = 48 * 2**20):
         self._compute, self._room, self._known = compute, capacity, {}
 
     def __call__(self, words: Sequence[str]) -> list[Any]:

@@ -28,7 +28,8 @@ from foldstack.llm.pieces import PieceEncoder, may_cut_at_words, plain_word_spel
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 # Sorted pieces share their prefixes with their neighbours, and a small trie stays in the processor's cache.
 _PIECES_PER_TRIE = 256
-_CACHED_STEPS = 2**17
+_CACHED_STEPS = 2**15
+_CACHED_PAIRS = 80_000
 _WORD = ""
 
 
@@ -73,14 +74,24 @@ def merge_tables(model: Mapping) -> dict:
     return {"ids": ids, "ranks": ranks, "origins": origins, "suffix": suffix}
 
 
+def _step(tail: str, symbol: str, ids: Mapping[str, int], starts: set[str]) -> tuple[str, tuple[tuple[int, int], ...]]:
+    """The next tail, and the tokens that end with this symbol, with their lengths, longest first.
+
+    A prefix's tail is its longest end that is among the ``starts`` of longer tokens.
+    """
+    ends = [tail[skip:] + symbol for skip in range(len(tail) + 1)]
+    tokens = tuple((ids[end], len(ends) - skip) for skip, end in enumerate(ends) if end in ids)
+    return next((end for end in ends if end in starts), ""), tokens
+
+
 class TrieEncoder:
     """Encodes normalized words. ``origins`` has each token's rank and two parts; ``suffix`` marks a word's end."""
 
     def __init__(self, ids: Mapping[str, int], ranks: Mapping, origins: Mapping, suffix: str):
         self._ids, self._suffix = ids, suffix
-        self._token_starts = {token[:end] for token in ids for end in range(len(token.removesuffix(suffix)))}
-        self._step = lru_cache(_CACHED_STEPS)(self._extend)
-        self._stay_apart = lru_cache(_CACHED_STEPS)(partial(_stay_apart, ranks=ranks, origins=origins))
+        starts = {token[:end] for token in ids for end in range(len(token.removesuffix(suffix)))}
+        self._step = lru_cache(_CACHED_STEPS)(partial(_step, ids=ids, starts=starts))
+        self._stay_apart = lru_cache(_CACHED_PAIRS)(partial(_stay_apart, ranks=ranks, origins=origins))
 
     def _trie(self, words: Iterable[str]) -> dict:
         """Nested dictionaries by symbol. As in ``tokenizers``, a symbol that the vocabulary lacks is skipped."""
@@ -93,15 +104,6 @@ class TrieEncoder:
             node.setdefault(_WORD, []).append(word)
         return root
 
-    def _extend(self, tail: str, symbol: str) -> tuple[str, tuple[tuple[int, int], ...]]:
-        """The next tail, and the tokens that end with this symbol, with their lengths, longest first.
-
-        A prefix's tail is its longest end that some longer token starts with.
-        """
-        ends = [tail[skip:] + symbol for skip in range(len(tail) + 1)]
-        tokens = tuple((self._ids[end], len(ends) - skip) for skip, end in enumerate(ends) if end in self._ids)
-        return next((end for end in ends if end in self._token_starts), ""), tokens
-
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The ids of each word."""
         # For each prefix on the path to the present node: its last token, and the depth at which that begins.

@@ -4,6 +4,7 @@ Tokenizers that first split a text into words never let a token cross a word's b
 beforehand therefore changes nothing, and the pieces recur so often that most of the work goes away.
 """
 
+import gc
 import os
 import re
 import string
@@ -148,6 +149,9 @@ def worker_encoder(
 
     def encoder() -> TextEncoder:
         if "encoder" not in shared.value:
+            # What an earlier job left in this worker must go before a new cache comes.
+            gc.collect()
+            pa.default_memory_pool().release_unused()
             shared.value["encoder"] = TextEncoder(build(*shared.value["arguments"]), at_words)
         return shared.value["encoder"]
 
