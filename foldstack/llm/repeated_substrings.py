@@ -90,7 +90,9 @@ def _anchored_runs(texts: DataFrame, length: int) -> DataFrame:
 def _pieces(texts: DataFrame, length: int, pieces_per_salt: int) -> DataFrame:
     """The runs whose anchor recurs: the document, ``start``, ``piece``, its ``group`` and if that is ``salted``."""
     runs = _anchored_runs(texts, length)
-    counts = runs.groupBy("anchor").agg(F.expr("sum(if(periodic, 2, 1)) AS count")).where("count > 1")
+    # A periodic run may repeat itself, and counts as several pieces if it is as long as they are.
+    weight = f"if(periodic, 2 + run % {_WINDOWS_PER_CHUNK} div {length}, 1)"
+    counts = runs.groupBy("anchor").agg(F.expr(f"sum({weight}) AS count")).where("count > 1")
     # Recurring anchors grow with the corpus, so they are never broadcast. Stored, they leave the join free to be split.
     recurring = checkpoint(counts.select("anchor", F.ceil(F.col("count") / pieces_per_salt).alias("salts")))
     wanted = runs.join(recurring.hint("merge"), "anchor").select(*_DOCUMENT, "anchor", "salts", "run")

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from foldstack.llm import corpus
-from foldstack.llm.repeated_substrings import remove_repeats
+from foldstack.llm.repeated_substrings import _pieces, remove_repeats
 from foldstack.llm.suffix_arrays import longest_previous_factors
 from tests.llm import brute_force
 from tests.llm.texts import assert_rows, frame, prose
@@ -66,3 +67,10 @@ def test_thousands_of_repeats_of_one_row_are_searched_once(spark):
     text = prose(400, 1)
     result = remove_repeats(frame(spark, [(1, text)] * 5_000 + [(2, f"{text}!")]))
     assert tuples(result.groupBy("doc_id", "kept").count()) == [(1, text.encode(), 5_000), (2, b"!", 1)]
+
+
+def test_long_periodic_runs_with_one_anchor_are_spread_over_many_groups(spark):
+    periodic = "binary(repeat('ab ', 2000 + int(id))) AS data"
+    texts = spark.range(300).selectExpr("id AS doc_id", "0L AS variant", periodic)
+    sizes = _pieces(texts, length=100, pieces_per_salt=1_000).groupBy("group").agg(F.sum(F.length("piece")))
+    assert max(size for _, size in sizes.collect()) < 250_000
