@@ -8,17 +8,16 @@ import gc
 import os
 import re
 import string
+from array import array
 from collections.abc import Callable, Iterable, Sequence
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from foldstack.llm.batches import expand_ranges, flat_bytes, lists_of, mix, offsets_of
+from foldstack.llm.batches import blocks_of, expand_ranges, flat_bytes, lists_of, mix, offsets_of
 
 PieceEncoder = Callable[[list[str]], Iterable[Sequence[int]]]
 
@@ -30,7 +29,8 @@ _ENDS_WORD = np.isin(np.arange(256), list(_ALPHANUMERIC))
 _FOLLOWS_WORD = np.isin(np.arange(256), list(f" \n{_PUNCTUATION}".encode())).tobytes()
 # No character that begins with one of these bytes is white space.
 _BEGINS_WORD = np.isin(np.arange(256), [*_ALPHANUMERIC, *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
-_PROBE = "It's 12, or  3.5; Été: où?\n\n Yes!! ok \n end\n" + "".join(f"a{sign}1{sign}" for sign in _PUNCTUATION)
+_PROBE = "It's 12, or  3.5; Été: où?\n\n Yes!! ok \n end\nSo.\nÀ \n7\n\nb\r\n"
+_PROBE += "".join(f"a{sign}1{sign}" for sign in _PUNCTUATION)
 # The Latin, Greek and Cyrillic letters. None of them combines with a neighbour when it is normalized.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x391, 0x3CA), *range(0x410, 0x450)])))
 
@@ -64,13 +64,19 @@ def plain_word_speller(tokenizer: Tokenizer) -> Callable[[str], str | None]:
 
 
 def cut_into_pieces(texts: pa.Array, at_words: bool = True) -> pa.ListArray:
-    """Cut before each space that a word follows, and between a word and its punctuation. No byte is lost."""
+    """Cut between a word and its punctuation, and before a space or around a line end that a word follows.
+
+    No byte is lost.
+    """
     data, offsets = flat_bytes(texts)
     opens = np.zeros(len(data) + 1, bool)
     if at_words:
         places = np.flatnonzero(np.frombuffer(data[1:-1].tobytes().translate(_FOLLOWS_WORD), bool)) + 1
-        opens[places] = _ENDS_WORD[data[places - 1]] | ((data[places] == 32) & _BEGINS_WORD[data[places + 1]])
-        # A text's last space is followed by the next text, not by a word of its own.
+        signs, before_word = data.take(places), _BEGINS_WORD.take(data.take(places + 1))
+        opens[places] = _ENDS_WORD.take(data.take(places - 1)) | ((signs == ord(" ")) & before_word)
+        line_ends = places[(signs == ord("\n")) & before_word]
+        opens[line_ends] = opens[line_ends + 1] = True
+        # A text's last byte is followed by the next text, not by a word of its own.
         opens[offsets - 1] = False
     opens[offsets] = True
     borders = np.flatnonzero(opens)
@@ -89,52 +95,73 @@ def may_cut_at_words(tokenizer: Tokenizer) -> bool:
 class TextEncoder:
     """Encodes batches of texts with an encoder of pieces, behind a cache of fixed size that is searched with NumPy.
 
-    A piece of under 24 bytes has one slot, which holds its bytes and where its ids lie in a pool. A newcomer takes the
-    slot over, and when the pool is full the cache starts afresh. Longer pieces are encoded once per batch.
+    A piece of under 24 bytes has one slot, which holds its bytes and, in the same stretch of memory, where its ids lie
+    in a pool. A newcomer takes the slot over, and when the pool is full the cache starts afresh. Longer pieces are
+    encoded once per batch.
     """
 
     _KEY_BYTES = 24
+    # Only an empty piece would have this key, and there is none.
+    _VACANT = np.uint64(2**64 - 1)
+    # The arrays for this many pieces stay in the processor's cache.
+    _PIECES_PER_STEP = 2**13
 
     def __init__(self, encode: PieceEncoder, at_words: bool, slot_bits: int = 21, pool_ids: int = 2**23):
         self._encode, self._at_words, self._slot_bits = encode, at_words, slot_bits
-        self._keys = np.zeros((2**slot_bits, self._KEY_BYTES // 8), np.uint64)
-        self._ranges = np.zeros((2**slot_bits, 2), np.int32)
+        self._table = np.full((2**slot_bits, self._KEY_BYTES // 8 + 1), self._VACANT)
+        self._filling = np.triu(np.full((self._KEY_BYTES + 1, self._KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
         self._pool, self._pool_ids, self._used = np.empty(pool_ids, np.int32), pool_ids, 0
 
     def _keys_of(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each piece's first bytes, filled up with 0xFF, which UTF-8 never uses; and whether they are all of it."""
+        """Each piece's first bytes, filled up with 0xFF, which UTF-8 never uses; and its slot."""
         data, offsets = flat_bytes(pieces)
-        lengths = np.minimum(np.diff(offsets), self._KEY_BYTES)
         padded = np.concatenate([data, np.zeros(self._KEY_BYTES, np.uint8)])
-        filling = np.triu(np.full((self._KEY_BYTES + 1, self._KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
-        keys = sliding_window_view(padded, self._KEY_BYTES)[offsets[:-1]].view(np.uint64)
-        return keys | filling.take(lengths, axis=0), lengths < self._KEY_BYTES
+        from_each_byte = np.ndarray(len(data), f"V{self._KEY_BYTES}", padded, strides=1)
+        keys = from_each_byte[offsets[:-1]].view(np.uint64).reshape(-1, self._KEY_BYTES // 8)
+        keys |= self._filling.take(np.diff(offsets), axis=0, mode="clip")
+        slots = mix(keys[:, 0] + mix(keys[:, 1] + 3 * keys[:, 2])) >> (64 - self._slot_bits)
+        return keys, slots.view(np.int64)
+
+    def _look_up(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The start and length of each piece's ids in the pool, and the places of the pieces that have none yet."""
+        ranges, missing = np.empty(len(pieces), np.uint64), np.empty(len(pieces), bool)
+        for step in blocks_of(len(pieces), self._PIECES_PER_STEP):
+            keys, slots = self._keys_of(pieces[step])
+            held = self._table.take(slots, axis=0)
+            missing[step] = (held[:, 0] != keys[:, 0]) | (held[:, 1] != keys[:, 1]) | (held[:, 2] != keys[:, 2])
+            ranges[step] = held[:, 3]
+        return ranges.view(np.int32).reshape(-1, 2), np.flatnonzero(missing)
+
+    def _remember(self, pieces: pa.Array, ranges: np.ndarray) -> None:
+        keys, slots = self._keys_of(pieces)
+        short = np.flatnonzero(np.diff(flat_bytes(pieces)[1]) < self._KEY_BYTES)
+        taken, first = np.unique(slots[short], return_index=True)
+        self._table[taken] = np.hstack([keys, ranges.view(np.uint64)])[short[first]]
 
     def _add_to_pool(self, pieces: list[str]) -> np.ndarray:
         """Encode pieces, and return the start and length of each one's ids."""
-        encoded = list(self._encode(pieces))
-        offsets = self._used + offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        # Each list is dropped as soon as it is copied. Thousands of live ones would set the garbage collector off.
+        ids, ends = array("i"), [0]
+        for encoded in self._encode(pieces):
+            ids.extend(encoded)
+            ends.append(len(ids))
+        offsets = self._used + np.array(ends)
         if offsets[-1] > len(self._pool):
             self._pool = np.pad(self._pool, (0, offsets[-1] - len(self._pool)))
-        self._pool[self._used : offsets[-1]] = np.fromiter(chain.from_iterable(encoded), np.int32)
+        self._pool[self._used : offsets[-1]] = ids
         self._used = offsets[-1]
-        return np.column_stack([offsets[:-1], np.diff(offsets)])
+        return np.column_stack([offsets[:-1], np.diff(offsets)]).astype(np.int32)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. The texts must not be null."""
         if self._used >= self._pool_ids:
-            self._keys[:], self._used = 0, 0
+            self._table[:], self._used = self._VACANT, 0
         cut = cut_into_pieces(texts, self._at_words)
-        keys, short = self._keys_of(cut.values)
-        slots = (mix(keys[:, 0] + mix(keys[:, 1] + 3 * keys[:, 2])) >> (64 - self._slot_bits)).astype(np.int64)
-        differing, ranges = self._keys.take(slots, axis=0) ^ keys, self._ranges.take(slots, axis=0)
-        missing = np.flatnonzero(differing[:, 0] | differing[:, 1] | differing[:, 2] | ~short)
-
+        ranges, missing = self._look_up(cut.values)
         new = cut.values.take(missing).dictionary_encode()
-        ranges[missing] = self._add_to_pool(new.dictionary.to_numpy(zero_copy_only=False).tolist())[new.indices]
-        storable = missing[short[missing]]
-        taken, first = np.unique(slots[storable], return_index=True)
-        self._keys[taken], self._ranges[taken] = keys[storable[first]], ranges[storable[first]]
+        added = self._add_to_pool(new.dictionary.to_numpy(zero_copy_only=False).tolist())
+        self._remember(new.dictionary, added)
+        ranges[missing] = added[new.indices]
         return lists_of(self._pool.take(expand_ranges(*ranges.T)), offsets_of(ranges[:, 1])[cut.offsets])
 
 

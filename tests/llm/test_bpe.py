@@ -11,7 +11,14 @@ from tokenizers import Tokenizer
 
 from foldstack.llm import bpe
 from foldstack.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
-from foldstack.llm.pieces import TextEncoder, cut_into_pieces, may_cut_at_words, read_tokenizer, worker_encoder
+from foldstack.llm.pieces import (
+    TextEncoder,
+    cut_into_pieces,
+    may_cut_at_words,
+    read_tokenizer,
+    word_splitter,
+    worker_encoder,
+)
 from tests.llm.texts import frame
 
 FRAGMENTS = [
@@ -54,6 +61,19 @@ def test_cutting_loses_nothing():
     assert ["".join(pieces) for pieces in cut_into_pieces(pa.array(["x", *texts])[1:]).to_pylist()] == texts
 
 
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_cuts_around_line_ends_are_word_borders(name):
+    split = word_splitter(Tokenizer.from_str(read_tokenizer(name)))
+    texts = ["".join(signs) for size in range(6) for signs in itertools.product("sé.' \n", repeat=size)]
+    for text, pieces in zip(texts, cut_into_pieces(pa.array(texts)).to_pylist()):
+        assert [word for piece in pieces for word in split(piece)] == split(text), ascii(text)
+
+
+def test_a_vacant_slot_matches_no_piece():
+    encoder = TextEncoder(lambda pieces: map(str.encode, pieces), at_words=True, slot_bits=4)
+    assert encoder(pa.array(["\0" * 30, "", "\0" * 24])).to_pylist() == [[0] * 30, [], [0] * 24]
+
+
 def test_a_crowded_cache_never_mixes_pieces_up():
     encoder = TextEncoder(lambda pieces: map(str.encode, pieces), at_words=True, slot_bits=4, pool_ids=900)
     texts = [*jumbles(600), *("a" * length + end for length in range(20, 27) for end in ("", "\0", "b"))]
