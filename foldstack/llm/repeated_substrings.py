@@ -11,10 +11,16 @@ their first ``length`` bytes have to meet for that, so the suffix array is parti
    second pass, keyed by all their bytes, where each occurs at most once per salt.
 
 Hashes only route. Whether a window is a copy is decided on its bytes, or for whole documents on their SHA-256.
+
+All that is joined with the texts grows with the corpus, so none of it is broadcast. Instead the texts are shuffled by
+their key just once: steps 2 to 4 are one query, in which every join takes the same unfiltered texts, and Spark reuses
+that exchange. A filter on them, or a checkpoint between the steps, would cost another shuffle of the corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,36 +30,33 @@ from pyspark.sql import functions as F
 from foldstack.llm.batches import Batches, expand_ranges, flat_bytes, map_batches, offsets_of
 from foldstack.llm.corpus import measured, row_key, scratch_table, text_or_empty
 from foldstack.llm.suffix_arrays import longest_previous_factors, minimizer_runs
-from foldstack.sources.storage import checkpoint
 
 MIN_LENGTH = 100
 PIECES_PER_SALT = 1_000
 
-# Rows that share an id but not their text are told apart by a variant, which is otherwise 0 and costs nothing to move.
-_DOCUMENT = ["doc_id", "variant"]
+# The fields of a row's key, which take less room in a shuffle as columns of their own.
+_DOCUMENT = ["doc_id", "text_hash"]
+_SPAN = [*_DOCUMENT, "start", "end"]
 _WINDOWS_PER_CHUNK = 2**15
 _SUFFIXES_PER_BLOCK = 2**13
 
 
-def _labelled(docs: DataFrame, length: int) -> DataFrame:
-    """Each row as its document and bytes (``data``), and whether it ``shares_id`` or ``is_copy`` of an earlier one."""
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    rows = rows.select(row_key(), "doc_id", text_or_empty().cast("binary").alias("data"))
-    long_enough = rows.where(f"doc_id IS NOT NULL AND length(data) >= {length}")
-    digests = scratch_table(long_enough.select("key", F.unhex(F.sha2("data", 256)).alias("digest")), "digests")
+class _Searched(NamedTuple):
+    """The ``runs`` of some documents, and ``texts`` among which each of those documents has exactly one row."""
+
+    runs: DataFrame
+    texts: DataFrame
 
+
+def _set_aside(texts: DataFrame, length: int) -> DataFrame:
+    """``key`` and ``n_bytes`` of each document that ``is_copy`` of an earlier one, or else has several rows."""
+    long_enough = texts.where(f"key.doc_id IS NOT NULL AND length(data) >= {length}")
+    digests = long_enough.selectExpr("key", "length(data) AS n_bytes", "unhex(sha2(data, 256)) AS digest")
+    digests = scratch_table(digests, "digests")
     groups = digests.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("rows")).where("rows > 1")
-    copies = digests.join(measured(groups, row_bytes=96), "digest").where("key != first").select("key").distinct()
-    varies = F.expr("min(key.text_hash) < max(key.text_hash) AS varies")
-    shared_ids = digests.groupBy("key.doc_id").agg(varies, F.count("*").alias("rows")).where("rows > 1")
-    rows = rows.join(measured(copies.withColumn("is_copy", F.lit(True)), row_bytes=56), "key", "left")
-    return rows.join(measured(shared_ids, row_bytes=32), "doc_id", "left").selectExpr(
-        "doc_id",
-        "if(varies, key.text_hash, 0) AS variant",
-        "data",
-        "rows IS NOT NULL AS shares_id",
-        "is_copy IS NOT NULL AS is_copy",
-    )
+    members = digests.join(measured(groups.drop("rows"), row_bytes=96), "digest")
+    counted = members.groupBy("key", "n_bytes", F.expr("key != first").alias("is_copy")).count()
+    return scratch_table(counted.where("is_copy OR count > 1").drop("count"), "copies")
 
 
 def _chunks(offsets: np.ndarray, windows: int) -> Iterator[slice]:
@@ -68,7 +71,7 @@ def _chunks(offsets: np.ndarray, windows: int) -> Iterator[slice]:
 
 
 def _anchored_runs(texts: DataFrame, length: int) -> DataFrame:
-    """Every window of every text, in runs: the document, ``anchor``, ``periodic`` and ``run`` (start and count)."""
+    """All windows of texts with an id, in runs: the document, ``anchor``, ``periodic``, ``run`` (start and count)."""
 
     def find(batches: Batches) -> Batches:
         for batch in batches:
@@ -83,28 +86,38 @@ def _anchored_runs(texts: DataFrame, length: int) -> DataFrame:
                 columns = {"anchor": runs.anchors, "periodic": runs.periodic, "run": run}
                 yield pa.record_batch({name: batch[name].take(rows) for name in _DOCUMENT} | columns)
 
-    schema = "doc_id bigint, variant bigint, anchor bigint, periodic boolean, run bigint"
-    return map_batches(texts.select(*_DOCUMENT, "data"), find, schema)
+    schema = "doc_id bigint, text_hash bigint, anchor bigint, periodic boolean, run bigint"
+    return map_batches(texts.select("key.*", "data"), find, schema).where("doc_id IS NOT NULL")
+
 
+def _searched(texts: DataFrame, aside: DataFrame, length: int) -> list[_Searched]:
+    """All documents but the copies. Only those with repeated rows have to be made distinct."""
+    single = texts.join(aside.hint("shuffle_hash"), "key", "anti")
+    repeated = texts.join(aside.where("NOT is_copy").hint("shuffle_hash"), "key", "semi").distinct()
+    return [_Searched(_anchored_runs(single, length), texts), _Searched(_anchored_runs(repeated, length), repeated)]
 
-def _pieces(texts: DataFrame, length: int, pieces_per_salt: int) -> DataFrame:
+
+def _pieces(searched: Sequence[_Searched], length: int, pieces_per_salt: int) -> DataFrame:
     """The runs whose anchor recurs: the document, ``start``, ``piece``, its ``group`` and if that is ``salted``."""
-    runs = _anchored_runs(texts, length)
     # A periodic run may repeat itself, and counts as several pieces if it is as long as they are.
-    weight = f"if(periodic, 2 + run % {_WINDOWS_PER_CHUNK} div {length}, 1)"
-    counts = runs.groupBy("anchor").agg(F.expr(f"sum({weight}) AS count")).where("count > 1")
-    # Recurring anchors grow with the corpus, so they are never broadcast. Stored, they leave the join free to be split.
-    recurring = checkpoint(counts.select("anchor", F.ceil(F.col("count") / pieces_per_salt).alias("salts")))
-    wanted = runs.join(recurring.hint("merge"), "anchor").select(*_DOCUMENT, "anchor", "salts", "run")
-    start = F.expr(f"int(run div {_WINDOWS_PER_CHUNK})")
-    joined = texts.join(wanted.hint("merge"), _DOCUMENT).withColumn("start", start)
-    return joined.selectExpr(
-        *_DOCUMENT,
-        "start",
-        f"substring(data, start + 1, int(run % {_WINDOWS_PER_CHUNK}) + {length}) AS piece",
-        "anchor + pmod(xxhash64(doc_id, variant, start), salts) AS group",
-        "salts > 1 AS salted",
-    )
+    weight = F.expr(f"sum(if(periodic, 2 + run % {_WINDOWS_PER_CHUNK} div {length}, 1)) AS count")
+    counts = reduce(DataFrame.union, (part.runs for part in searched)).groupBy("anchor").agg(weight).where("count > 1")
+    # Spark splits a hot anchor's join only if neither side comes straight from an aggregation.
+    recurring = counts.select("anchor", F.ceil(F.col("count") / pieces_per_salt).alias("salts")).hint("rebalance")
+
+    def cut(part: _Searched) -> DataFrame:
+        wanted = part.runs.join(recurring.hint("merge"), "anchor")
+        wanted = wanted.select(F.struct(*_DOCUMENT).alias("key"), "anchor", "salts", "run")
+        joined = part.texts.join(wanted.hint("merge"), "key")
+        return joined.withColumn("start", F.expr(f"int(run div {_WINDOWS_PER_CHUNK})")).selectExpr(
+            "key.*",
+            "start",
+            f"substring(data, start + 1, int(run % {_WINDOWS_PER_CHUNK}) + {length}) AS piece",
+            "anchor + pmod(xxhash64(key, start), salts) AS group",
+            "salts > 1 AS salted",
+        )
+
+    return reduce(DataFrame.union, map(cut, searched))
 
 
 def _whole_groups(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
@@ -113,7 +126,7 @@ def _whole_groups(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held = batch if held is None else pa.concat_batches([held, batch])
         borders = np.flatnonzero(np.diff(held["group"].to_numpy())) + 1
-        suffixes = offsets_of(np.diff(flat_bytes(held["piece"])[1]) - length + 1)[borders]
+        suffixes = offsets_of(np.maximum(np.diff(flat_bytes(held["piece"])[1]) - length + 1, 1))[borders]
         cuts = [0, *borders[np.diff(suffixes // _SUFFIXES_PER_BLOCK, prepend=0) > 0]]
         yield from (held[start:end] for start, end in zip(cuts, cuts[1:]))
         held = held[cuts[-1] :]
@@ -141,30 +154,36 @@ def _judge_block(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return pa.record_batch({name: block[name].take(rows) for name in _DOCUMENT} | columns)
 
 
-def _judged(pieces: DataFrame, length: int) -> DataFrame:
+def _judge_rest(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """As :func:`_judge_block`, but a row without a piece is a span that is settled already, and is handed on."""
+    settled, pieces = block.filter(block["piece"].is_null()), block.filter(block["piece"].is_valid())
+    spans = pa.record_batch({name: settled[name] for name in _SPAN} | {"undecided": settled["piece"].cast(pa.binary())})
+    return pa.concat_batches([spans, _judge_block(pieces, length)]) if pieces else spans
+
+
+def _judged(pieces: DataFrame, judge_block: Callable[[pa.RecordBatch, int], pa.RecordBatch], length: int) -> DataFrame:
     def judge(batches: Batches) -> Batches:
-        return (_judge_block(block, length) for block in _whole_groups(batches, length))
+        return (judge_block(block, length) for block in _whole_groups(batches, length))
 
     ordered = pieces.repartition("group").sortWithinPartitions("group")
-    return map_batches(ordered, judge, "doc_id bigint, variant bigint, start int, end int, undecided binary")
+    return map_batches(ordered, judge, "doc_id bigint, text_hash bigint, start int, end int, undecided binary")
 
 
-def _copied_spans(texts: DataFrame, length: int, pieces_per_salt: int) -> DataFrame:
-    """The maximal removed ``spans`` of each document that has any."""
-    first_pass = scratch_table(_judged(_pieces(texts, length, pieces_per_salt), length), "factors")
-    stretches = first_pass.where("undecided IS NOT NULL")
-    windows = stretches.selectExpr("*", f"explode(sequence(0, end - start - {length})) AS shift").selectExpr(
-        *_DOCUMENT, "start + shift AS start", f"substring(undecided, shift + 1, {length}) AS piece", "false AS salted"
+def _copied_spans(pieces: DataFrame, length: int) -> DataFrame:
+    """The ``key`` and the maximal removed ``spans`` of each document that has any."""
+    shifts = f"explode(sequence(0, if(undecided IS NULL, 0, end - start - {length}))) AS shift"
+    windows = _judged(pieces, _judge_block, length).selectExpr("*", shifts).selectExpr(
+        *_DOCUMENT, "start + shift AS start", "end", f"substring(undecided, shift + 1, {length}) AS piece"
     )
-    second_pass = _judged(windows.withColumn("group", F.xxhash64("piece")), length)
+    grouped = windows.selectExpr("*", "if(piece IS NULL, text_hash, xxhash64(piece)) AS group", "false AS salted")
+    found = _judged(grouped, _judge_rest, length)
 
-    found = first_pass.where("undecided IS NULL").unionByName(second_pass)
     sorted_ends = (F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end"))
     # With starts and ends sorted apart, the union has a gap wherever a start lies beyond the end before it.
     opening = "filter(starts, (start, i) -> i = 0 OR start > ends[i - 1])"
     closing = "filter(ends, (end, i) -> i = size(ends) - 1 OR starts[i + 1] > end)"
     spans = f"zip_with({opening}, {closing}, (low, high) -> struct(low AS start, high AS end)) AS spans"
-    return found.groupBy(*_DOCUMENT).agg(*sorted_ends).selectExpr(*_DOCUMENT, spans)
+    return found.groupBy(*_DOCUMENT).agg(*sorted_ends).select(F.struct(*_DOCUMENT).alias("key"), F.expr(spans))
 
 
 def _outside_spans() -> Column:
@@ -189,11 +208,11 @@ def remove_repeats(docs: DataFrame, length: int = MIN_LENGTH, pieces_per_salt: i
     """
     if length < 8:
         raise ValueError(f"length must be at least 8 bytes, not {length}")
-    rows = _labelled(docs, length)
-    searched = rows.where("doc_id IS NOT NULL AND NOT is_copy")
-    once_each = searched.where("NOT shares_id").union(searched.where("shares_id").distinct())
-    spans = _copied_spans(once_each, length, pieces_per_salt)
-    rows = rows.join(measured(spans, 48 + 32 * F.size("spans")), _DOCUMENT, "left")
-    whole = "array(struct(0 AS start, length(data) AS end))"
-    rows = rows.withColumn("spans", F.expr(f"if(is_copy, {whole}, coalesce(spans, array()))"))
-    return rows.select("doc_id", F.length("data").cast("bigint").alias("n_bytes"), "spans", _outside_spans())
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text")
+    texts = rows.select(row_key(), text_or_empty().cast("binary").alias("data"))
+    aside = _set_aside(texts, length)
+    in_part = _copied_spans(_pieces(_searched(texts, aside, length), length, pieces_per_salt), length)
+    wholly = aside.where("is_copy").selectExpr("key", "array(struct(0 AS start, n_bytes AS end)) AS spans")
+    judged = texts.join(in_part.union(wholly).hint("shuffle_hash"), "key", "left")
+    judged = judged.withColumn("spans", F.coalesce("spans", F.array()))
+    return judged.select("key.doc_id", F.length("data").cast("bigint").alias("n_bytes"), "spans", _outside_spans())

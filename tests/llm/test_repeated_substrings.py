@@ -10,11 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from foldstack.llm import corpus
-from foldstack.llm.repeated_substrings import _pieces, remove_repeats
+from foldstack.llm.repeated_substrings import _anchored_runs, _pieces, _Searched, remove_repeats
 from foldstack.llm.suffix_arrays import longest_previous_factors
 from tests.llm import brute_force
 from tests.llm.texts import assert_rows, frame, prose
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 
 @settings(deadline=None, database=None)
@@ -69,8 +69,20 @@ def test_thousands_of_repeats_of_one_row_are_searched_once(spark):
     assert tuples(result.groupBy("doc_id", "kept").count()) == [(1, text.encode(), 5_000), (2, b"!", 1)]
 
 
+def test_the_texts_are_shuffled_once_whatever_is_joined_with_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus, "BROADCAST_BYTES", -1)
+    rows = [(number, f"{prose(40, number % 30)} {prose(40, 99)}") for number in range(50)]
+    frame(spark, [*rows, *rows[:5], (None, "no id")]).write.parquet(f"{tmp_path}/corpus")
+    result = remove_repeats(spark.read.parquet(f"{tmp_path}/corpus"))
+    assert len(result.collect()) == 56
+    executed = physical_plan(result).split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "text#" in line for line in executed.splitlines()) == 1
+    assert "Broadcast" not in executed
+
+
 def test_long_periodic_runs_with_one_anchor_are_spread_over_many_groups(spark):
     periodic = "binary(repeat('ab ', 2000 + int(id))) AS data"
-    texts = spark.range(300).selectExpr("id AS doc_id", "0L AS variant", periodic)
-    sizes = _pieces(texts, length=100, pieces_per_salt=1_000).groupBy("group").agg(F.sum(F.length("piece")))
+    texts = spark.range(300).selectExpr("struct(id AS doc_id, 0L AS text_hash) AS key", periodic)
+    searched = [_Searched(_anchored_runs(texts, length=100), texts)]
+    sizes = _pieces(searched, length=100, pieces_per_salt=1_000).groupBy("group").agg(F.sum(F.length("piece")))
     assert max(size for _, size in sizes.collect()) < 250_000
