@@ -8,23 +8,23 @@ their first ``length`` bytes have to meet for that, so the suffix array is parti
 2. Anchors are counted. A window whose anchor occurs once can't be a copy, which settles most of a corpus.
 3. The other pieces are sorted by anchor, and each task builds suffix and LPF arrays for one small block after another.
 4. The pieces of a frequent anchor are salted over many blocks. Windows that come first in their block then meet in a
-   second pass, keyed by all their bytes, where each occurs at most once per salt.
+   second pass, keyed by a digest of all their bytes, where each occurs at most once per salt.
 
-Hashes only route. Whether a window is a copy is decided on its bytes, or for whole documents on their SHA-256.
+Anchors only route. A block decides on bytes, step 1 on SHA-256 digests, and the second pass on 128 bits of one.
 
 All that is joined with the texts grows with the corpus, so none of it is broadcast. Instead the texts are shuffled by
 their key just once: steps 2 to 4 are one query, in which every join takes the same unfiltered texts, and Spark reuses
 that exchange. A filter on them, or a checkpoint between the steps, would cost another shuffle of the corpus.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldstack.llm.batches import Batches, expand_ranges, flat_bytes, map_batches, offsets_of
@@ -36,7 +36,6 @@ PIECES_PER_SALT = 1_000
 
 # The fields of a row's key, which take less room in a shuffle as columns of their own.
 _DOCUMENT = ["doc_id", "text_hash"]
-_SPAN = [*_DOCUMENT, "start", "end"]
 _WINDOWS_PER_CHUNK = 2**15
 _SUFFIXES_PER_BLOCK = 2**13
 
@@ -113,7 +112,7 @@ def _pieces(searched: Sequence[_Searched], length: int, pieces_per_salt: int) ->
             "key.*",
             "start",
             f"substring(data, start + 1, int(run % {_WINDOWS_PER_CHUNK}) + {length}) AS piece",
-            "anchor + pmod(xxhash64(key, start), salts) AS group",
+            "anchor ^ pmod(xxhash64(key, start), salts) AS group",
             "salts > 1 AS salted",
         )
 
@@ -126,7 +125,7 @@ def _whole_groups(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held = batch if held is None else pa.concat_batches([held, batch])
         borders = np.flatnonzero(np.diff(held["group"].to_numpy())) + 1
-        suffixes = offsets_of(np.maximum(np.diff(flat_bytes(held["piece"])[1]) - length + 1, 1))[borders]
+        suffixes = offsets_of(np.diff(flat_bytes(held["piece"])[1]) - length + 1)[borders]
         cuts = [0, *borders[np.diff(suffixes // _SUFFIXES_PER_BLOCK, prepend=0) > 0]]
         yield from (held[start:end] for start, end in zip(cuts, cuts[1:]))
         held = held[cuts[-1] :]
@@ -154,30 +153,34 @@ def _judge_block(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return pa.record_batch({name: block[name].take(rows) for name in _DOCUMENT} | columns)
 
 
-def _judge_rest(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """As :func:`_judge_block`, but a row without a piece is a span that is settled already, and is handed on."""
-    settled, pieces = block.filter(block["piece"].is_null()), block.filter(block["piece"].is_valid())
-    spans = pa.record_batch({name: settled[name] for name in _SPAN} | {"undecided": settled["piece"].cast(pa.binary())})
-    return pa.concat_batches([spans, _judge_block(pieces, length)]) if pieces else spans
-
-
-def _judged(pieces: DataFrame, judge_block: Callable[[pa.RecordBatch, int], pa.RecordBatch], length: int) -> DataFrame:
+def _judged(pieces: DataFrame, length: int) -> DataFrame:
     def judge(batches: Batches) -> Batches:
-        return (judge_block(block, length) for block in _whole_groups(batches, length))
+        return (_judge_block(block, length) for block in _whole_groups(batches, length))
 
     ordered = pieces.repartition("group").sortWithinPartitions("group")
     return map_batches(ordered, judge, "doc_id bigint, text_hash bigint, start int, end int, undecided binary")
 
 
-def _copied_spans(pieces: DataFrame, length: int) -> DataFrame:
-    """The ``key`` and the maximal removed ``spans`` of each document that has any."""
+def _across_salts(stretches: DataFrame, length: int) -> DataFrame:
+    """The stretches that are copies, and those windows of undecided ones that another block has earlier.
+
+    The former just pass through, with their document, because a branch of their own would judge all blocks again.
+    """
     shifts = f"explode(sequence(0, if(undecided IS NULL, 0, end - start - {length}))) AS shift"
-    windows = _judged(pieces, _judge_block, length).selectExpr("*", shifts).selectExpr(
-        *_DOCUMENT, "start + shift AS start", "end", f"substring(undecided, shift + 1, {length}) AS piece"
+    windows = stretches.selectExpr("*", shifts).selectExpr(
+        *_DOCUMENT,
+        "start + shift AS start",
+        f"if(undecided IS NULL, end - start, {length}) AS size",
+        f"unhex(left(sha2(substring(undecided, shift + 1, {length}), 256), 32)) AS digest",
     )
-    grouped = windows.selectExpr("*", "if(piece IS NULL, text_hash, xxhash64(piece)) AS group", "false AS salted")
-    found = _judged(grouped, _judge_rest, length)
+    equal = Window.partitionBy("digest", F.expr("if(digest IS NULL, text_hash, 0)")).orderBy(*_DOCUMENT, "start")
+    copies = windows.withColumn("rank", F.row_number().over(equal)).where("digest IS NULL OR rank > 1")
+    return copies.selectExpr(*_DOCUMENT, "start", "start + size AS end")
+
 
+def _copied_spans(pieces: DataFrame, length: int) -> DataFrame:
+    """The ``key`` and the maximal removed ``spans`` of each document that has any."""
+    found = _across_salts(_judged(pieces, length), length)
     sorted_ends = (F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end"))
     # With starts and ends sorted apart, the union has a gap wherever a start lies beyond the end before it.
     opening = "filter(starts, (start, i) -> i = 0 OR start > ends[i - 1])"

@@ -24,13 +24,21 @@ class Runs(NamedTuple):
 
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
-    """A hash of the ``gram`` bytes, a multiple of eight, at each place."""
-    eights = mix(sliding_window_view(data, 8).view("<u8")[:, 0].copy())
-    hashes = eights[: len(data) - gram + 1].copy()
+    """A hash of the ``gram`` bytes, a multiple of eight, at each place, in the order of open-closed minimizers.
+
+    Grams whose smallest eight bytes lie in the middle come first, then those that have them at an end. Such grams keep
+    their distance from each other, which makes runs longer than a random order does (Groot Koerkamp et al., 2025).
+    """
+    eights, count = mix(sliding_window_view(data, 8).view("<u8")[:, 0].copy()), len(data) - gram + 1
+    hashes = eights[:count].copy()
     for shift in range(8, gram, 8):
         hashes *= np.uint64(0x9E3779B97F4A7C15)
-        hashes += eights[shift : shift + len(hashes)]
-    return hashes
+        hashes += eights[shift : shift + count]
+    short = eights.astype(np.uint32)
+    smallest = _sliding_minimum(short, gram - 7)
+    first, middle, last = (short[shift : shift + count] == smallest for shift in (0, gram // 2 - 4, gram - 8))
+    rank = np.add(~middle, ~(middle | first | last), dtype=np.uint64)
+    return rank << 62 | hashes >> 2
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -53,7 +61,7 @@ def minimizer_runs(data: np.ndarray, valid: np.ndarray, length: int) -> Runs:
     opens[1:] = (minima[1:] != minima[:-1]) | (valid[1:] != valid[:-1])
     starts = np.flatnonzero(opens)
     periodic = np.logical_or.reduceat((hashes[length - gram :] == minima) & ~opens, starts)
-    anchors = (mix(minima[starts]) >> (64 - _FINGERPRINT_BITS)).astype(np.int64)
+    anchors = (mix(minima[starts]) << (64 - _FINGERPRINT_BITS)).view(np.int64)
     return Runs(*(values[valid[starts]] for values in (starts, np.diff(starts, append=len(minima)), anchors, periodic)))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from foldstack.llm import corpus
 from foldstack.llm.repeated_substrings import _anchored_runs, _pieces, _Searched, remove_repeats
-from foldstack.llm.suffix_arrays import longest_previous_factors
+from foldstack.llm.suffix_arrays import longest_previous_factors, minimizer_runs
 from tests.llm import brute_force
 from tests.llm.texts import assert_rows, frame, prose
 from tests.support import physical_plan, tuples
@@ -28,6 +28,18 @@ def test_longest_previous_factors_match_their_definition(values, depth):
     assert longest_previous_factors(np.array(values, np.uint8), np.arange(len(prefixes)), depth).tolist() == expected
 
 
+def test_an_anchor_depends_on_its_window_alone_and_runs_are_long():
+    def anchors(data):
+        runs = minimizer_runs(data, np.ones(len(data) - 99, bool), length=100)
+        return np.repeat(runs.anchors, runs.counts).tolist(), runs.counts.mean()
+
+    data = np.random.default_rng(0).integers(97, 123, 100_000, np.uint8)
+    whole, run_length = anchors(data)
+    assert anchors(data[777:5_000])[0] == whole[777:4_901]
+    # A random order of the grams would give runs of 35 windows.
+    assert run_length > 38
+
+
 def digests(result):
     return result.selectExpr("doc_id", "n_bytes", "n_bytes - length(kept)", "size(spans)", "sha2(kept, 256)")
 
