@@ -89,9 +89,14 @@ def scratch_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def fits_broadcast(size: int) -> bool:
+    """Whether a table of about ``size`` bytes may be sent to every executor."""
+    return size <= BROADCAST_BYTES
+
+
 def joinable(df: DataFrame, size: int) -> DataFrame:
     """Mark a table of about ``size`` bytes for broadcast, or else for a join whose hot keys Spark can split."""
-    return F.broadcast(df) if size <= BROADCAST_BYTES else df.hint("merge")
+    return F.broadcast(df) if fits_broadcast(size) else df.hint("merge")
 
 
 def measured(df: DataFrame, row_bytes: Column | int) -> DataFrame:

@@ -9,12 +9,23 @@ are compared with the window's. Common phrases make no candidates unless a windo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldstack.llm.corpus import bare_words, count_bare_words, measured, row_key, without_rows, word_places
+from foldstack.llm.corpus import (
+    bare_words,
+    count_bare_words,
+    fits_broadcast,
+    joinable,
+    measured,
+    row_key,
+    without_rows,
+    word_places,
+)
 from foldstack.sources.storage import checkpoint
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
 
+_FILTER_BLOCKS = 2**20
+
 
 def _shingle(place: str, width: str) -> Column:
     """The hash of the ``width`` elements of ``words`` from ``place`` on. Both arguments name columns."""
@@ -38,8 +49,23 @@ def _document_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
     return places.where("place + width <= size(words)").select("key", "words", "place", _shingle("place", "width"))
 
 
+def _maybe_among(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``shingles`` that pass a blocked Bloom filter of ``wanted``: all that are in it, and few others.
+
+    The filter is a table of at most ``_FILTER_BLOCKS`` numbers however much is wanted, so it can always be broadcast.
+    """
+    block = F.expr(f"pmod(shiftright(shingle, 18), {_FILTER_BLOCKS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in (0, 6, 12)))
+    blocks = F.broadcast(wanted.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("bits")))
+    return shingles.join(blocks, (block == F.col("block")) & (bits.bitwiseAND(F.col("bits")) == bits), "semi")
+
+
 def _among(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
-    return shingles.join(measured(wanted.select("shingle").distinct(), row_bytes=16), "shingle", "semi")
+    """The rows whose ``shingle`` is wanted. If that takes a shuffle, nearly all others are dropped before it."""
+    wanted = checkpoint(wanted.select("shingle").distinct())
+    size = 16 * wanted.count()
+    likely = shingles if fits_broadcast(size) else _maybe_among(shingles, wanted)
+    return likely.join(joinable(wanted, size), "shingle", "semi")
 
 
 def _prefixes(window_shingles: DataFrame, document_shingles: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from foldstack.llm import corpus, jobs
-from foldstack.llm.decontamination import find_contamination
+from foldstack.llm.decontamination import _maybe_among, find_contamination
 from tests.llm import brute_force
 from tests.llm.texts import assert_rows, frame, words, write_corpus
 from tests.support import physical_plan, tuples
@@ -23,6 +23,14 @@ def test_every_occurrence_is_found_where_no_shingle_is_rare(spark, tmp_path, mon
     assert not [word for word in ("Python", "Arrow", "Pandas", "NestedLoop", "Cartesian") if word in plan]
 
 
+def test_the_filter_of_a_large_benchmark_passes_all_its_shingles_and_few_others(spark):
+    def shingles(start, end):
+        return spark.range(start, end).selectExpr("xxhash64(id) AS shingle", "id >= 0 AS wanted")
+
+    passed = dict(_maybe_among(shingles(-100_000, 100_000), shingles(0, 4_000_000)).groupBy("wanted").count().collect())
+    assert passed[True] == 100_000 and passed[False] < 2_000
+
+
 def test_a_twentieth_of_the_words_contaminates(spark):
     item = words(20, 1)
     texts = [item[:13] + words(247, 2), words(248, 2) + item[-13:], item[:12], item[:6] + item[7:18], item[::-1], item]
