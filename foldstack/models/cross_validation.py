@@ -132,12 +132,13 @@ def repeated_importances(
     layout = FeatureLayout.fit(df, features)
     table = layout.training_table(layout.with_vectors(df), key, label)
 
-    def count_splits(seed: int) -> Counter[str]:
-        held_out = stable_holdout(key, validation, seed) if settings.patience else F.lit(False)
-        model = fit_trees(table.where(~held_out), table.where(held_out), replace(settings, seed=seed))
+    def count_splits(fit: int) -> Counter[str]:
+        model = fit_trees(parts[fit], parts[fits + fit], replace(settings, seed=seeds[fit]))
         return split_counts(model, layout.features)
 
-    seeds = range(settings.seed, settings.seed + fits) if layout.features else ()
-    splits = sum(map_concurrently(df.sparkSession, count_splits, seeds), Counter())
+    seeds = range(settings.seed, settings.seed + fits)
+    held_out = [stable_holdout(key, validation, seed) if settings.patience else F.lit(False) for seed in seeds]
+    with subsets(table, [~own for own in held_out] + held_out) as parts:
+        splits = sum(map_concurrently(df.sparkSession, count_splits, range(fits) if layout.features else ()), Counter())
     rows = zip(titles(df, features), range(len(features)), (splits[name] / fits for name in features))
     return table_of(df.sparkSession, rows, "feature string, position int, importance double")
