@@ -13,6 +13,7 @@ from foldstack.models.boosting import REGRESSION, Boosting, errors_by_length, gr
 from foldstack.models.cross_validation import FoldModels, repeated_importances
 from foldstack.models.inputs import FeatureLayout
 from foldstack.models.linear import Formula, cross_validate_linear, fit_linear_stack, random_formulas
+from foldstack.models.subsets import subsets
 from foldstack.operators.blending import align_predictions
 from foldstack.operators.columns import numeric_columns, text_columns
 from foldstack.operators.encoding import CategoryCodes, Vocabulary, one_hot
@@ -241,10 +242,11 @@ def car_early_stopping_curve(
     schema = "round_no int, train_rmse double, valid_rmse double, is_best boolean, budget int"
     if not layout.rows:
         return table_of(spark, [], schema)
-    train, valid = table.where(f"fold <> {HOLDOUT_FOLD}"), table.where(f"fold = {HOLDOUT_FOLD}")
-    model, errors = grow_until_stalled(train, valid, replace(settings, metric="rmse"))
+    held_out = F.col("fold") == HOLDOUT_FOLD
+    with subsets(table, [~held_out, held_out]) as (train, valid):
+        model, errors = grow_until_stalled(train, valid, replace(settings, metric="rmse"))
+        curve = enumerate(zip(errors_by_length(model, train, "rmse"), errors), start=1)
     best = errors.index(min(errors)) + 1
-    curve = enumerate(zip(errors_by_length(model, train, "rmse"), errors), start=1)
     return table_of(spark, ((length, *pair, length == best, settings.trees) for length, pair in curve), schema)
 
 

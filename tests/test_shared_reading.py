@@ -7,6 +7,7 @@ import pytest
 from foldstack.models import subsets
 from foldstack.models.boosting import REGRESSION, Boosting
 from foldstack.models.cross_validation import repeated_importances
+from foldstack.plans.cars import pricing
 
 STUMPS = Boosting(REGRESSION, trees=2, learning_rate=0.5, max_depth=1, metric="rmse", patience=1)
 
@@ -22,3 +23,8 @@ def test_repeated_fits_read_their_table_once(spark, readings):
     df = spark.range(500).selectExpr("id", "id % 7 AS signal", "id % 7 * 2 AS amount")
     assert repeated_importances(df, "id", "amount", ["signal"], STUMPS, fits=3).first().importance == 2
     assert readings.call_count == 1
+
+
+def test_both_error_curves_come_from_the_reading_of_the_fit(spark, tiny_dir, readings):
+    assert pricing.car_early_stopping_curve(spark, tiny_dir, settings=STUMPS).count() == 2
+    assert readings.call_count == 1
