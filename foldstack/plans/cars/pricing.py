@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from foldstack.concurrency import map_concurrently, run_concurrently
 from foldstack.functions.sqltext import inline_rows, literal, literals
 from foldstack.models.boosting import REGRESSION, Boosting, errors_by_length, grow_until_stalled
-from foldstack.models.cross_validation import FoldModels, repeated_importances
+from foldstack.models.cross_validation import FoldModels, fold_rows, repeated_importances
 from foldstack.models.inputs import FeatureLayout
 from foldstack.models.linear import Formula, cross_validate_linear, fit_linear_stack, random_formulas
 from foldstack.models.subsets import subsets
@@ -28,7 +29,7 @@ from foldstack.sources.tables import table_of
 
 POOL_SIZE = 15
 ENCODINGS = ("native", "binary")
-# Each running fit caches its own copy of the training rows.
+# Each running fit caches its own bins of the training rows.
 _MODELS_AT_ONCE = 3
 
 # Every level of every tree is a pass over the data, so the rates are high and the patience short to match.
@@ -106,7 +107,7 @@ def boosted_pool(cars: DataFrame, members: Sequence[tuple[str, Boosting]], store
 
     With a ``store`` folder, each model is saved there under its number.
     """
-    spark, lengths = cars.sparkSession, []
+    spark = cars.sparkSession
     codes = CategoryCodes.fit(cars, text_columns(cars))
     encodings = sorted({encoding for encoding, _ in members})
     inputs = dict(zip(encodings, map_concurrently(spark, lambda e: _tree_inputs(cars, codes, e), encodings)))
@@ -114,11 +115,13 @@ def boosted_pool(cars: DataFrame, members: Sequence[tuple[str, Boosting]], store
     def cross_validate(model: int) -> tuple[FoldModels, DataFrame]:
         encoding, settings = members[model]
         layout, table = inputs[encoding]
-        fitted = FoldModels.fit(table, layout, settings, store=store and f"{store}/{model}", lengths=lengths)
+        fitted = FoldModels.fit(table, layout, settings, store=store and f"{store}/{model}", rows=rows[encoding])
         columns = [f"{model} AS model", CAR, f"'{encoding}' AS encoding", PRICE, "fold", "prediction"]
         return fitted, fitted.predict_folds(table).selectExpr(*columns)
 
-    models, predictions = zip(*map_concurrently(spark, cross_validate, range(len(members)), limit=_MODELS_AT_ONCE))
+    with ExitStack() as cached:
+        rows = {encoding: cached.enter_context(fold_rows(table)) for encoding, (_, table) in inputs.items()}
+        models, predictions = zip(*map_concurrently(spark, cross_validate, range(len(members)), limit=_MODELS_AT_ONCE))
     return BoostedPool(codes, models, union_all(predictions))
 
 

@@ -28,3 +28,8 @@ def test_repeated_fits_read_their_table_once(spark, readings):
 def test_both_error_curves_come_from_the_reading_of_the_fit(spark, tiny_dir, readings):
     assert pricing.car_early_stopping_curve(spark, tiny_dir, settings=STUMPS).count() == 2
     assert readings.call_count == 1
+
+
+def test_a_pool_reads_the_cars_once_per_encoding(spark, tiny_dir, readings):
+    pricing.car_bagged_boosted(spark, tiny_dir, models=3, settings=STUMPS)
+    assert readings.call_count == 2
