@@ -12,7 +12,7 @@ from foldstack.models import binned_rows, boosting, draws
 from foldstack.models.boosting import CLASSIFICATION, REGRESSION, Boosting
 from foldstack.models.inputs import FeatureLayout
 from foldstack.sources.storage import checkpoint
-from tests.support import to_pandas
+from tests.support import pairwise_auc, to_pandas
 
 FEATURES = {
     "signal": "randn(1)",
@@ -82,6 +82,16 @@ def test_a_fit_that_outlasts_the_guess_grows_each_tree_once(spark):
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
+def test_auc_is_exact_when_ranked_in_many_ranges(spark, monkeypatch):
+    for name, value in {"_RANKED_MARGINS": 2_000, "_MAX_TASK_CODES": 1_000}.items():
+        monkeypatch.setattr(binned_rows, name, value)
+    table = planted_table(spark, CLASSIFICATION)
+    model = boosting.fit_trees(table, table, replace(CLASSIFIER, trees=2))
+    scored = to_pandas(boosting.with_prediction(table, model, "own").select("label", "own"))
+    expected = 1 - pairwise_auc(scored["label"], scored["own"])
+    assert boosting.errors_by_length(model, table, "auc")[-1] == pytest.approx(expected, abs=1e-12)
+
+
 def test_the_sums_of_many_tasks_are_added_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(binned_rows, "_FAN_IN", 2)
     parts = spark.sparkContext.parallelize([np.array([task, 1]) for task in range(5)], 5)
