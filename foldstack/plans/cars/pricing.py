@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from foldstack.concurrency import map_concurrently, run_concurrently
 from foldstack.functions.sqltext import inline_rows, literal, literals
 from foldstack.models.boosting import REGRESSION, Boosting, errors_by_length, grow_until_stalled
-from foldstack.models.cross_validation import FoldModels, fold_rows, repeated_importances
+from foldstack.models.cross_validation import FoldModels, fits_at_once, fold_rows, repeated_importances
 from foldstack.models.inputs import FeatureLayout
 from foldstack.models.linear import Formula, cross_validate_linear, fit_linear_stack, random_formulas
 from foldstack.models.subsets import subsets
@@ -21,7 +21,7 @@ from foldstack.operators.encoding import CategoryCodes, Vocabulary, one_hot
 from foldstack.operators.importance import importance_summary
 from foldstack.operators.joins import broadcast_if_small, union_all, union_tagged
 from foldstack.operators.metrics import rmse, with_pooled_fold
-from foldstack.operators.splits import HOLDOUT_FOLD, SEED, assign_folds, exact_holdout
+from foldstack.operators.splits import FOLDS, HOLDOUT_FOLD, SEED, assign_folds, exact_holdout
 from foldstack.plans.cars.listings import CAR, PRICE, read_priced_cars
 from foldstack.plans.cars.preparation import HOLDOUT, PRICE_FORMULA
 from foldstack.sources.storage import checkpoint, output_folder, write_table
@@ -121,7 +121,8 @@ def boosted_pool(cars: DataFrame, members: Sequence[tuple[str, Boosting]], store
 
     with ExitStack() as cached:
         rows = {encoding: cached.enter_context(fold_rows(table)) for encoding, (_, table) in inputs.items()}
-        models, predictions = zip(*map_concurrently(spark, cross_validate, range(len(members)), limit=_MODELS_AT_ONCE))
+        limit = max(1, min(fits_at_once(own[1][0], _MODELS_AT_ONCE * FOLDS) for own in rows.values()) // FOLDS)
+        models, predictions = zip(*map_concurrently(spark, cross_validate, range(len(members)), limit))
     return BoostedPool(codes, models, union_all(predictions))
 
 
