@@ -155,9 +155,12 @@ def pool_members(models: int) -> dict[str, list[str]]:
 
 def side_by_side(predictions: DataFrame, models: int) -> DataFrame:
     """Turn both pools' predictions into one row per car: its price and fold, and a column per model."""
-    cells = {name: (name, "prediction") for name in pool_members(models)["all"]}
-    named = predictions.withColumn("name", F.concat_ws("_", "pool", "model"))
-    return align_predictions(named, CAR, "name", cells | {column: ("trees_0", column) for column in (PRICE, "fold")})
+    cells = {name: (place, "prediction") for place, name in enumerate(pool_members(models)["all"])}
+    first = f"CASE pool WHEN 'trees' THEN 0 WHEN 'ols' THEN {models} END"
+    place = f"if(model BETWEEN 0 AND {models - 1}, {first} + model, NULL) AS place"
+    # Each row is compared with every column's model, which costs far less by number than by name.
+    placed = predictions.selectExpr(CAR, PRICE, "fold", "prediction", place)
+    return align_predictions(placed, CAR, "place", cells | {column: (0, column) for column in (PRICE, "fold")})
 
 
 def blend_and_stack(predictions: DataFrame, models: int) -> DataFrame:
