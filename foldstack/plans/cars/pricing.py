@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foldstack.concurrency import map_concurrently, run_concurrently
 from foldstack.functions.sqltext import inline_rows, literal, literals
-from foldstack.models.boosting import REGRESSION, Boosting, errors_by_length, grow_until_stalled
+from foldstack.models.boosting import REGRESSION, Boosting, errors_by_length, fold_predictions, grow_until_stalled
 from foldstack.models.cross_validation import FoldModels, fits_at_once, fold_rows, repeated_importances
 from foldstack.models.inputs import FeatureLayout
 from foldstack.models.linear import Formula, cross_validate_linear, fit_linear_stack, random_formulas
@@ -112,18 +112,23 @@ def boosted_pool(cars: DataFrame, members: Sequence[tuple[str, Boosting]], store
     encodings = sorted({encoding for encoding, _ in members})
     inputs = dict(zip(encodings, map_concurrently(spark, lambda e: _tree_inputs(cars, codes, e), encodings)))
 
-    def cross_validate(model: int) -> tuple[FoldModels, DataFrame]:
+    def cross_validate(model: int) -> FoldModels:
         encoding, settings = members[model]
         layout, table = inputs[encoding]
-        fitted = FoldModels.fit(table, layout, settings, store=store and f"{store}/{model}", rows=rows[encoding])
-        columns = [f"{model} AS model", CAR, f"'{encoding}' AS encoding", PRICE, "fold", "prediction"]
-        return fitted, fitted.predict_folds(table).selectExpr(*columns)
+        return FoldModels.fit(table, layout, settings, store=store and f"{store}/{model}", rows=rows[encoding])
+
+    def predict(encoding: str) -> DataFrame:
+        numbers, (_, table) = [model for model, (own, _) in enumerate(members) if own == encoding], inputs[encoding]
+        each = fold_predictions([models[model].models for model in numbers], HOLDOUT_FOLD).alias("each")
+        scored = table.select(CAR, PRICE, "fold", each).selectExpr("*", "posexplode_outer(each) AS (place, prediction)")
+        model = f"int(array({literals(numbers)})[place]) AS model"
+        return scored.selectExpr(model, CAR, f"'{encoding}' AS encoding", PRICE, "fold", "prediction")
 
     with ExitStack() as cached:
         rows = {encoding: cached.enter_context(fold_rows(table)) for encoding, (_, table) in inputs.items()}
         limit = max(1, min(fits_at_once(own[1][0], _MODELS_AT_ONCE * FOLDS) for own in rows.values()) // FOLDS)
-        models, predictions = zip(*map_concurrently(spark, cross_validate, range(len(members)), limit))
-    return BoostedPool(codes, models, union_all(predictions))
+        models = map_concurrently(spark, cross_validate, range(len(members)), limit)
+    return BoostedPool(codes, models, union_all(map(predict, encodings)))
 
 
 def bagged_pool(
