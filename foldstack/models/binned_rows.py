@@ -7,9 +7,10 @@ size doesn't depend on the number of rows reach the driver.
 import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import groupby, pairwise
 from operator import add
+from pickle import loads
 from typing import Self
 
 import numpy as np
@@ -143,6 +144,13 @@ def _task_totals(
     yield np.column_stack([totals_by_bin(totals.reshape(-1, len(leaves), width), packing), squares])
 
 
+@cache
+def _shipped(function: Callable) -> Callable:
+    """The function, pickled once. Pickling its code anew for each pass keeps all the other fits waiting."""
+    code = cloudpickle.dumps(function)
+    return lambda *arguments: loads(code)(*arguments)
+
+
 def _summed(parts: RDD) -> np.ndarray:
     """Add up arrays, in a tree if there are many tasks."""
     while (groups := math.ceil(parts.getNumPartitions() / _FAN_IN)) > 1:
@@ -200,7 +208,7 @@ class BinnedRows:
         self._cached.append(blocks.flatMap(_pieces).persist(StorageLevel.MEMORY_AND_DISK_DESER))
 
     def _current(self) -> RDD:
-        return self._cached[-1].mapPartitions(partial(_joined, self.packing))
+        return self._cached[-1].mapPartitions(partial(_shipped(_joined), self.packing))
 
     def _release(self, keep: int = 1) -> None:
         while len(self._cached) > keep:
@@ -220,7 +228,7 @@ class BinnedRows:
     ) -> np.ndarray:
         """Measure ``leaves`` of the ``tree`` that follows ``trees``, on a random ``share`` of the rows."""
         blocks, earlier = self._after(trees)
-        task = partial(_task_totals, self.packing, earlier, target, share, seed, tree, leaves)
+        task = partial(_shipped(_task_totals), self.packing, earlier, target, share, seed, tree, leaves)
         totals = _summed(blocks.mapPartitions(task))
         self._release()
         return totals
