@@ -30,7 +30,7 @@ from foldstack.models.binning import (
 )
 from foldstack.models.draws import uniforms
 from foldstack.models.subsets import Batch, Subset
-from foldstack.models.trees import Node, outputs, reached
+from foldstack.models.trees import Node, outputs, reached, split_features
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -44,8 +44,10 @@ _BLOCK_ROWS = 2**16
 _MIN_TASK_CODES, _MAX_TASK_CODES, _ROW_CODES = 2**21, 2**25, 24
 # How many tasks' sums are added in one place.
 _FAN_IN = 32
-# After this many updates of the margins, a checkpoint cuts the lineage.
-_UPDATES_PER_CHECKPOINT = 12
+# Every pass applies the trees that the cached margins lack. This many splits weigh as much as a tree.
+_TREE_SPLITS = 10
+# After this many times the trees that the margins may lack, a checkpoint cuts the lineage.
+_LAGS_PER_CHECKPOINT = 12
 # How many margins one task ranks.
 _RANKED_MARGINS = 2**21
 
@@ -196,7 +198,7 @@ class BinnedRows:
         blocks = rows.batches.coalesce(tasks).mapPartitions(partial(_blocks, rows.number, edges, self.packing))
         self._cached = []
         self._cache(blocks)
-        self._applied = self._updates = 0
+        self._applied = self._saved = 0
 
     def __enter__(self) -> Self:
         return self
@@ -216,11 +218,13 @@ class BinnedRows:
 
     def _after(self, trees: Sequence[Node]) -> tuple[RDD, Sequence[Node]]:
         """The blocks, and the trees that their margins still lack. Wider rows cost more to cache anew."""
-        if len(trees) - self._applied > math.isqrt(len(self.packing.bundles) + _ROW_CODES):
-            self._cache(self._current().map(partial(_advanced, self.packing, trees[self._applied :])))
-            self._applied, self._updates = len(trees), self._updates + 1
-            if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+        lacking, lag = trees[self._applied :], math.isqrt(len(self.packing.bundles) + _ROW_CODES) + 1
+        if len(lacking) >= lag or sum(len(split_features(tree)) for tree in lacking) >= lag * _TREE_SPLITS:
+            self._cache(self._current().map(partial(_advanced, self.packing, lacking)))
+            self._applied = len(trees)
+            if self._applied - self._saved >= lag * _LAGS_PER_CHECKPOINT:
                 self._cached[-1].checkpoint()
+                self._saved = self._applied
         return self._current(), trees[self._applied :]
 
     def totals(
