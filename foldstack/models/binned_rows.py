@@ -4,6 +4,7 @@ Rows are binned once and cached in blocks, at about a byte per feature. They sta
 size doesn't depend on the number of rows reach the driver.
 """
 
+import gc
 import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -14,7 +15,7 @@ from pickle import loads
 from typing import Self
 
 import numpy as np
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import RDD, StorageLevel, TaskContext, cloudpickle
 
 from foldstack.models.binning import (
     Codes,
@@ -50,6 +51,8 @@ _TREE_SPLITS = 10
 _LAGS_PER_CHECKPOINT = 12
 # How many margins one task ranks.
 _RANKED_MARGINS = 2**21
+# Imported libraries leave a worker with many times this number of lasting objects, and a pass with next to none.
+_LASTING_OBJECTS = 10_000
 
 
 def _block(packing: Packing, parts: Sequence[tuple]) -> Block:
@@ -146,11 +149,21 @@ def _task_totals(
     yield np.column_stack([totals_by_bin(totals.reshape(-1, len(leaves), width), packing), squares])
 
 
+def _run_shipped(code: bytes, *arguments: object) -> object:
+    """Call a pickled function.
+
+    A worker collects its garbage after every task, and a fit has thousands of short ones. The objects of its libraries
+    last as long as the worker, so they are left out of that search. Any other process is left as it is.
+    """
+    if TaskContext.get() and len(gc.get_objects(generation=2)) > _LASTING_OBJECTS:
+        gc.freeze()
+    return loads(code)(*arguments)
+
+
 @cache
 def _shipped(function: Callable) -> Callable:
     """The function, pickled once. Pickling its code anew for each pass keeps all the other fits waiting."""
-    code = cloudpickle.dumps(function)
-    return lambda *arguments: loads(code)(*arguments)
+    return partial(_run_shipped, cloudpickle.dumps(function))
 
 
 def _summed(parts: RDD) -> np.ndarray:

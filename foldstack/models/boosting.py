@@ -11,7 +11,7 @@ Fits that share a table should be given its :func:`~foldstack.models.subsets.sub
 import math
 import sys
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
 
@@ -40,6 +40,8 @@ _LOSSES = {
     "rmse": lambda labels, margins: (labels - margins) ** 2,
     "mae": lambda labels, margins: np.abs(labels - margins),
 }
+# Rows are scored together until they come to this many, or to this many cells.
+_SCORED_ROWS, _SCORED_CELLS = 2**17, 2**22
 
 
 @dataclass(frozen=True)
@@ -199,6 +201,19 @@ def with_prediction(df: DataFrame, model: TreeModel, name: str) -> DataFrame:
     return df.withColumn(name, predict(vector_to_array("features")))
 
 
+def _gathered(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Vectors and folds in larger batches. Each split of each tree costs a few calls per batch, however small it is."""
+    parts, rows, cells = [], 0, 0
+    for vectors, folds in batches:
+        parts.append((vectors, folds))
+        rows, cells = rows + len(vectors), cells + len(vectors.flatten())
+        if rows >= _SCORED_ROWS or cells >= _SCORED_CELLS:
+            joined, parts, rows, cells = tuple(map(pa.concat_arrays, zip(*parts))), [], 0, 0
+            yield joined
+    if parts:
+        yield tuple(map(pa.concat_arrays, zip(*parts)))
+
+
 def fold_predictions(members: Sequence[Mapping[int, TreeModel]], holdout: int) -> Column:
     """An array of one prediction per member: that of its model for the row's ``fold``, or the ``holdout``'s mean.
 
@@ -206,8 +221,7 @@ def fold_predictions(members: Sequence[Mapping[int, TreeModel]], holdout: int) -
     """
     scorers = [{fold: partial(_predictions, m.task, m.edges, m.trees) for fold, m in own.items()} for own in members]
 
-    @F.arrow_udf("array<double>")
-    def predict(vectors: pa.Array, folds: pa.Array) -> pa.Array:
+    def score(vectors: pa.Array, folds: pa.Array) -> pa.Array:
         folds, totals = folds.to_numpy(zero_copy_only=False), np.zeros((len(vectors), len(scorers)))
         for fold in scorers[0]:
             if (rows := np.flatnonzero((folds == fold) | (folds == holdout))).size:
@@ -216,6 +230,11 @@ def fold_predictions(members: Sequence[Mapping[int, TreeModel]], holdout: int) -
         totals[folds == holdout] /= len(scorers[0])
         return pa.ListArray.from_arrays(np.arange(len(totals) + 1) * len(scorers), totals.ravel())
 
+    @F.arrow_udf("array<double>")
+    def predict(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for vectors, folds in _gathered(batches):
+            yield score(vectors, folds)
+
     return predict(vector_to_array("features"), "fold")
 
 
